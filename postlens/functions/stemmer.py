@@ -159,33 +159,50 @@ def _m_positive(x, cut, suffix):
     return x.m(cut) > 0
 
 
-def with_porter_stem(df: DataFrame, word_col: str, stem_col: str = "stem") -> DataFrame:
-    """Add ``stem_col`` holding the Porter stem of ``word_col`` (lower-case words).
+def _bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a let-binding through a one-element array)."""
+    return F.transform(F.array(value), body).getItem(0)
+
+
+def _step(word: Column, fn) -> Column:
+    """Apply one step to ``word`` with its consonant map computed once."""
+    return _bind(
+        word,
+        lambda w: _bind(consonant_map(w), lambda cv: fn(_Word(w, cv))),
+    )
+
+
+def _step1b(x: _Word) -> Column:
+    return _bind(
+        _step1b_strip(x),
+        lambda r: F.when(r.getField("s"), _step(r.getField("w"), _step1b_tidy)).otherwise(r.getField("w")),
+    )
+
 
-    Every step is its own projection over the previous one, so no expression is
-    duplicated; apply it to a distinct vocabulary rather than to every occurrence.
+_STEPS = [
+    _step1a,
+    _step1b,
+    _step1c,
+    lambda x: _rule_chain(x, STEP2_RULES, _m_positive),
+    lambda x: _rule_chain(x, STEP3_RULES, _m_positive),
+    _step4,
+    _step5a,
+    _step5b,
+]
+
+
+def porter_stem(word: Column) -> Column:
+    """Porter stem of a lower-case word, as one expression of linear size.
+
+    Each step binds its input once, so the expression does not grow when the
+    optimizer moves or copies it (for instance into a pushed-down filter).
     """
-    w, cv = "__stem_w", "__stem_cv"
-
-    def step(frame: DataFrame, fn) -> DataFrame:
-        x = _Word(F.col(w), F.col(cv))
-        out = frame.withColumn(w, fn(x))
-        return out.withColumn(cv, consonant_map(F.col(w)))
-
-    short = F.length(F.col(word_col)) <= 2
-    out = df.withColumn(w, F.col(word_col)).withColumn(cv, consonant_map(F.col(w)))
-    out = step(out, _step1a)
-    x = _Word(F.col(w), F.col(cv))
-    out = out.withColumn("__stem_1b", _step1b_strip(x))
-    out = out.withColumn(w, F.col("__stem_1b.w")).withColumn(cv, consonant_map(F.col(w)))
-    x = _Word(F.col(w), F.col(cv))
-    out = out.withColumn(w, F.when(F.col("__stem_1b.s"), _step1b_tidy(x)).otherwise(F.col(w)))
-    out = out.withColumn(cv, consonant_map(F.col(w))).drop("__stem_1b")
-    out = step(out, _step1c)
-    out = step(out, lambda x: _rule_chain(x, STEP2_RULES, _m_positive))
-    out = step(out, lambda x: _rule_chain(x, STEP3_RULES, _m_positive))
-    out = step(out, _step4)
-    out = step(out, _step5a)
-    x = _Word(F.col(w), F.col(cv))
-    out = out.withColumn(w, _step5b(x))
-    return out.withColumn(stem_col, F.when(short, F.col(word_col)).otherwise(F.col(w))).drop(w, cv)
+    stem = word
+    for fn in _STEPS:
+        stem = _step(stem, fn)
+    return F.when(F.length(word) <= 2, word).otherwise(stem)
+
+
+def with_porter_stem(df: DataFrame, word_col: str, stem_col: str = "stem") -> DataFrame:
+    """Add ``stem_col`` holding the Porter stem of ``word_col``; apply it to a distinct vocabulary."""
+    return df.withColumn(stem_col, porter_stem(F.col(word_col)))

@@ -174,3 +174,115 @@ def top_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng.hourly_engagement_profile(_posts(spark, data_dir))
+
+
+# ---- sentiment ------------------------------------------------------------------------------
+
+
+def _model(spark: SparkSession, data_dir: str):
+    from postlens.operators.sentiment import SentimentModel
+    from postlens.sources.tables import bounded_values, read_lexicon, read_stop_words
+
+    return SentimentModel(bounded_values(read_stop_words(spark, data_dir), "word"), read_lexicon(spark, data_dir))
+
+
+def _stable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts computed once and checkpointed, for jobs that read them more than once."""
+    return _posts(spark, data_dir).checkpoint(eager=True)
+
+
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).score_posts(_stable_posts(spark, data_dir))
+
+
+def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).tokenize(_posts(spark, data_dir)).select("tweet_id", "tokens")
+
+
+def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _model(spark, data_dir)
+    return model.vocabulary(model.tokenize(_posts(spark, data_dir)))
+
+
+def token_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _model(spark, data_dir)
+    vocab = model.vocabulary(model.tokenize(_posts(spark, data_dir)))
+    return model.stem_weights(vocab).select("stem", F.col("weight").cast("double").alias("weight"))
+
+
+def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _model(spark, data_dir).scores(_posts(spark, data_dir))
+
+
+def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve-column scored posts table, written partitioned by ``created_day``."""
+    from postlens.plans.tables import write_scored_posts
+
+    return write_scored_posts(spark, _scored(spark, data_dir), "scored_posts")
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summ.preview(_scored(spark, data_dir), 10)
+
+
+def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import drop_neutral as op
+
+    return op(_scored(spark, data_dir)).select("tweet_id", "created_day", "keyword", "sentiment_score")
+
+
+def label_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import label_polarity as op
+
+    return op(_scored(spark, data_dir))
+
+
+def sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import sentiment_series as op
+
+    return op(_scored(spark, data_dir))
+
+
+def daily_sentiment_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import daily_sentiment_range as op
+
+    return op(_scored(spark, data_dir))
+
+
+def daily_sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import daily_sentiment_by_keyword as op
+
+    return op(_scored(spark, data_dir))
+
+
+def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import sentiment_extremes as op
+
+    return op(_scored(spark, data_dir))
+
+
+def token_frequency_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import token_frequency_by_keyword as op
+
+    return op(_model(spark, data_dir).tokenize(_posts(spark, data_dir)))
+
+
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.sentiment import lexicon_coverage as op
+
+    model = _model(spark, data_dir)
+    tokenized = model.tokenize(_posts(spark, data_dir)).checkpoint(eager=True)
+    vocab = model.vocabulary(tokenized).checkpoint(eager=True)
+    return op(tokenized, vocab, model.stem_weights(vocab), model.lexicon)
+
+
+def keyword_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard row per keyword and day: volume, reach, engagement and mood."""
+    scored = eng.with_engagement(_scored(spark, data_dir))
+    return scored.groupBy("keyword", "created_day").agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count_distinct("screen_name").alias("n_accounts"),
+        F.sum("engagement_count").alias("engagement_sum"),
+        F.avg("engagement_rate").alias("mean_rate"),
+        F.avg("sentiment_score").alias("mean_sentiment"),
+    )
