@@ -286,3 +286,360 @@ def keyword_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("engagement_rate").alias("mean_rate"),
         F.avg("sentiment_score").alias("mean_sentiment"),
     )
+
+
+# ---- tracked campaigns ----------------------------------------------------------------------
+
+
+def _campaign_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ing.original_statuses(_statuses(spark, data_dir)).select(
+        F.col("id").alias("tweet_id"),
+        ing.status_text().alias("text"),
+        "created_at",
+        "retweet_count",
+        "favorite_count",
+        "entities",
+    )
+
+
+def _campaign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.campaigns import campaign_matches
+    from postlens.sources.tables import campaigns
+
+    return campaign_matches(_campaign_originals(spark, data_dir), campaigns(read_watch_terms(spark, data_dir)))
+
+
+def tag_campaign_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _campaign_tags(spark, data_dir).select("campaign_id", "tweet_id", "keyword")
+
+
+def campaign_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.functions.engagement import engagement_count as eng_expr
+
+    tags = _campaign_tags(spark, data_dir)
+    e = eng_expr(F.col("retweet_count"), F.col("favorite_count"), hashtag_count_expr(F.col("entities.hashtags")))
+    day = created_day_expr(parse_created_at(F.col("created_at")))
+    return tags.groupBy("campaign_id", "keyword", day.alias("created_day")).agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum(e).alias("engagement_sum")
+    )
+
+
+def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    tags = _campaign_tags(spark, data_dir).select(
+        "campaign_id",
+        "keyword",
+        "tweet_id",
+        created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
+        clean_text_expr(F.col("text")).alias("cleaned_text"),
+    ).checkpoint(eager=True)
+    posts = tags.select("tweet_id", "cleaned_text").distinct()
+    scores = _model(spark, data_dir).scores(posts)
+    return (
+        tags.join(scores, "tweet_id", "left")
+        .groupBy("campaign_id", "keyword", "created_day")
+        .agg(
+            F.count(F.lit(1)).alias("n_posts"),
+            F.count("sentiment_score").alias("n_scored"),
+            F.avg("sentiment_score").alias("mean_score"),
+        )
+    )
+
+
+def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.campaigns import term_pairs
+    from postlens.sources.tables import campaigns
+
+    terms = [t for _, ts in campaigns(read_watch_terms(spark, data_dir)) for t in ts]
+    return term_pairs(_campaign_originals(spark, data_dir), terms)
+
+
+def hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
+    per_post = uses.groupBy("keyword", "tag", "tweet_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_post.groupBy("keyword", "tag").agg(F.sum("n").alias("n_uses"), F.count(F.lit(1)).alias("n_posts"))
+
+
+# ---- ratings --------------------------------------------------------------------------------
+
+
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.sources.tables import read_ratings
+
+    return read_ratings(spark, data_dir)
+
+
+def resolve_rating_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.ratings import resolve_rating_labels as op
+
+    return op(_ratings(spark, data_dir))
+
+
+def rater_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.ratings import rater_consistency as op
+
+    return op(_ratings(spark, data_dir))
+
+
+def _labeled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(tweet_id, label, cleaned_text) for labeled statuses, from each one's latest fetch."""
+    from postlens.operators.lookup import broadcast_if_small
+    from postlens.operators.ratings import resolve_rating_labels as labels_op
+
+    labels = labels_op(_ratings(spark, data_dir)).where(F.col("label").isNotNull()).select(
+        F.col("status_id").alias("id"), "label"
+    ).checkpoint(eager=True)
+    st = _statuses(spark, data_dir).join(broadcast_if_small(labels.select("id")), "id", "left_semi")
+    latest = ing.latest_fetch(st)
+    return latest.join(labels, "id").select(
+        F.col("id").alias("tweet_id"), "label", clean_text_expr(ing.status_text()).alias("cleaned_text")
+    )
+
+
+def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.ratings import predicted_class
+
+    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
+    scores = _model(spark, data_dir).scores(labeled.select("tweet_id", "cleaned_text"))
+    return (
+        labeled.join(scores, "tweet_id", "left")
+        .groupBy("label", predicted_class(F.col("sentiment_score")).alias("predicted"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+# ---- accounts and landing hygiene -----------------------------------------------------------
+
+
+def account_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.accounts import account_engagement_summary as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def follower_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.accounts import follower_change as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def screen_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.accounts import screen_name_history as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def posting_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.accounts import posting_activity_daily as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def repost_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.accounts import repost_amplification as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.quality import dedupe_statuses as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.quality import late_arrival_report as op
+
+    return op(_statuses(spark, data_dir))
+
+
+def quarantine_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split landed statuses into valid and quarantined tables; returns the quarantined rows."""
+    from postlens.operators.quality import split_valid
+    from postlens.sources.sinks import work_dir, write_table
+
+    valid, bad = split_valid(_statuses(spark, data_dir))
+    root = work_dir(spark, "quarantine")
+    write_table(bad, f"{root}/quarantined")
+    write_table(valid, f"{root}/valid")
+    return spark.read.parquet(f"{root}/quarantined")
+
+
+def upsert_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed statuses into a current-state table (one row per id, latest fetch wins)."""
+    from postlens.plans.state import StatusStateTable
+    from postlens.sources.sinks import work_dir
+
+    table = StatusStateTable(spark, work_dir(spark, "status_state"))
+    table.merge(_statuses(spark, data_dir))
+    return table.read()
+
+
+# ---- approximate aggregates and sampling ----------------------------------------------------
+
+
+def approx_distinct_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.approximate import approx_distinct_accounts_daily as op
+
+    return op(_posts(spark, data_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.approximate import approx_length_quantiles as op
+
+    return op(_posts(spark, data_dir))
+
+
+def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.approximate import approx_top_hashtags as op
+
+    uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
+    return op(uses.checkpoint(eager=True))
+
+
+def sample_posts_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.approximate import sample_posts
+
+    return sample_posts(_posts(spark, data_dir)).select("tweet_id", "keyword", "text")
+
+
+# ---- maintained tables: full run, incremental load, backfill --------------------------------
+
+
+def analyze_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full two-keyword analysis; writes every report and returns the scored posts table."""
+    from postlens.plans.analyze import analyze_keywords as run
+    from postlens.sources.sinks import work_dir
+    from postlens.sources.tables import bounded_values, read_lexicon, read_stop_words
+
+    result = run(
+        spark,
+        _statuses(spark, data_dir),
+        _keywords(spark, data_dir),
+        bounded_values(read_stop_words(spark, data_dir), "word"),
+        read_lexicon(spark, data_dir),
+        work_dir(spark, "analysis"),
+    )
+    return result.scored
+
+
+def _landing_batches(statuses: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The archive split into landing batches by UTC day of ``fetched_at``, in day order."""
+    day = F.to_date("fetched_at")
+    days = sorted(r[0] for r in statuses.select(day.alias("d")).distinct().collect())
+    return [(d.isoformat(), statuses.where(day == F.lit(d))) for d in days]
+
+
+def incremental_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive day by day into the posts table, stopping half-way and restarting."""
+    from postlens.plans.incremental import IncrementalPostsLoad
+    from postlens.sources.sinks import work_dir
+
+    root = work_dir(spark, "incremental_posts")
+    keywords = _keywords(spark, data_dir)
+    batches = _landing_batches(_statuses(spark, data_dir))
+    half = len(batches) // 2
+    # First run: only the first half of the days has landed.
+    IncrementalPostsLoad(spark, root, keywords).load(batches[:half])
+    # Restart from the batch log: done batches are skipped, the rest are merged.
+    loader = IncrementalPostsLoad(spark, root, keywords)
+    loader.load(batches)
+    return loader.posts()
+
+
+BACKFILL_FIRST = "2025-03-10"
+BACKFILL_LAST = "2025-03-16"
+
+
+def backfill_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the posts of 2025-03-10..2025-03-16 in a posts table, twice, touching no other day."""
+    import datetime as dt
+
+    from postlens.plans.backfill import backfill_days
+    from postlens.sources.sinks import work_dir
+
+    posts = _stable_posts(spark, data_dir)
+    path = work_dir(spark, "posts_backfill")
+    from postlens.plans.tables import write_posts
+
+    write_posts(spark, posts, "posts", path)
+    first, last = dt.date.fromisoformat(BACKFILL_FIRST), dt.date.fromisoformat(BACKFILL_LAST)
+    backfill_days(spark, posts, path, first, last)
+    return backfill_days(spark, posts, path, first, last)
+
+
+# ---- streaming ------------------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, data_dir: str, name: str, totals=None, enrich=None):
+    from postlens.sources.sinks import work_dir
+    from postlens.streaming import PostsStream, status_stream
+
+    root = work_dir(spark, name)
+    stream = PostsStream(spark, root, _keywords(spark, data_dir), totals=totals, enrich=enrich)
+    # Every landed status file in the folder; the archive itself is one of them.
+    source = f"{data_dir.rstrip('/')}/statuses*.parquet"
+    stream.run_available(status_stream(spark, source), f"{root}/checkpoint")
+    # A restart from the saved progress: nothing new has landed, so nothing changes.
+    stream.run_available(status_stream(spark, source), f"{root}/checkpoint")
+    return stream
+
+
+def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run_stream(spark, data_dir, "stream_posts").posts()
+
+
+def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.functions.engagement import engagement_count as eng_expr
+    from postlens.streaming import DeltaTotals
+
+    spec = DeltaTotals(
+        groups={"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")},
+        value=lambda: eng_expr(F.col("retweet_count"), F.col("favorite_count"), F.col("hashtag_count")),
+    )
+    stream = _run_stream(spark, data_dir, "stream_daily_engagement", totals={"daily": spec})
+    return stream.total("daily").select("keyword", "created_day", F.col("total").cast("long").alias("engagement_count_per_day"))
+
+
+def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.streaming import DeltaTotals
+
+    spec = DeltaTotals(
+        groups={"keyword": lambda: F.col("keyword"), "window_start": lambda: F.date_trunc("hour", F.col("created_at"))},
+        value=lambda: F.lit(1),
+    )
+    stream = _run_stream(spark, data_dir, "stream_hourly_counts", totals={"hourly": spec})
+    return stream.total("hourly").where(F.col("window_start").isNotNull()).select(
+        "keyword", "window_start", F.col("n_rows").alias("n_posts")
+    )
+
+
+def stream_running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.functions.engagement import engagement_count as eng_expr
+    from postlens.functions.engagement import engagement_rate as rate_expr
+    from postlens.operators.engagement import running_mean_by_instant
+    from postlens.streaming import DeltaTotals
+
+    def rate():
+        return rate_expr(eng_expr(F.col("retweet_count"), F.col("favorite_count"), F.col("hashtag_count")), F.col("followers_count"))
+
+    spec = DeltaTotals(
+        groups={"created_day": lambda: F.col("created_day"), "created_at": lambda: F.col("created_at")}, value=rate
+    )
+    stream = _run_stream(spark, data_dir, "stream_running_rate", totals={"instants": spec})
+    instants = stream.total("instants").select(
+        "created_day", "created_at", F.col("total").alias("__sum"), F.col("n_values").alias("__n")
+    )
+    posts = stream.posts().select("tweet_id", "created_day", "created_at", rate().alias("engagement_rate"))
+    return running_mean_by_instant(posts, instants)
+
+
+def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = _model(spark, data_dir)
+
+    def enrich(rows: DataFrame) -> DataFrame:
+        rows = rows.checkpoint(eager=True)
+        scores = model.scores(rows.select("tweet_id", "cleaned_text"))
+        return rows.join(scores, "tweet_id", "left")
+
+    stream = _run_stream(spark, data_dir, "stream_sentiment", enrich=enrich)
+    return stream.state_rows().select("tweet_id", "keyword", "created_day", "sentiment_score")

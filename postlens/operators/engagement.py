@@ -38,17 +38,14 @@ def daily_engagement(posts: DataFrame) -> DataFrame:
     )
 
 
-def running_engagement_rate(posts: DataFrame) -> DataFrame:
-    """Running mean of the rounded engagement rate within each day, up to each post's instant.
+def running_mean_by_instant(rated: DataFrame, instants: DataFrame) -> DataFrame:
+    """Join each post to the running mean of its day up to its instant.
 
-    Posts at the same instant share one value; NULL rates are skipped. The
-    window runs over per-instant sums and counts (at most one row per second of
-    a day) instead of over the posts, and the result is joined back.
+    ``instants`` holds one row per (created_day, created_at) with the sum
+    ``__sum`` and count ``__n`` of the non-NULL rates at that instant; the
+    window runs over these (at most one row per second of a day), never over
+    the posts themselves.
     """
-    rated = with_engagement(posts).select("tweet_id", "created_day", "created_at", "engagement_rate")
-    instants = rated.groupBy("created_day", "created_at").agg(
-        F.sum("engagement_rate").alias("__sum"), F.count("engagement_rate").alias("__n")
-    )
     upto = Window.partitionBy("created_day").orderBy(F.col("created_at").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -65,6 +62,18 @@ def running_engagement_rate(posts: DataFrame) -> DataFrame:
     return joined.select("tweet_id", "created_day", "created_at", "engagement_rate", "daily_avg_engg_rate")
 
 
+def running_engagement_rate(posts: DataFrame) -> DataFrame:
+    """Running mean of the rounded engagement rate within each day, up to each post's instant.
+
+    Posts at the same instant share one value; NULL rates are skipped.
+    """
+    rated = with_engagement(posts).select("tweet_id", "created_day", "created_at", "engagement_rate")
+    instants = rated.groupBy("created_day", "created_at").agg(
+        F.sum("engagement_rate").alias("__sum"), F.count("engagement_rate").alias("__n")
+    )
+    return running_mean_by_instant(rated, instants)
+
+
 def engagement_series(posts: DataFrame) -> DataFrame:
     """Per keyword, every post's engagement rate numbered in time order (NULL times last)."""
     rated = with_engagement(posts).select("keyword", "tweet_id", "created_at", "engagement_rate")

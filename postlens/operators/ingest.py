@@ -69,8 +69,8 @@ def flatten_statuses(statuses: DataFrame) -> DataFrame:
     )
 
 
-def conform_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """The fixed nine-column posts schema, one row per status, nothing filtered."""
+def posts_base_columns(keywords: Sequence[str]) -> list[Column]:
+    """The nine posts columns, typed and named, as expressions over a nested status row."""
     text = status_text()
     cols = {
         "created_at": parse_created_at(F.col("created_at")),
@@ -83,7 +83,12 @@ def conform_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
         "hashtag_count": hashtag_count(F.col("entities.hashtags")),
         "keyword": first_keyword(text, keywords),
     }
-    return statuses.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in POSTS_BASE.fields])
+    return [cols[f.name].cast(f.dataType).alias(f.name) for f in POSTS_BASE.fields]
+
+
+def conform_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """The fixed nine-column posts schema, one row per status, nothing filtered."""
+    return statuses.select(*posts_base_columns(keywords))
 
 
 def add_clean_columns(posts: DataFrame) -> DataFrame:
@@ -99,6 +104,20 @@ def original_statuses(statuses: DataFrame) -> DataFrame:
     return exclude_retweets(latest).where(status_text().isNotNull())
 
 
+def tagged_originals(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Original statuses (latest fetch, no reposts, with a body) tagged with their first keyword."""
+    return with_keyword(original_statuses(statuses), keywords).where(F.col("keyword").isNotNull())
+
+
+def hashtag_uses(tagged: DataFrame) -> DataFrame:
+    """(keyword, tweet_id, tag): one row per hashtag entity, lower-cased; NULL entity texts skipped."""
+    return (
+        tagged.select("keyword", F.col("id").alias("tweet_id"), F.explode("entities.hashtags").alias("h"))
+        .where(F.col("h.text").isNotNull())
+        .select("keyword", "tweet_id", F.lower("h.text").alias("tag"))
+    )
+
+
 def ingest_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Raw statuses to the eleven-column posts table, one row per original status.
 

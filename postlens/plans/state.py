@@ -1,0 +1,68 @@
+"""Current-state tables: one row per key, the row with the greatest ordering column winning.
+
+Spark's built-in Parquet sink has no MERGE, so the table is stored in hash
+buckets of the key (a partition column) and a merge rewrites only the buckets
+its updates touch: read those buckets, union the updates, keep the latest row
+per key, checkpoint, and overwrite just those partitions. Merging is
+idempotent (merging the same rows twice, or in another order, gives the same
+table), so a merge interrupted half-way is repaired by running it again.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.operators.ingest import latest_fetch
+from postlens.sources.sinks import overwrite_partitions, path_exists
+
+BUCKET = "key_bucket"
+
+
+class StateTable:
+    """A keyed current-state table at ``path`` with ``buckets`` hash buckets."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", order: str = "fetched_at", buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.order = order
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def exists(self) -> bool:
+        # Partition overwrites leave no _SUCCESS marker at the root. A first merge
+        # that stopped half-way is still valid state: merging it again repairs it.
+        return path_exists(self.spark, self.path)
+
+    def _raw(self, schema=None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The current rows, without the bucket column."""
+        return self._raw().drop(BUCKET)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows whose key appears in ``keys``, reading only the buckets those keys hash to."""
+        staged = keys.select(self.key).withColumn(BUCKET, self._bucket())
+        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+        current = self._raw().where(F.col(BUCKET).isin(touched))
+        return current.join(staged.select(self.key), self.key, "left_semi").drop(BUCKET)
+
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert ``updates``: per key, keep whichever row has the greatest ``order``."""
+        staged = updates.withColumn(BUCKET, self._bucket())
+        if not self.exists():
+            merged = latest_fetch(staged, self.key, self.order)
+        else:
+            touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            current = self._raw(staged.schema).where(F.col(BUCKET).isin(touched))
+            merged = latest_fetch(current.unionByName(staged), self.key, self.order)
+        # Materialise before overwriting: the result must not be re-read from the partitions it replaces.
+        merged = merged.checkpoint(eager=True)
+        overwrite_partitions(merged, self.path, [BUCKET])

@@ -50,3 +50,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the file system Spark writes to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
