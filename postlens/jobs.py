@@ -522,27 +522,23 @@ def analyze_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.scored
 
 
-def _landing_batches(statuses: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The archive split into landing batches by UTC day of ``fetched_at``, in day order."""
-    day = F.to_date("fetched_at")
-    days = sorted(r[0] for r in statuses.select(day.alias("d")).distinct().collect())
-    return [(d.isoformat(), statuses.where(day == F.lit(d))) for d in days]
-
-
 def incremental_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive day by day into the posts table, stopping half-way and restarting."""
+    """Load the archive in daily landing batches into the posts table, stopping half-way and restarting.
+
+    A row's batch is the UTC day of its ``fetched_at``. The first run sees only
+    the first half of the days; the second starts again from the batch log.
+    """
     from postlens.plans.incremental import IncrementalPostsLoad
     from postlens.sources.sinks import work_dir
 
     root = work_dir(spark, "incremental_posts")
     keywords = _keywords(spark, data_dir)
-    batches = _landing_batches(_statuses(spark, data_dir))
-    half = len(batches) // 2
-    # First run: only the first half of the days has landed.
-    IncrementalPostsLoad(spark, root, keywords).load(batches[:half])
-    # Restart from the batch log: done batches are skipped, the rest are merged.
+    landed = _statuses(spark, data_dir).withColumn("batch_id", F.date_format("fetched_at", "yyyy-MM-dd"))
+    days = sorted(r[0] for r in landed.select("batch_id").distinct().collect())
+    midpoint = days[len(days) // 2] if days else ""
+    IncrementalPostsLoad(spark, root, keywords).load(landed.where(F.col("batch_id") < midpoint))
     loader = IncrementalPostsLoad(spark, root, keywords)
-    loader.load(batches)
+    loader.load(landed)
     return loader.posts()
 
 

@@ -13,7 +13,7 @@ so a stop between the two only means the batch is merged again on restart,
 which changes nothing.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,23 +52,23 @@ class IncrementalPostsLoad:
         rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).select("batch_id").distinct().collect()
         return {r[0] for r in rows}
 
-    def load(self, batches: Iterable[tuple[str, DataFrame]]) -> list[str]:
-        """Merge every batch not yet logged, all in one merge, then log them; returns their ids.
+    def load(self, landed: DataFrame, batch: str = "batch_id") -> list[str]:
+        """Merge the rows of every batch not yet logged, in one merge, then log them.
 
-        Batches are merged together because the newest fetch wins whatever the
-        order, so one run catches up on everything landed since the last one.
+        ``landed`` holds the landed statuses with a ``batch`` column naming the
+        landing batch of each row. Batches are merged together because the
+        newest fetch wins whatever the order, so one run catches up on
+        everything landed since the last one. Returns the batch ids merged.
         """
         done = self.done_batches()
-        pending = [(batch_id, frame) for batch_id, frame in batches if batch_id not in done]
+        found = [r[0] for r in landed.select(batch).distinct().collect()]
+        pending = sorted(b for b in found if b is not None and b not in done)
         if not pending:
             return []
-        landed = pending[0][1]
-        for _, frame in pending[1:]:
-            landed = landed.unionByName(frame)
-        self.state.merge(post_rows(landed, self.keywords))
-        ids = [batch_id for batch_id, _ in pending]
-        self._log(ids)
-        return ids
+        rows = landed.where(F.col(batch).isin(pending)).drop(batch)
+        self.state.merge(post_rows(rows, self.keywords))
+        self._log(pending)
+        return pending
 
     def _log(self, batch_ids: list[str]) -> None:
         entry = self.spark.createDataFrame([(b, 0) for b in batch_ids], _LOG_SCHEMA)
