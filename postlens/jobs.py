@@ -639,3 +639,53 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stream = _run_stream(spark, data_dir, "stream_sentiment", enrich=enrich)
     return stream.state_rows().select("tweet_id", "keyword", "created_day", "sentiment_score")
+
+
+# ---- learning from ratings ------------------------------------------------------------------
+
+
+def train_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a polarity classifier on rated statuses (ids divisible by 5 held out), save it,
+    record held-out accuracy beside it, and label every original status."""
+    from postlens.operators import classifier as clf
+    from postlens.operators.ratings import predicted_class
+    from postlens.sources.sinks import work_dir, write_table
+
+    root = work_dir(spark, "polarity_classifier")
+    model = _model(spark, data_dir)
+    originals = ing.original_statuses(_statuses(spark, data_dir)).select(
+        F.col("id").alias("tweet_id"), clean_text_expr(ing.status_text()).alias("cleaned_text")
+    )
+    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
+    lab_feats = model.features(labeled.select("tweet_id", "cleaned_text")).join(labeled.select("tweet_id", "label"), "tweet_id")
+    fitted = clf.fit_polarity(lab_feats.where(~clf.held_out()))
+    fitted.write().overwrite().save(f"{root}/model")
+    held = clf.predict_polarity(fitted, lab_feats.where(clf.held_out()))
+    held = held.withColumn(
+        "lexicon", predicted_class(F.when(F.col("n_tokens") > 0, F.col("score")))
+    )
+    report = held.agg(
+        F.count(F.lit(1)).alias("n_held_out"),
+        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
+        F.avg((F.col("label") == F.col("lexicon")).cast("double")).alias("lexicon_accuracy"),
+    )
+    write_table(report, f"{root}/held_out_accuracy")
+    feats = model.features(originals).checkpoint(eager=True)
+    return clf.predict_polarity(fitted, feats).select("tweet_id", "predicted")
+
+
+def fit_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valences for stems the lexicon lacks, learned from human-rated posts."""
+    from postlens.operators.valences import fit_token_valences as op
+
+    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
+    model = _model(spark, data_dir)
+    tokenized = model.tokenize(labeled).checkpoint(eager=True)
+    vocab = model.vocabulary(tokenized).checkpoint(eager=True)
+    return op(tokenized, vocab, model.stem_weights(vocab))
+
+
+def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    from postlens.operators.quality import duplicate_text_groups as op
+
+    return op(_posts(spark, data_dir))

@@ -58,3 +58,22 @@ def late_arrival_report(statuses: DataFrame) -> DataFrame:
         F.count_if(F.col("delay_s") < 0).alias("n_negative"),
         (F.max("delay_s") / F.lit(3600.0)).alias("max_delay_hours"),
     )
+
+
+def duplicate_text_groups(posts: DataFrame) -> DataFrame:
+    """Copy-paste posts: each non-empty cleaned text shared by two or more statuses.
+
+    The distinct counts are planned as a two-level aggregation keyed by
+    (text, id), so one text posted by a bot a million times is spread over
+    many tasks before the final count.
+    """
+    return (
+        posts.where(F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != ""))
+        .groupBy("cleaned_text")
+        .agg(
+            F.count_distinct("tweet_id").alias("n_posts"),
+            F.count_distinct("screen_name").alias("n_accounts"),
+            F.min("tweet_id").alias("first_tweet_id"),
+        )
+        .where(F.col("n_posts") >= 2)
+    )

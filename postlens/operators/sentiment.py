@@ -92,6 +92,24 @@ def sentiment_scores(tokenized: DataFrame, weights: DataFrame, key: str = "tweet
     )
 
 
+def score_features(tokenized: DataFrame, weights: DataFrame, key: str = "tweet_id", tokens: str = "tokens") -> DataFrame:
+    """Per key: the lexicon score's parts, as doubles (0 when there are no tokens).
+
+    ``score`` (sum of weights), ``pos`` and ``neg`` (sums of positive and of
+    negative weights), ``n_tokens`` and ``n_hits`` (tokens that carry a weight).
+    """
+    exploded = tokenized.select(key, F.explode_outer(tokens).alias("token"))
+    joined = exploded.join(broadcast_if_small(weights), "token", "left")
+    w = F.col("weight")
+    return joined.groupBy(key).agg(
+        F.coalesce(F.sum(w), F.lit(0)).cast("double").alias("score"),
+        F.coalesce(F.sum(F.when(w > 0, w)), F.lit(0)).cast("double").alias("pos"),
+        F.coalesce(F.sum(F.when(w < 0, w)), F.lit(0)).cast("double").alias("neg"),
+        F.count("token").cast("double").alias("n_tokens"),
+        F.count(w).cast("double").alias("n_hits"),
+    )
+
+
 class SentimentModel:
     """The lexicon pipeline bound to a stop list and a lexicon, applied to posts tables."""
 
@@ -115,6 +133,13 @@ class SentimentModel:
         weights = token_weights(vocab, self.stem_weights(vocab)).checkpoint(eager=True)
         return sentiment_scores(tokenized, weights, key)
 
+    def features(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:
+        """Per key, the parts of its lexicon score (see :func:`score_features`)."""
+        tokenized = self.tokenize(posts.select(key, "cleaned_text")).checkpoint(eager=True)
+        vocab = self.vocabulary(tokenized)
+        weights = token_weights(vocab, self.stem_weights(vocab)).checkpoint(eager=True)
+        return score_features(tokenized, weights, key)
+
     def score_posts(self, posts: DataFrame) -> DataFrame:
         """``posts`` with ``sentiment_score`` appended; row count unchanged."""
         scores = self.scores(posts)
