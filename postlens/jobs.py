@@ -466,10 +466,10 @@ def quarantine_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed statuses into a current-state table (one row per id, latest fetch wins)."""
-    from postlens.plans.state import StatusStateTable
+    from postlens.plans.state import StateTable
     from postlens.sources.sinks import work_dir
 
-    table = StatusStateTable(spark, work_dir(spark, "status_state"))
+    table = StateTable(spark, work_dir(spark, "status_state"), key="id", order="fetched_at")
     table.merge(_statuses(spark, data_dir))
     return table.read()
 

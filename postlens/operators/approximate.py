@@ -1,6 +1,5 @@
 """Approximate aggregates: distinct accounts, length quantiles, heavy-hitter hashtags, sampling."""
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,21 +34,6 @@ def approx_length_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def _reduce_counters(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction per keyword: subtract the (k+1)-th largest count, keep what stays positive."""
-    out = []
-    for _, g in pdf.groupby("keyword", sort=False):
-        counts = g.sort_values("n", ascending=False)
-        if len(counts) > k:
-            cut = counts["n"].iloc[k]
-            counts = counts.assign(n=counts["n"] - cut)
-            counts = counts[counts["n"] > 0]
-        out.append(counts)
-    if not out:
-        return pdf.iloc[0:0]
-    return pd.concat(out, ignore_index=True)
-
-
 def approx_top_hashtags(uses: DataFrame, k: int = HEAVY_HITTER_COUNTERS, support: float = 0.0075) -> DataFrame:
     """Heavy-hitter tags per keyword from (keyword, tag) use rows, using mergeable Misra-Gries summaries.
 
@@ -63,13 +47,25 @@ def approx_top_hashtags(uses: DataFrame, k: int = HEAVY_HITTER_COUNTERS, support
     )
 
     def summarise(batches):
-        # Exact counts within one task, then the Misra-Gries reduction.
-        frames = [b for b in batches]
+        # Runs in the Python workers, so it uses nothing from this package.
+        # Exact counts within one task, then the Misra-Gries reduction per keyword:
+        # subtract the (k+1)-th largest count and keep what stays positive.
+        import pandas
+
+        frames = list(batches)
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pandas.concat(frames, ignore_index=True)
         counts = pdf.groupby(["keyword", "tag"], sort=False, dropna=False).size().reset_index(name="n")
-        yield _reduce_counters(counts, k).astype({"n": "int64"})
+        out = []
+        for _, g in counts.groupby("keyword", sort=False, dropna=False):
+            g = g.sort_values("n", ascending=False)
+            if len(g) > k:
+                g = g.assign(n=g["n"] - g["n"].iloc[k])
+                g = g[g["n"] > 0]
+            out.append(g)
+        if out:
+            yield pandas.concat(out, ignore_index=True).astype({"n": "int64"})
 
     partial = uses.select("keyword", "tag").mapInPandas(summarise, schema)
     merged = partial.groupBy("keyword", "tag").agg(F.sum("n").alias("n"))

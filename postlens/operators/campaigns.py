@@ -43,7 +43,7 @@ def term_pairs(originals: DataFrame, terms: Sequence[str], text: str = "text") -
     distinct_terms = sorted(set(t for t in terms if t))
     _check_size(len(distinct_terms))
     lowered = F.lower(F.col(text))
-    present = F.filter(F.array(*[F.lit(t) for t in distinct_terms]), lambda t: F.locate(t, lowered) > 0)
+    present = F.filter(F.array(*[F.lit(t) for t in distinct_terms]), lambda t: lowered.contains(t))
     matched = originals.select(F.array_sort(present).alias("m")).where(F.size("m") >= 2)
     pairs = F.flatten(
         F.transform(
