@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.engagement import engagement_count, hashtag_count
 from postlens.functions.time import created_day, parse_created_at
-from postlens.operators.ingest import exclude_retweets, latest_fetch
+from postlens.operators.ingest import CREATED_AT_SQL, exclude_retweets, latest_fetch
 
 
 def account_engagement_summary(statuses: DataFrame) -> DataFrame:
@@ -96,3 +96,57 @@ def repost_amplification(statuses: DataFrame) -> DataFrame:
             F.max("ts").alias("last_repost_at"),
         )
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+ACCOUNT_ENGAGEMENT_SUMMARY_SQL = f"""WITH latest AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+), o AS (
+  SELECT "user".id AS user_id, "user".screen_name AS screen_name, "user".followers_count AS followers_count,
+         id, {CREATED_AT_SQL} AS ts,
+         CAST(retweet_count AS BIGINT) + favorite_count + coalesce(len(entities.hashtags), 0) AS engagement
+  FROM latest WHERE retweeted_status IS NULL
+)
+SELECT user_id,
+       arg_max_null(screen_name, (coalesce(epoch_us(ts), -9223372036854775807), id)) AS screen_name,
+       count(*) AS n_posts, CAST(sum(engagement) AS BIGINT) AS total_engagement,
+       max(followers_count) AS max_followers
+FROM o GROUP BY user_id"""
+
+FOLLOWER_CHANGE_SQL = """WITH r AS (
+  SELECT "user".id AS user_id, "user".followers_count AS f, fetched_at::TIMESTAMP AS fetched_at FROM statuses
+  WHERE "user".followers_count IS NOT NULL
+), a AS (
+  SELECT user_id, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen FROM r GROUP BY user_id
+)
+SELECT a.user_id, a.first_seen, a.last_seen,
+       (SELECT max(f) FROM r WHERE r.user_id = a.user_id AND r.fetched_at = a.first_seen) AS first_followers,
+       (SELECT max(f) FROM r WHERE r.user_id = a.user_id AND r.fetched_at = a.last_seen) AS last_followers,
+       CAST((SELECT max(f) FROM r WHERE r.user_id = a.user_id AND r.fetched_at = a.last_seen) AS BIGINT)
+         - (SELECT max(f) FROM r WHERE r.user_id = a.user_id AND r.fetched_at = a.first_seen) AS change
+FROM a"""
+
+SCREEN_NAME_HISTORY_SQL = f"""WITH n AS (
+  SELECT "user".id AS user_id, "user".screen_name AS screen_name, min({CREATED_AT_SQL}) AS first_seen,
+         max({CREATED_AT_SQL}) AS last_seen, count(*) AS n_rows
+  FROM statuses WHERE "user".screen_name IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM n QUALIFY count(*) OVER (PARTITION BY user_id) >= 2"""
+
+POSTING_ACTIVITY_DAILY_SQL = f"""WITH latest AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+), d AS (
+  SELECT "user".id AS user_id, CAST(({CREATED_AT_SQL}) AS DATE) AS created_day, retweeted_status FROM latest
+)
+SELECT user_id, created_day, count(*) FILTER (WHERE retweeted_status IS NULL) AS n_originals,
+       count(*) FILTER (WHERE retweeted_status IS NOT NULL) AS n_reposts
+FROM d WHERE created_day IS NOT NULL GROUP BY ALL"""
+
+REPOST_AMPLIFICATION_SQL = f"""WITH r AS (
+  SELECT * FROM statuses WHERE retweeted_status IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+)
+SELECT retweeted_status.id AS original_id, count(*) AS n_reposts, count(DISTINCT "user".id) AS n_accounts,
+       min({CREATED_AT_SQL}) AS first_repost_at, max({CREATED_AT_SQL}) AS last_repost_at
+FROM r GROUP BY retweeted_status.id"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import first_keyword
+from postlens.operators.ingest import CREATED_AT_SQL, POSTS_CTE
 
 # Largest number of terms matched as literal expressions in one projection.
 MAX_EXPRESSION_TERMS = 5_000
@@ -58,3 +59,50 @@ def term_pairs(originals: DataFrame, terms: Sequence[str], text: str = "text") -
         .groupBy(F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b"))
         .agg(F.count(F.lit(1)).alias("n_statuses"))
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+# Original statuses (latest fetch, no reposts, with a body) and every campaign's ordered terms.
+CAMPAIGN_CTE = """
+latest AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+),
+orig AS (
+  SELECT *, coalesce(extended_tweet.full_text, full_text) AS body FROM latest
+  WHERE retweeted_status IS NULL AND coalesce(extended_tweet.full_text, full_text) IS NOT NULL
+),
+camp AS (
+  SELECT campaign_id, list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms GROUP BY campaign_id
+),
+tags AS (
+  SELECT c.campaign_id, o.id AS tweet_id, o.*,
+         list_filter(c.terms, lambda t: contains(lower(o.body), t))[1] AS keyword
+  FROM orig o, camp c
+)"""
+
+TAG_CAMPAIGN_POSTS_SQL = f"""WITH {CAMPAIGN_CTE}
+SELECT campaign_id, tweet_id, keyword FROM tags WHERE keyword IS NOT NULL"""
+
+CAMPAIGN_DAILY_ENGAGEMENT_SQL = f"""WITH {CAMPAIGN_CTE}
+SELECT campaign_id, keyword, CAST(({CREATED_AT_SQL}) AS DATE) AS created_day, count(*) AS n_posts,
+       CAST(sum(CAST(retweet_count AS BIGINT) + favorite_count + coalesce(len(entities.hashtags), 0)) AS BIGINT)
+         AS engagement_sum
+FROM tags WHERE keyword IS NOT NULL GROUP BY ALL"""
+
+KEYWORD_OVERLAP_SQL = f"""WITH {CAMPAIGN_CTE}, terms AS (
+  SELECT DISTINCT lower(term) AS term FROM watch_terms
+)
+SELECT a.term AS term_a, b.term AS term_b, count(*) AS n_statuses
+FROM orig o, terms a, terms b
+WHERE a.term < b.term AND contains(lower(o.body), a.term) AND contains(lower(o.body), b.term)
+GROUP BY a.term, b.term"""
+
+HASHTAG_FREQUENCY_SQL = f"""WITH {POSTS_CTE}, uses AS (
+  SELECT t.keyword, t.id AS tweet_id, lower(h.text) AS tag
+  FROM tagged t, unnest(t.entities.hashtags) AS u(h)
+  WHERE t.keyword IS NOT NULL AND h.text IS NOT NULL
+), per_post AS (
+  SELECT keyword, tag, tweet_id, count(*) AS n FROM uses GROUP BY ALL
+)
+SELECT keyword, tag, CAST(sum(n) AS BIGINT) AS n_uses, count(*) AS n_posts FROM per_post GROUP BY keyword, tag"""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.engagement import engagement_count, engagement_rate
+from postlens.operators.ingest import POSTS_CTE
 from postlens.operators.ordering import with_position
 
 
@@ -118,3 +119,70 @@ def hourly_engagement_profile(posts: DataFrame) -> DataFrame:
         .groupBy("keyword", F.hour("created_at").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("engagement_count").alias("engagement_sum"))
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+# Posts with their engagement count and rate.
+ENGAGED_CTE = f"""{POSTS_CTE},
+engaged AS (
+  SELECT *,
+         CAST(retweet_count AS BIGINT) + favorite_count + hashtag_count AS engagement_count,
+         round((CAST(retweet_count AS BIGINT) + favorite_count + hashtag_count)::DOUBLE
+               / nullif(followers_count, 0)) AS engagement_rate
+  FROM posts
+)"""
+
+ENGAGEMENT_COUNT_SQL = f"WITH {ENGAGED_CTE} SELECT tweet_id, engagement_count FROM engaged"
+
+ENGAGEMENT_RATE_SQL = f"""WITH {ENGAGED_CTE}
+SELECT tweet_id, engagement_count, followers_count, engagement_rate FROM engaged"""
+
+FILTER_KEYWORD_SQL = f"WITH {POSTS_CTE} SELECT * FROM posts WHERE keyword = 'coffee'"
+
+DAILY_ENGAGEMENT_BY_KEYWORD_SQL = f"""WITH {ENGAGED_CTE}
+SELECT keyword, created_day, CAST(sum(engagement_count) AS BIGINT) AS engagement_count_per_day
+FROM engaged GROUP BY keyword, created_day"""
+
+DAILY_ENGAGEMENT_SQL = f"""WITH {ENGAGED_CTE}
+SELECT created_day, CAST(sum(engagement_count) AS BIGINT) AS engagement_count_per_day
+FROM engaged GROUP BY created_day"""
+
+RUNNING_ENGAGEMENT_RATE_SQL = f"""WITH {ENGAGED_CTE}
+SELECT tweet_id, created_day, created_at, engagement_rate,
+       avg(engagement_rate) OVER (PARTITION BY created_day ORDER BY created_at ASC NULLS LAST
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS daily_avg_engg_rate
+FROM engaged"""
+
+ENGAGEMENT_SERIES_SQL = f"""WITH {ENGAGED_CTE}
+SELECT keyword,
+       row_number() OVER (PARTITION BY keyword ORDER BY created_at ASC NULLS LAST, tweet_id) AS point,
+       tweet_id, created_at, engagement_rate
+FROM engaged"""
+
+TOP_ACCOUNTS_BY_ENGAGEMENT_SQL = f"""WITH {ENGAGED_CTE}, totals AS (
+  SELECT keyword, screen_name, CAST(sum(engagement_count) AS BIGINT) AS total
+  FROM engaged WHERE screen_name IS NOT NULL GROUP BY keyword, screen_name
+  HAVING sum(engagement_count) IS NOT NULL
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY keyword ORDER BY total DESC) AS INTEGER) AS rank FROM totals
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+TOP_POSTS_PER_DAY_SQL = f"""WITH {POSTS_CTE}, p AS (
+  SELECT * FROM posts WHERE created_day IS NOT NULL AND favorite_count IS NOT NULL
+)
+SELECT created_day, tweet_id, keyword, favorite_count, text FROM p
+QUALIFY favorite_count = max(favorite_count) OVER (PARTITION BY created_day)"""
+
+HOURLY_ENGAGEMENT_PROFILE_SQL = f"""WITH {ENGAGED_CTE}
+SELECT keyword, CAST(hour(created_at) AS INTEGER) AS hour, count(*) AS n_posts,
+       CAST(sum(engagement_count) AS BIGINT) AS engagement_sum
+FROM engaged WHERE created_at IS NOT NULL GROUP BY keyword, hour(created_at)"""
+
+HOURLY_KEYWORD_COUNTS_SQL = f"""WITH {POSTS_CTE}
+SELECT keyword, date_trunc('hour', created_at) AS window_start, count(*) AS n_posts
+FROM posts WHERE created_at IS NOT NULL GROUP BY ALL"""
+
+BACKFILL_POSTS_SQL = f"""WITH {POSTS_CTE}
+SELECT * FROM posts WHERE created_day BETWEEN DATE '2025-03-10' AND DATE '2025-03-16'"""

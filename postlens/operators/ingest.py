@@ -142,3 +142,116 @@ def latest_statuses(statuses: DataFrame, keywords: Sequence[str], n: int) -> Dat
         .orderBy(F.col("created_at").desc_nulls_last(), F.col("id").desc())
         .limit(n)
     )
+
+
+# ---- reference SQL (DuckDB) over the tables registered as views under their names -----------
+
+# Parsed event time of a raw status row, NULL when it is in neither accepted form.
+CREATED_AT_SQL = r"""CASE
+  WHEN regexp_full_match(created_at, '[A-Z][a-z]{2} [A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}')
+    THEN try_strptime(created_at, '%a %b %d %H:%M:%S %z %Y')::TIMESTAMP
+  WHEN regexp_full_match(created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z')
+    THEN try_strptime(created_at, '%Y-%m-%dT%H:%M:%SZ')::TIMESTAMP
+END"""
+
+# Cleaning of an expression ``{x}``: lower, delete URLs and non [a-z0-9 \t], trim spaces, collapse.
+CLEAN_SQL = r"""regexp_replace(trim(regexp_replace(lower({x}),
+  '[a-z0-9][a-z0-9_]*://[^ \t\n\x0B\f\r]+|[^a-z0-9 \t]', '', 'g'), ' '), ' +', ' ', 'g')"""
+
+# The default keyword list and the ingested posts table, as common table expressions.
+POSTS_CTE = rf"""
+kw AS (
+  SELECT list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms WHERE campaign_name = 'morning drinks'
+),
+latest AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+),
+orig AS (
+  SELECT *, coalesce(extended_tweet.full_text, full_text) AS body
+  FROM latest
+  WHERE retweeted_status IS NULL AND coalesce(extended_tweet.full_text, full_text) IS NOT NULL
+),
+tagged AS (
+  SELECT o.*, list_filter(kw.terms, lambda t: contains(lower(o.body), t))[1] AS keyword FROM orig o, kw
+),
+posts AS (
+  SELECT {CREATED_AT_SQL} AS created_at,
+         "user".screen_name AS screen_name,
+         "user".followers_count AS followers_count,
+         id AS tweet_id, retweet_count, favorite_count,
+         body AS text,
+         CAST(coalesce(len(entities.hashtags), 0) AS INTEGER) AS hashtag_count,
+         keyword,
+         {CLEAN_SQL.format(x="body")} AS cleaned_text,
+         CAST(({CREATED_AT_SQL}) AS DATE) AS created_day
+  FROM tagged WHERE keyword IS NOT NULL
+)"""
+
+INGEST_POSTS_SQL = f"WITH {POSTS_CTE} SELECT * FROM posts"
+
+FLATTEN_STATUSES_SQL = """
+SELECT id AS tweet_id, created_at, "user".id AS user_id, "user".screen_name AS screen_name,
+       "user".followers_count AS followers_count, retweet_count, favorite_count,
+       coalesce(extended_tweet.full_text, full_text) AS text,
+       CAST(coalesce(len(entities.hashtags), 0) AS INTEGER) AS hashtag_count,
+       retweeted_status IS NOT NULL AS is_repost, fetched_at::TIMESTAMP AS fetched_at
+FROM statuses"""
+
+CONFORM_POSTS_SQL = f"""
+WITH kw AS (
+  SELECT list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms WHERE campaign_name = 'morning drinks'
+)
+SELECT {CREATED_AT_SQL} AS created_at, "user".screen_name AS screen_name,
+       "user".followers_count AS followers_count, id AS tweet_id, retweet_count, favorite_count,
+       coalesce(extended_tweet.full_text, full_text) AS text,
+       CAST(coalesce(len(entities.hashtags), 0) AS INTEGER) AS hashtag_count,
+       list_filter(kw.terms, lambda t: contains(lower(coalesce(extended_tweet.full_text, full_text)), t))[1] AS keyword
+FROM statuses, kw"""
+
+RESOLVE_TEXT_SQL = """
+SELECT id, fetched_at::TIMESTAMP AS fetched_at, coalesce(extended_tweet.full_text, full_text) AS text FROM statuses"""
+
+SEARCH_KEYWORDS_SQL = """
+WITH kw AS (
+  SELECT list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms WHERE campaign_name = 'morning drinks'
+)
+SELECT id, fetched_at::TIMESTAMP AS fetched_at FROM statuses, kw
+WHERE len(list_filter(kw.terms, lambda t: contains(lower(coalesce(extended_tweet.full_text, full_text)), t))) > 0"""
+
+EXCLUDE_RETWEETS_SQL = """
+SELECT id, fetched_at::TIMESTAMP AS fetched_at FROM statuses WHERE retweeted_status IS NULL"""
+
+TAG_KEYWORD_SQL = """
+WITH kw AS (
+  SELECT list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms WHERE campaign_name = 'morning drinks'
+), t AS (
+  SELECT id, fetched_at::TIMESTAMP AS fetched_at,
+         list_filter(kw.terms, lambda t: contains(lower(coalesce(extended_tweet.full_text, full_text)), t))[1] AS keyword
+  FROM statuses, kw
+)
+SELECT * FROM t WHERE keyword IS NOT NULL"""
+
+CLEAN_TEXT_SQL = f"""
+SELECT id, fetched_at::TIMESTAMP AS fetched_at,
+       {CLEAN_SQL.format(x="coalesce(extended_tweet.full_text, full_text)")} AS cleaned_text
+FROM statuses"""
+
+CREATED_DAY_SQL = f"""
+SELECT id, fetched_at::TIMESTAMP AS fetched_at, CAST(({CREATED_AT_SQL}) AS DATE) AS created_day FROM statuses"""
+
+HASHTAG_COUNT_SQL = """
+SELECT id, fetched_at::TIMESTAMP AS fetched_at,
+       CAST(coalesce(len(entities.hashtags), 0) AS INTEGER) AS hashtag_count
+FROM statuses"""
+
+LATEST_STATUSES_SQL = f"""
+WITH kw AS (
+  SELECT list(lower(term) ORDER BY term_rank) AS terms FROM watch_terms WHERE campaign_name = 'morning drinks'
+), cand AS (
+  SELECT s.* FROM statuses s, kw
+  WHERE retweeted_status IS NULL
+    AND len(list_filter(kw.terms, lambda t: contains(lower(coalesce(extended_tweet.full_text, full_text)), t))) > 0
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+)
+SELECT id, {CREATED_AT_SQL} AS created_at FROM cand
+ORDER BY created_at DESC NULLS LAST, id DESC LIMIT 1000"""

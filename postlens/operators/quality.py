@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.time import created_day, parse_created_at
-from postlens.operators.ingest import latest_fetch, status_text
+from postlens.operators.ingest import CREATED_AT_SQL, POSTS_CTE, latest_fetch, status_text
 
 
 def quarantine_reason():
@@ -77,3 +77,34 @@ def duplicate_text_groups(posts: DataFrame) -> DataFrame:
         )
         .where(F.col("n_posts") >= 2)
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+QUARANTINE_BAD_STATUSES_SQL = f"""WITH c AS (
+  SELECT id, fetched_at::TIMESTAMP AS fetched_at, created_at,
+         CASE WHEN coalesce(extended_tweet.full_text, full_text) IS NULL THEN 'no_text'
+              WHEN ({CREATED_AT_SQL}) IS NULL THEN 'bad_time'
+              WHEN "user".screen_name IS NULL THEN 'no_author' END AS reason
+  FROM statuses
+)
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+DEDUPE_STATUSES_SQL = """
+SELECT id, fetched_at::TIMESTAMP AS fetched_at, count(*) AS copies FROM statuses GROUP BY ALL"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH first AS (
+  SELECT * FROM statuses QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at ASC) = 1
+), d AS (
+  SELECT CAST(({CREATED_AT_SQL}) AS DATE) AS created_day,
+         (epoch_us(fetched_at::TIMESTAMP) - epoch_us({CREATED_AT_SQL})) / 1e6 AS delay_s
+  FROM first
+)
+SELECT created_day, count(*) AS n_statuses, count(*) FILTER (WHERE delay_s > 86400) AS n_late_1d,
+       count(*) FILTER (WHERE delay_s < 0) AS n_negative, max(delay_s) / 3600.0 AS max_delay_hours
+FROM d WHERE delay_s IS NOT NULL GROUP BY created_day"""
+
+DUPLICATE_TEXT_GROUPS_SQL = f"""WITH {POSTS_CTE}
+SELECT cleaned_text, count(DISTINCT tweet_id) AS n_posts, count(DISTINCT screen_name) AS n_accounts,
+       min(tweet_id) AS first_tweet_id
+FROM posts WHERE cleaned_text <> '' GROUP BY cleaned_text HAVING count(DISTINCT tweet_id) >= 2"""

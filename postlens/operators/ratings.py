@@ -61,3 +61,33 @@ def predicted_class(score) -> "F.Column":
         .when(score == 0, F.lit("neutral"))
         .otherwise(F.lit("unscored"))
     )
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------------
+
+COUNTED_RATINGS_CTE = """
+valid AS (
+  SELECT status_id, rater_id, rated_at, lower(trim(polarity, ' ')) AS rating FROM status_ratings
+  WHERE lower(trim(polarity, ' ')) IN ('positive', 'negative', 'neutral')
+),
+counted AS (
+  SELECT status_id, rater_id, rating FROM valid
+  QUALIFY row_number() OVER (PARTITION BY status_id, rater_id ORDER BY rated_at DESC) = 1
+),
+votes AS (
+  SELECT status_id, rating, count(*) AS n FROM counted GROUP BY ALL
+),
+labels AS (
+  SELECT status_id, CAST(sum(n) AS BIGINT) AS n_raters,
+         CASE WHEN count(*) FILTER (WHERE n = top) = 1 THEN max(rating) FILTER (WHERE n = top) END AS label,
+         max(top) AS votes_for_label
+  FROM (SELECT *, max(n) OVER (PARTITION BY status_id) AS top FROM votes) GROUP BY status_id
+)"""
+
+RESOLVE_RATING_LABELS_SQL = f"WITH {COUNTED_RATINGS_CTE} SELECT * FROM labels"
+
+RATER_CONSISTENCY_SQL = f"""WITH {COUNTED_RATINGS_CTE}
+SELECT c.rater_id, count(*) AS n_rated, count(l.label) AS n_with_label,
+       count(*) FILTER (WHERE c.rating = l.label) AS n_agree,
+       (count(*) FILTER (WHERE c.rating = l.label))::DOUBLE / nullif(count(l.label), 0) AS agree_rate
+FROM counted c LEFT JOIN labels l USING (status_id) GROUP BY c.rater_id"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.stemmer import with_porter_stem
 from postlens.functions.text import word_tokens
+from postlens.operators.ingest import POSTS_CTE
 from postlens.operators.lookup import broadcast_if_small
 from postlens.operators.ordering import with_position
 
@@ -226,3 +227,16 @@ def lexicon_coverage(tokenized: DataFrame, vocabulary: DataFrame, stem_weights:
     counts = by_post.groupBy("stem").agg(F.sum("__n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_posts"))
     hits = missed.groupBy("stem").agg(F.coalesce(F.max("__hit"), F.lit(False)).alias("in_lexicon_unstemmed"))
     return counts.join(hits, "stem").select("stem", "n_occurrences", "n_posts", "in_lexicon_unstemmed")
+
+
+# ---- reference SQL (DuckDB) for the stop-word step, which needs no stemmer -------------------
+
+TOKEN_FREQUENCY_BY_KEYWORD_SQL = f"""WITH {POSTS_CTE}, occ AS (
+  SELECT p.keyword, p.tweet_id, u.token
+  FROM posts p, unnest(regexp_extract_all(p.cleaned_text, '[a-z0-9]+')) AS u(token)
+  WHERE u.token NOT IN (SELECT word FROM stop_words)
+), per_post AS (
+  SELECT keyword, token, tweet_id, count(*) AS n FROM occ GROUP BY ALL
+)
+SELECT keyword, token, CAST(sum(n) AS BIGINT) AS n_occurrences, count(*) AS n_posts
+FROM per_post GROUP BY keyword, token"""

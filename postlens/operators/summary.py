@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import text_length
+from postlens.operators.ingest import POSTS_CTE
 
 
 def table_shape(posts: DataFrame) -> DataFrame:
@@ -46,3 +47,25 @@ def length_stats(posts: DataFrame) -> DataFrame:
 def preview(posts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` posts with the smallest ``tweet_id``, all columns, for display."""
     return posts.orderBy("tweet_id").limit(n)
+
+
+# ---- reference SQL (DuckDB); POSTS_CTE defines the ingested posts ---------------------------
+
+TABLE_SHAPE_SQL = f"WITH {POSTS_CTE} SELECT count(*) AS n_rows, CAST(11 AS INTEGER) AS n_columns FROM posts"
+
+MOST_FAVORITED_SQL = f"""WITH {POSTS_CTE}
+SELECT tweet_id, text FROM posts WHERE favorite_count = (SELECT max(favorite_count) FROM posts)"""
+
+MOST_FOLLOWED_SQL = f"""WITH {POSTS_CTE}
+SELECT tweet_id, screen_name, followers_count FROM posts
+WHERE followers_count = (SELECT max(followers_count) FROM posts)"""
+
+# Mean rounded half up to 4 places, computed exactly from the integer sum and count.
+LENGTH_STATS_SQL = f"""WITH {POSTS_CTE}
+SELECT CASE WHEN count(*) > 0 THEN
+         ((2 * sum(length(text)) * 10000 + count(*)) // (2 * count(*))) / 10000.0 END AS avg_tweet_length,
+       CAST(max(length(text)) AS INTEGER) AS max_tweet_length,
+       CAST(min(length(text)) AS INTEGER) AS min_tweet_length
+FROM posts"""
+
+TEXT_LENGTH_SQL = f"WITH {POSTS_CTE} SELECT tweet_id, CAST(length(text) AS INTEGER) AS tweet_length FROM posts"
