@@ -382,17 +382,9 @@ def rater_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labeled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tweet_id, label, cleaned_text) for labeled statuses, from each one's latest fetch."""
-    from postlens.operators.lookup import broadcast_if_small
-    from postlens.operators.ratings import resolve_rating_labels as labels_op
+    from postlens.plans.polarity import labeled_texts
 
-    labels = labels_op(_ratings(spark, data_dir)).where(F.col("label").isNotNull()).select(
-        F.col("status_id").alias("id"), "label"
-    ).checkpoint(eager=True)
-    st = _statuses(spark, data_dir).join(broadcast_if_small(labels.select("id")), "id", "left_semi")
-    latest = ing.latest_fetch(st)
-    return latest.join(labels, "id").select(
-        F.col("id").alias("tweet_id"), "label", clean_text_expr(ing.status_text()).alias("cleaned_text")
-    )
+    return labeled_texts(_statuses(spark, data_dir), _ratings(spark, data_dir))
 
 
 def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -647,31 +639,14 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a polarity classifier on rated statuses (ids divisible by 5 held out), save it,
     record held-out accuracy beside it, and label every original status."""
-    from postlens.operators import classifier as clf
-    from postlens.operators.ratings import predicted_class
-    from postlens.sources.sinks import work_dir, write_table
+    from postlens.plans.polarity import train_polarity_classifier as run
+    from postlens.sources.sinks import work_dir
 
-    root = work_dir(spark, "polarity_classifier")
-    model = _model(spark, data_dir)
-    originals = ing.original_statuses(_statuses(spark, data_dir)).select(
-        F.col("id").alias("tweet_id"), clean_text_expr(ing.status_text()).alias("cleaned_text")
-    )
-    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
-    lab_feats = model.features(labeled.select("tweet_id", "cleaned_text")).join(labeled.select("tweet_id", "label"), "tweet_id")
-    fitted = clf.fit_polarity(lab_feats.where(~clf.held_out()))
-    fitted.write().overwrite().save(f"{root}/model")
-    held = clf.predict_polarity(fitted, lab_feats.where(clf.held_out()))
-    held = held.withColumn(
-        "lexicon", predicted_class(F.when(F.col("n_tokens") > 0, F.col("score")))
-    )
-    report = held.agg(
-        F.count(F.lit(1)).alias("n_held_out"),
-        F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("accuracy"),
-        F.avg((F.col("label") == F.col("lexicon")).cast("double")).alias("lexicon_accuracy"),
+    result = run(
+        spark, _statuses(spark, data_dir), _ratings(spark, data_dir), _model(spark, data_dir),
+        work_dir(spark, "polarity_classifier"),
     )
-    write_table(report, f"{root}/held_out_accuracy")
-    feats = model.features(originals).checkpoint(eager=True)
-    return clf.predict_polarity(fitted, feats).select("tweet_id", "predicted")
+    return result.predictions
 
 
 def fit_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
