@@ -129,16 +129,23 @@ class SentimentModel:
 
     def scores(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:
         """(key, sentiment_score) for every row of ``posts`` (keys must be unique)."""
+        tokenized, weights = self.prepare(posts, key)
+        return sentiment_scores(tokenized, weights, key)
+
+    def prepare(self, posts: DataFrame, key: str = "tweet_id") -> tuple[DataFrame, DataFrame]:
+        """Tokenized posts and the token weights they need, both materialised once.
+
+        The vocabulary is checkpointed before it is used twice (for the stem
+        weights and for the token lookup), so the stemmer runs once per word.
+        """
         tokenized = self.tokenize(posts.select(key, "cleaned_text")).checkpoint(eager=True)
-        vocab = self.vocabulary(tokenized)
+        vocab = self.vocabulary(tokenized).checkpoint(eager=True)
         weights = token_weights(vocab, self.stem_weights(vocab)).checkpoint(eager=True)
-        return sentiment_scores(tokenized, weights, key)
+        return tokenized, weights
 
     def features(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:
         """Per key, the parts of its lexicon score (see :func:`score_features`)."""
-        tokenized = self.tokenize(posts.select(key, "cleaned_text")).checkpoint(eager=True)
-        vocab = self.vocabulary(tokenized)
-        weights = token_weights(vocab, self.stem_weights(vocab)).checkpoint(eager=True)
+        tokenized, weights = self.prepare(posts, key)
         return score_features(tokenized, weights, key)
 
     def score_posts(self, posts: DataFrame) -> DataFrame:

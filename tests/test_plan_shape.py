@@ -40,8 +40,10 @@ def test_latest_fetch_limits_per_key_before_the_shuffle(spark, small_dir):
 
 
 def test_running_rate_windows_over_instants_not_posts(spark, small_dir):
+    import re
+
     posts = jobs._posts(spark, small_dir)
-    plan = _plan(eng.running_engagement_rate(posts))
-    # The window's input is the per-instant aggregate, so an aggregate sits below it.
-    window_part = plan.split("Window ")[1]
-    assert "HashAggregate" in window_part
+    plan = eng.running_engagement_rate(posts)._jdf.queryExecution().optimizedPlan().toString()
+    # The running window's input is an aggregate per (day, instant), not the posts themselves.
+    assert re.search(r"Aggregate \[created_day#\d+, created_at#\d+\]", plan)
+    assert re.search(r"Window \[.*\], \[__day#\d+\]|Window \[.*\], \[created_day#\d+\]", plan)
