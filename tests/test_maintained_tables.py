@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -69,21 +70,19 @@ def test_backfill_replaces_only_its_days(spark, small_dir, scratch):
 
 
 def _land(source: str, folder: str, edges: list[str]) -> list[str]:
-    """Split a status file into landing files by fetch time; returns their paths in order."""
+    """Split a status file into landing files by fetch day; returns their paths in order."""
     table = pq.read_table(source)
+    ts = table.column("fetched_at")
+    bounds = [None] + [pa.scalar(dt.datetime.fromisoformat(e).replace(tzinfo=dt.timezone.utc), type=ts.type) for e in edges] + [None]
     paths = []
-    bounds = [None] + edges + [None]
     for i in range(len(bounds) - 1):
-        mask = None
-        ts = table.column("fetched_at")
+        mask = pc.is_valid(ts)
         if bounds[i] is not None:
-            mask = pc.greater_equal(ts, pc.strptime(bounds[i], "%Y-%m-%d", "us", "UTC"))
+            mask = pc.and_(mask, pc.greater_equal(ts, bounds[i]))
         if bounds[i + 1] is not None:
-            upper = pc.less(ts, pc.strptime(bounds[i + 1], "%Y-%m-%d", "us", "UTC"))
-            mask = upper if mask is None else pc.and_(mask, upper)
-        part = table.filter(mask)
+            mask = pc.and_(mask, pc.less(ts, bounds[i + 1]))
         path = os.path.join(folder, f"statuses_{i:02d}.parquet")
-        pq.write_table(part, path)
+        pq.write_table(table.filter(mask), path)
         paths.append(path)
     return paths
 

@@ -21,7 +21,7 @@ def test_label_resolution_rules(spark):
     assert (labels[2].n_raters, labels[2].label, labels[2].votes_for_label) == (2, None, 1)
     per_rater = {r.rater_id: r for r in rater_consistency(ratings).collect()}
     assert (per_rater[3].n_rated, per_rater[3].n_with_label, per_rater[3].n_agree) == (1, 1, 0)
-    assert per_rater[1].agree_rate == 0.5
+    assert (per_rater[1].n_rated, per_rater[1].n_with_label, per_rater[1].agree_rate) == (2, 1, 1.0)
 
 
 def test_classifier_meets_lexicon_on_held_out(spark, medium_dir, scratch):
