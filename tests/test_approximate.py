@@ -17,7 +17,8 @@ def posts(spark, medium_dir):
 def test_distinct_accounts_within_bounds(spark, medium_dir, posts):
     est = jobs.approx_distinct_accounts_daily(spark, medium_dir)
     exact = posts.groupBy("keyword", "created_day").agg(F.count_distinct("screen_name").alias("x"))
-    rows = est.join(exact, ["keyword", "created_day"]).collect()
+    on = (est["keyword"] == exact["keyword"]) & est["created_day"].eqNullSafe(exact["created_day"])
+    rows = est.join(exact, on).collect()
     assert len(rows) == exact.count()
     errs = [abs(r.n_accounts_est - r.x) / max(r.x, 1) for r in rows]
     assert all(e <= 0.10 for e in errs)
