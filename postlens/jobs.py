@@ -664,3 +664,8 @@ def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.operators.quality import duplicate_text_groups as op
 
     return op(_posts(spark, data_dir))
+
+
+def keyword_share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, each keyword's share of the tagged posts and of their engagement."""
+    return eng.keyword_share_of_voice(_posts(spark, data_dir))

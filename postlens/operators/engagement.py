@@ -186,3 +186,35 @@ FROM posts WHERE created_at IS NOT NULL GROUP BY ALL"""
 
 BACKFILL_POSTS_SQL = f"""WITH {POSTS_CTE}
 SELECT * FROM posts WHERE created_day BETWEEN DATE '2025-03-10' AND DATE '2025-03-16'"""
+
+
+def keyword_share_of_voice(posts: DataFrame) -> DataFrame:
+    """Per day and keyword: posts and engagement, and their shares of the day's totals.
+
+    The share window runs over the per-(day, keyword) totals, a handful of rows
+    per day, never over the posts.
+    """
+    totals = with_engagement(posts).groupBy("created_day", "keyword").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.sum("engagement_count").alias("engagement_sum")
+    )
+    day = Window.partitionBy("created_day")
+    return totals.select(
+        "created_day",
+        "keyword",
+        "n_posts",
+        "engagement_sum",
+        (F.col("n_posts") / F.sum("n_posts").over(day)).alias("post_share"),
+        F.try_divide(F.col("engagement_sum").cast("double"), F.sum("engagement_sum").over(day).cast("double")).alias(
+            "engagement_share"
+        ),
+    )
+
+
+KEYWORD_SHARE_OF_VOICE_SQL = f"""WITH {ENGAGED_CTE}, t AS (
+  SELECT created_day, keyword, count(*) AS n_posts, CAST(sum(engagement_count) AS BIGINT) AS engagement_sum
+  FROM engaged GROUP BY ALL
+)
+SELECT created_day, keyword, n_posts, engagement_sum,
+       n_posts / sum(n_posts) OVER (PARTITION BY created_day) AS post_share,
+       engagement_sum::DOUBLE / nullif(sum(engagement_sum) OVER (PARTITION BY created_day), 0) AS engagement_share
+FROM t"""

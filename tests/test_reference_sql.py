@@ -51,6 +51,7 @@ CASES = {
     "duplicate_text_groups": (jobs.duplicate_text_groups, quality.DUPLICATE_TEXT_GROUPS_SQL),
     "backfill_posts_by_day": (jobs.backfill_posts_by_day, engagement.BACKFILL_POSTS_SQL),
     "stream_hourly_keyword_counts": (jobs.stream_hourly_keyword_counts, engagement.HOURLY_KEYWORD_COUNTS_SQL),
+    "keyword_share_of_voice": (jobs.keyword_share_of_voice, engagement.KEYWORD_SHARE_OF_VOICE_SQL),
 }
 
 
