@@ -43,12 +43,13 @@ def with_position(
     )
     before = Window.partitionBy(*groups).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    joined = numbered.join(
-        offsets.select("__part", *groups, "__offset", "__first"),
-        on=["__part", *groups] if not groups else [numbered["__part"] == offsets["__part"]]
-        + [numbered[g].eqNullSafe(offsets[g]) for g in groups],
+    lookup = offsets.select(
+        F.col("__part").alias("__o_part"), *[F.col(g).alias(f"__o_{g}") for g in groups], "__offset", "__first"
     )
-    if groups:
-        joined = joined.drop(offsets["__part"], *[offsets[g] for g in groups])
+    on = numbered["__part"] == lookup["__o_part"]
+    for g in groups:
+        on = on & numbered[g].eqNullSafe(lookup[f"__o_{g}"])
+    # One row per (partition, group): adaptive execution broadcasts it when it is small.
+    joined = numbered.join(lookup, on).drop("__o_part", *[f"__o_{g}" for g in groups])
     pos = F.col("__offset") + (F.col("__idx") - F.col("__first")) + F.lit(1)
     return joined.withColumn(name, pos.cast("long")).drop("__part", "__idx", "__offset", "__first")
