@@ -57,50 +57,60 @@ def read_statuses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested status fields as flat columns, one row per landed row; created_at stays raw."""
     return ing.flatten_statuses(_statuses(spark, data_dir))
 
 
 def conform_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row in the fixed nine-column posts schema, tagged with its first keyword or NULL."""
     return ing.conform_posts(_statuses(spark, data_dir), _keywords(spark, data_dir))
 
 
 def resolve_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untruncated body of every landed row, byte for byte."""
     return _statuses(spark, data_dir).select("id", "fetched_at", ing.status_text().alias("text"))
 
 
 def search_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose text mentions any keyword of the default run."""
     return ing.search_keywords(_statuses(spark, data_dir), _keywords(spark, data_dir)).select("id", "fetched_at")
 
 
 def exclude_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows that are not reposts."""
     return ing.exclude_retweets(_statuses(spark, data_dir)).select("id", "fetched_at")
 
 
 def tag_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows labelled with the first keyword their text contains; untagged rows dropped."""
     return ing.tag_keyword(_statuses(spark, data_dir), _keywords(spark, data_dir)).select(
         "id", "fetched_at", "keyword"
     )
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned text of every landed row: lower case, no URLs, only [a-z0-9], single spaces and tabs."""
     return _statuses(spark, data_dir).select(
         "id", "fetched_at", clean_text_expr(ing.status_text()).alias("cleaned_text")
     )
 
 
 def created_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UTC calendar day of every landed row's event time."""
     return _statuses(spark, data_dir).select(
         "id", "fetched_at", created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day")
     )
 
 
 def hashtag_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashtag entities attached to every landed row (0 when missing)."""
     return _statuses(spark, data_dir).select(
         "id", "fetched_at", hashtag_count_expr(F.col("entities.hashtags")).alias("hashtag_count")
     )
 
 
 def latest_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 newest original statuses matching the keywords, as a capped search would return."""
     return ing.latest_statuses(_statuses(spark, data_dir), _keywords(spark, data_dir), LATEST_N)
 
 
@@ -115,64 +125,79 @@ def ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Characters in each post's raw text."""
     return summ.with_text_length(_posts(spark, data_dir)).select("tweet_id", "tweet_length")
 
 
 def engagement_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reposts + likes + hashtags per post, 64-bit."""
     return eng.with_engagement(_posts(spark, data_dir)).select("tweet_id", "engagement_count")
 
 
 def engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement per follower per post, rounded to a whole number; NULL for zero followers."""
     return eng.with_engagement(_posts(spark, data_dir)).select(
         "tweet_id", "engagement_count", "followers_count", "engagement_rate"
     )
 
 
 def filter_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts tagged 'coffee'."""
     return eng.filter_keyword(_posts(spark, data_dir), FILTER_KEYWORD)
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts were ingested and how many columns the posts table has."""
     return summ.table_shape(_posts(spark, data_dir))
 
 
 def most_favorited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text of every post tied at the highest like count."""
     return summ.most_favorited(_posts(spark, data_dir))
 
 
 def most_followed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account behind every post tied at the highest follower count."""
     return summ.most_followed(_posts(spark, data_dir))
 
 
 def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, longest and shortest raw post length."""
     return summ.length_stats(_posts(spark, data_dir))
 
 
 def daily_engagement_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total engagement per keyword and day."""
     return eng.daily_engagement_by_keyword(_posts(spark, data_dir))
 
 
 def daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total engagement per day over both keywords."""
     return eng.daily_engagement(_posts(spark, data_dir))
 
 
 def running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's within-day running mean engagement rate up to its instant."""
     return eng.running_engagement_rate(_posts(spark, data_dir))
 
 
 def engagement_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, every post's engagement rate numbered in time order (the rate chart's data)."""
     return eng.engagement_series(_posts(spark, data_dir))
 
 
 def top_accounts_by_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, the ten accounts with most engagement, ties kept."""
     return eng.top_accounts_by_engagement(_posts(spark, data_dir))
 
 
 def top_posts_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the most-liked posts, ties kept."""
     return eng.top_posts_per_day(_posts(spark, data_dir))
 
 
 def hourly_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and engagement per keyword and UTC hour of day."""
     return eng.hourly_engagement_profile(_posts(spark, data_dir))
 
 
@@ -196,21 +221,25 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's content words: cleaned words without stop words, order and repeats kept."""
     return _model(spark, data_dir).tokenize(_posts(spark, data_dir)).select("tweet_id", "tokens")
 
 
 def stem_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct content words with their Porter stem and how many posts use them."""
     model = _model(spark, data_dir)
     return model.vocabulary(model.tokenize(_posts(spark, data_dir)))
 
 
 def token_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon weight of every stem that hits the lexicon."""
     model = _model(spark, data_dir)
     vocab = model.vocabulary(model.tokenize(_posts(spark, data_dir)))
     return model.stem_weights(vocab).select("stem", F.col("weight").cast("double").alias("weight"))
 
 
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's lexicon sentiment score; NULL when it has no content words."""
     return _model(spark, data_dir).scores(_posts(spark, data_dir))
 
 
@@ -222,52 +251,61 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten scored posts with the smallest ids, for display."""
     return summ.preview(_scored(spark, data_dir), 10)
 
 
 def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored posts whose score is neither NULL nor zero."""
     from postlens.operators.sentiment import drop_neutral as op
 
     return op(_scored(spark, data_dir)).select("tweet_id", "created_day", "keyword", "sentiment_score")
 
 
 def label_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored post classed positive or negative by the sign of its score."""
     from postlens.operators.sentiment import label_polarity as op
 
     return op(_scored(spark, data_dir))
 
 
 def sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-neutral scores numbered by day then id (the sentiment chart's data)."""
     from postlens.operators.sentiment import sentiment_series as op
 
     return op(_scored(spark, data_dir))
 
 
 def daily_sentiment_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's most positive and most negative score."""
     from postlens.operators.sentiment import daily_sentiment_range as op
 
     return op(_scored(spark, data_dir))
 
 
 def daily_sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and day, counts of positive, negative, neutral and unscored posts."""
     from postlens.operators.sentiment import daily_sentiment_by_keyword as op
 
     return op(_scored(spark, data_dir))
 
 
 def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, the five most positive and five most negative posts, ties kept."""
     from postlens.operators.sentiment import sentiment_extremes as op
 
     return op(_scored(spark, data_dir))
 
 
 def token_frequency_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword, how often each content word occurs and in how many posts."""
     from postlens.operators.sentiment import token_frequency_by_keyword as op
 
     return op(_model(spark, data_dir).tokenize(_posts(spark, data_dir)))
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent stems the lexicon misses, and whether their raw words are in it."""
     from postlens.operators.sentiment import lexicon_coverage as op
 
     model = _model(spark, data_dir)
@@ -310,10 +348,12 @@ def _campaign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_campaign_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every original status tagged against every tracked campaign at once."""
     return _campaign_tags(spark, data_dir).select("campaign_id", "tweet_id", "keyword")
 
 
 def campaign_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and engagement per campaign, keyword and day."""
     from postlens.functions.engagement import engagement_count as eng_expr
 
     tags = _campaign_tags(spark, data_dir)
@@ -325,6 +365,7 @@ def campaign_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean sentiment per campaign, keyword and day."""
     tags = _campaign_tags(spark, data_dir).select(
         "campaign_id",
         "keyword",
@@ -346,6 +387,7 @@ def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many original statuses mention each pair of tracked terms together."""
     from postlens.operators.campaigns import term_pairs
     from postlens.sources.tables import campaigns
 
@@ -354,6 +396,7 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses and posts of each hashtag per keyword."""
     uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
     per_post = uses.groupBy("keyword", "tag", "tweet_id").agg(F.count(F.lit(1)).alias("n"))
     return per_post.groupBy("keyword", "tag").agg(F.sum("n").alias("n_uses"), F.count(F.lit(1)).alias("n_posts"))
@@ -369,12 +412,14 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_rating_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed polarity label per rated status (majority, NULL on ties)."""
     from postlens.operators.ratings import resolve_rating_labels as op
 
     return op(_ratings(spark, data_dir))
 
 
 def rater_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rater, how often their rating matches the agreed label."""
     from postlens.operators.ratings import rater_consistency as op
 
     return op(_ratings(spark, data_dir))
@@ -388,6 +433,7 @@ def _labeled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How lexicon predictions line up with human labels: counts per (label, prediction)."""
     from postlens.operators.ratings import predicted_class
 
     labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
@@ -403,42 +449,49 @@ def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: latest name, posts, engagement and reach."""
     from postlens.operators.accounts import account_engagement_summary as op
 
     return op(_statuses(spark, data_dir))
 
 
 def follower_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, follower count at first and last sight."""
     from postlens.operators.accounts import follower_change as op
 
     return op(_statuses(spark, data_dir))
 
 
 def screen_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts seen under two or more names, one row per name."""
     from postlens.operators.accounts import screen_name_history as op
 
     return op(_statuses(spark, data_dir))
 
 
 def posting_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and day, original statuses and reposts."""
     from postlens.operators.accounts import posting_activity_daily as op
 
     return op(_statuses(spark, data_dir))
 
 
 def repost_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reposted original: reposts, reposting accounts, first and last repost time."""
     from postlens.operators.accounts import repost_amplification as op
 
     return op(_statuses(spark, data_dir))
 
 
 def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed row content once, with how many copies landed."""
     from postlens.operators.quality import dedupe_statuses as op
 
     return op(_statuses(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, how many statuses landed late and how late."""
     from postlens.operators.quality import late_arrival_report as op
 
     return op(_statuses(spark, data_dir))
@@ -470,18 +523,21 @@ def upsert_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_accounts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts per keyword and day (HyperLogLog++)."""
     from postlens.operators.approximate import approx_distinct_accounts_daily as op
 
     return op(_posts(spark, data_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile post length per keyword."""
     from postlens.operators.approximate import approx_length_quantiles as op
 
     return op(_posts(spark, data_dir))
 
 
 def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter hashtags per keyword from mergeable Misra-Gries summaries."""
     from postlens.operators.approximate import approx_top_hashtags as op
 
     uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
@@ -489,6 +545,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_posts_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded, hash-based one-percent sample of posts for manual review."""
     from postlens.operators.approximate import sample_posts
 
     return sample_posts(_posts(spark, data_dir)).select("tweet_id", "keyword", "text")
@@ -545,10 +602,10 @@ def backfill_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.plans.backfill import backfill_days
     from postlens.sources.sinks import work_dir
 
-    posts = _stable_posts(spark, data_dir)
-    path = work_dir(spark, "posts_backfill")
     from postlens.plans.tables import write_posts
 
+    posts = _stable_posts(spark, data_dir)
+    path = work_dir(spark, "posts_backfill")
     write_posts(spark, posts, "posts", path)
     first, last = dt.date.fromisoformat(BACKFILL_FIRST), dt.date.fromisoformat(BACKFILL_LAST)
     backfill_days(spark, posts, path, first, last)
@@ -573,10 +630,12 @@ def _run_stream(spark: SparkSession, data_dir: str, name: str, totals=None, enri
 
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts table kept current from a stream of landed status files."""
     return _run_stream(spark, data_dir, "stream_posts").posts()
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily engagement per keyword kept current over a stream; re-fetches correct totals."""
     from postlens.functions.engagement import engagement_count as eng_expr
     from postlens.streaming import DeltaTotals
 
@@ -589,6 +648,7 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per keyword and event hour kept current over a stream, late rows included."""
     from postlens.streaming import DeltaTotals
 
     spec = DeltaTotals(
@@ -602,6 +662,7 @@ def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running daily engagement rate kept current over a stream of out-of-order posts."""
     from postlens.functions.engagement import engagement_count as eng_expr
     from postlens.functions.engagement import engagement_rate as rate_expr
     from postlens.operators.engagement import running_mean_by_instant
@@ -622,6 +683,7 @@ def stream_running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment scores of posts as they stream in."""
     model = _model(spark, data_dir)
 
     def enrich(rows: DataFrame) -> DataFrame:
@@ -661,6 +723,7 @@ def fit_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy-paste posts: cleaned texts shared by two or more statuses."""
     from postlens.operators.quality import duplicate_text_groups as op
 
     return op(_posts(spark, data_dir))

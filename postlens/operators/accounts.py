@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.engagement import engagement_count, hashtag_count
 from postlens.functions.time import created_day, parse_created_at
-from postlens.operators.ingest import CREATED_AT_SQL, exclude_retweets, latest_fetch
+from postlens.operators.ingest import CREATED_AT_SQL, latest_fetch
 
 
 def account_engagement_summary(statuses: DataFrame) -> DataFrame:
@@ -14,16 +14,19 @@ def account_engagement_summary(statuses: DataFrame) -> DataFrame:
     A hot account (one may write a tenth of the archive) is reduced map-side
     by the partial aggregation before the shuffle.
     """
-    originals = exclude_retweets(latest_fetch(statuses))
     eng = engagement_count(F.col("retweet_count"), F.col("favorite_count"), hashtag_count(F.col("entities.hashtags")))
-    rows = originals.select(
+    # Row-local columns first, so the shuffle on the id carries only these.
+    narrow = statuses.select(
+        "id",
+        "fetched_at",
+        F.col("retweeted_status").isNull().alias("__original"),
         F.col("user.id").alias("user_id"),
         F.col("user.screen_name").alias("screen_name"),
         F.col("user.followers_count").alias("followers_count"),
-        "id",
         parse_created_at(F.col("created_at")).alias("created_ts"),
         eng.alias("engagement"),
     )
+    rows = latest_fetch(narrow).where(F.col("__original"))
     return rows.groupBy("user_id").agg(
         F.max_by("screen_name", F.struct("created_ts", "id")).alias("screen_name"),
         F.count(F.lit(1)).alias("n_posts"),
@@ -64,30 +67,33 @@ def screen_name_history(statuses: DataFrame) -> DataFrame:
 
 def posting_activity_daily(statuses: DataFrame) -> DataFrame:
     """Per account and event day: original statuses and reposts, from each id's latest fetch."""
-    latest = latest_fetch(statuses.select("id", "created_at", "user", "retweeted_status", "fetched_at"))
     day = created_day(parse_created_at(F.col("created_at")))
+    narrow = statuses.select(
+        "id", "fetched_at", F.col("user.id").alias("user_id"), day.alias("created_day"),
+        F.col("retweeted_status").isNull().alias("__original"),
+    )
     return (
-        latest.select(F.col("user.id").alias("user_id"), day.alias("created_day"), "retweeted_status")
+        latest_fetch(narrow)
         .where(F.col("created_day").isNotNull())
         .groupBy("user_id", "created_day")
         .agg(
-            F.count_if(F.col("retweeted_status").isNull()).alias("n_originals"),
-            F.count_if(F.col("retweeted_status").isNotNull()).alias("n_reposts"),
+            F.count_if(F.col("__original")).alias("n_originals"),
+            F.count_if(~F.col("__original")).alias("n_reposts"),
         )
     )
 
 
 def repost_amplification(statuses: DataFrame) -> DataFrame:
     """Per reposted original: distinct reposts, distinct reposting accounts, first and last repost time."""
-    reposts = latest_fetch(
-        statuses.where(F.col("retweeted_status").isNotNull()).select("id", "created_at", "user", "retweeted_status", "fetched_at")
+    narrow = statuses.where(F.col("retweeted_status").isNotNull()).select(
+        "id",
+        "fetched_at",
+        F.col("retweeted_status.id").alias("original_id"),
+        F.col("user.id").alias("user_id"),
+        parse_created_at(F.col("created_at")).alias("ts"),
     )
     return (
-        reposts.select(
-            F.col("retweeted_status.id").alias("original_id"),
-            F.col("user.id").alias("user_id"),
-            parse_created_at(F.col("created_at")).alias("ts"),
-        )
+        latest_fetch(narrow)
         .groupBy("original_id")
         .agg(
             F.count(F.lit(1)).alias("n_reposts"),

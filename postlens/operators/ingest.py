@@ -123,10 +123,17 @@ def ingest_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
     Latest fetch per id, reposts and bodiless rows dropped, tagged with the
     first keyword its text contains (untagged rows dropped), then cleaned.
+    The posts columns are row-local, so they are computed before the shuffle
+    on the id: a query that needs only counts then shuffles no text at all.
     """
     if not keywords or any(not k for k in keywords):
         raise ValueError("keywords must be a non-empty list of non-empty strings")
-    posts = conform_posts(original_statuses(statuses), keywords).where(F.col("keyword").isNotNull())
+    rows = statuses.select(
+        *posts_base_columns(keywords), F.col("retweeted_status").isNull().alias("__original"), "fetched_at"
+    )
+    latest = latest_fetch(rows, key="tweet_id")
+    # A keyword is found only in a non-NULL text, so this also drops bodiless rows.
+    posts = latest.where(F.col("__original") & F.col("keyword").isNotNull())
     return add_clean_columns(posts).select(*POSTS_COLUMNS)
 
 

@@ -29,11 +29,11 @@ _LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructF
 
 def post_rows(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Each id's latest fetch as a post row with ``fetched_at`` and ``is_post``."""
-    latest = latest_fetch(statuses)
     is_post = F.col("retweeted_status").isNull() & status_text().isNotNull()
-    rows = latest.select(*posts_base_columns(keywords), "fetched_at", is_post.alias("is_post"))
-    rows = rows.withColumn("is_post", F.col("is_post") & F.col("keyword").isNotNull())
-    return add_clean_columns(rows).select(*POSTS_COLUMNS, "fetched_at", "is_post")
+    rows = statuses.select(*posts_base_columns(keywords), "fetched_at", is_post.alias("is_post"))
+    latest = latest_fetch(rows, key="tweet_id")
+    latest = latest.withColumn("is_post", F.col("is_post") & F.col("keyword").isNotNull())
+    return add_clean_columns(latest).select(*POSTS_COLUMNS, "fetched_at", "is_post")
 
 
 class IncrementalPostsLoad:
