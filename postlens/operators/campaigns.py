@@ -11,7 +11,7 @@ Terms match as substrings of the lower-cased text, spaces and symbols included.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import first_keyword
@@ -74,17 +74,25 @@ def campaign_matches(
             F.min_by("term", "term_rank").alias("keyword")
         )
         return originals.join(firsts, key)
+    hits = campaign_tags(campaigns, F.col(text))
+    return originals.withColumn("__tag", F.explode(hits)).select(
+        "*", F.col("__tag.campaign_id").alias("campaign_id"), F.col("__tag.keyword").alias("keyword")
+    ).drop("__tag")
+
+
+def campaign_tags(campaigns: Sequence[tuple[int, list[str]]], text: Column) -> Column:
+    """Array of (campaign_id, keyword) for the campaigns whose terms occur in ``text``.
+
+    Row-local, so it can be computed before a shuffle and carried instead of the text.
+    """
     tags = F.array(
         *[
-            F.struct(F.lit(cid).cast("long").alias("campaign_id"), first_keyword(F.col(text), terms).alias("keyword"))
+            F.struct(F.lit(cid).cast("long").alias("campaign_id"), first_keyword(text, terms).alias("keyword"))
             for cid, terms in campaigns
             if terms
         ]
     )
-    hits = F.filter(tags, lambda t: t.getField("keyword").isNotNull())
-    return originals.withColumn("__tag", F.explode(hits)).select(
-        "*", F.col("__tag.campaign_id").alias("campaign_id"), F.col("__tag.keyword").alias("keyword")
-    ).drop("__tag")
+    return F.filter(tags, lambda t: t.getField("keyword").isNotNull())
 
 
 def term_pairs(
