@@ -10,15 +10,16 @@ return what they wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.functions.engagement import hashtag_count as hashtag_count_expr
+from postlens.functions.text import clean_text as clean_text_expr
+from postlens.functions.time import created_day as created_day_expr
+from postlens.functions.time import parse_created_at
 from postlens.operators import engagement as eng
 from postlens.operators import ingest as ing
 from postlens.operators import summary as summ
+from postlens.sources.sinks import checkpointed
 from postlens.sources.statuses import read_statuses
 from postlens.sources.tables import campaign_keywords, read_watch_terms
-from postlens.functions.engagement import hashtag_count as hashtag_count_expr
-from postlens.functions.text import clean_text as clean_text_expr
-from postlens.functions.time import created_day as created_day_expr
-from postlens.functions.time import parse_created_at
 
 LATEST_N = 1000
 FILTER_KEYWORD = "coffee"
@@ -213,7 +214,7 @@ def _model(spark: SparkSession, data_dir: str):
 
 def _stable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts computed once and checkpointed, for jobs that read them more than once."""
-    return _posts(spark, data_dir).checkpoint(eager=True)
+    return checkpointed(_posts(spark, data_dir))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +310,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.operators.sentiment import lexicon_coverage as op
 
     model = _model(spark, data_dir)
-    tokenized = model.tokenize(_posts(spark, data_dir)).checkpoint(eager=True)
-    vocab = model.vocabulary(tokenized).checkpoint(eager=True)
+    tokenized = checkpointed(model.tokenize(_posts(spark, data_dir)))
+    vocab = checkpointed(model.vocabulary(tokenized))
     return op(tokenized, vocab, model.stem_weights(vocab), model.lexicon)
 
 
@@ -390,13 +391,15 @@ def campaign_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per campaign, keyword and day."""
-    tags = _campaign_tags(spark, data_dir).select(
-        "campaign_id",
-        "keyword",
-        "tweet_id",
-        created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
-        clean_text_expr(F.col("text")).alias("cleaned_text"),
-    ).checkpoint(eager=True)
+    tags = checkpointed(
+        _campaign_tags(spark, data_dir).select(
+            "campaign_id",
+            "keyword",
+            "tweet_id",
+            created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
+            clean_text_expr(F.col("text")).alias("cleaned_text"),
+        )
+    )
     posts = tags.select("tweet_id", "cleaned_text").distinct()
     scores = _model(spark, data_dir).scores(posts)
     return (
@@ -460,7 +463,7 @@ def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How lexicon predictions line up with human labels: counts per (label, prediction)."""
     from postlens.operators.ratings import predicted_class
 
-    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
+    labeled = checkpointed(_labeled_texts(spark, data_dir))
     scores = _model(spark, data_dir).scores(labeled.select("tweet_id", "cleaned_text"))
     return (
         labeled.join(scores, "tweet_id", "left")
@@ -565,7 +568,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     from postlens.operators.approximate import approx_top_hashtags as op
 
     uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
-    return op(uses.checkpoint(eager=True))
+    return op(checkpointed(uses))
 
 
 def sample_posts_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -711,7 +714,7 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _model(spark, data_dir)
 
     def enrich(rows: DataFrame) -> DataFrame:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         scores = model.scores(rows.select("tweet_id", "cleaned_text"))
         return rows.join(scores, "tweet_id", "left")
 
@@ -739,10 +742,10 @@ def fit_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valences for stems the lexicon lacks, learned from human-rated posts."""
     from postlens.operators.valences import fit_token_valences as op
 
-    labeled = _labeled_texts(spark, data_dir).checkpoint(eager=True)
+    labeled = checkpointed(_labeled_texts(spark, data_dir))
     model = _model(spark, data_dir)
-    tokenized = model.tokenize(labeled).checkpoint(eager=True)
-    vocab = model.vocabulary(tokenized).checkpoint(eager=True)
+    tokenized = checkpointed(model.tokenize(labeled))
+    vocab = checkpointed(model.vocabulary(tokenized))
     return op(tokenized, vocab, model.stem_weights(vocab))
 
 

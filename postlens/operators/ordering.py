@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.sources.sinks import checkpointed
+
 
 def _sort_key(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,10 +35,8 @@ def with_position(
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    numbered = (
-        ranged.withColumn("__part", F.spark_partition_id())
-        .withColumn("__idx", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    numbered = checkpointed(
+        ranged.withColumn("__part", F.spark_partition_id()).withColumn("__idx", F.monotonically_increasing_id())
     )
     counts = numbered.groupBy("__part", *groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__idx").alias("__first")

@@ -25,6 +25,7 @@ from postlens.functions.text import word_tokens
 from postlens.operators.ingest import POSTS_CTE
 from postlens.operators.lookup import broadcast_if_small
 from postlens.operators.ordering import with_position
+from postlens.sources.sinks import checkpointed
 
 # Fused forms a word tokenizer splits after their third letter ("can" + "not", ...).
 FUSED_FORMS = ["cannot", "gonna", "gotta", "wanna"]
@@ -138,9 +139,9 @@ class SentimentModel:
         The vocabulary is checkpointed before it is used twice (for the stem
         weights and for the token lookup), so the stemmer runs once per word.
         """
-        tokenized = self.tokenize(posts.select(key, "cleaned_text")).checkpoint(eager=True)
-        vocab = self.vocabulary(tokenized).checkpoint(eager=True)
-        weights = token_weights(vocab, self.stem_weights(vocab)).checkpoint(eager=True)
+        tokenized = checkpointed(self.tokenize(posts.select(key, "cleaned_text")))
+        vocab = checkpointed(self.vocabulary(tokenized))
+        weights = checkpointed(token_weights(vocab, self.stem_weights(vocab)))
         return tokenized, weights
 
     def features(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:

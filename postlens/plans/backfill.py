@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.schema import POSTS
+from postlens.sources.sinks import checkpointed
 from postlens.sources.sinks import overwrite_partitions
 
 
@@ -24,7 +25,7 @@ def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
 def backfill_days(spark: SparkSession, posts: DataFrame, table_path: str, first: dt.date, last: dt.date) -> DataFrame:
     """Replace the day partitions ``first``..``last`` of the table at ``table_path`` with ``posts`` of those days."""
     days = days_between(first, last)
-    in_range = posts.where(F.col("created_day").between(F.lit(first), F.lit(last))).checkpoint(eager=True)
+    in_range = checkpointed(posts.where(F.col("created_day").between(F.lit(first), F.lit(last))))
     overwrite_partitions(in_range, table_path, ["created_day"])
     present = {r[0] for r in in_range.select("created_day").distinct().collect()}
     empty = spark.createDataFrame([], POSTS).drop("created_day")

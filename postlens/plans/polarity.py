@@ -17,6 +17,7 @@ from postlens.operators.ingest import latest_fetch, original_statuses, status_te
 from postlens.operators.lookup import broadcast_if_small
 from postlens.operators.ratings import predicted_class, resolve_rating_labels
 from postlens.operators.sentiment import SentimentModel
+from postlens.sources.sinks import checkpointed
 from postlens.sources.sinks import write_table
 
 
@@ -29,11 +30,8 @@ class PolarityRun:
 
 def labeled_texts(statuses: DataFrame, ratings: DataFrame) -> DataFrame:
     """(tweet_id, label, cleaned_text) for statuses with an agreed label, from each one's latest fetch."""
-    labels = (
-        resolve_rating_labels(ratings)
-        .where(F.col("label").isNotNull())
-        .select(F.col("status_id").alias("id"), "label")
-        .checkpoint(eager=True)
+    labels = checkpointed(
+        resolve_rating_labels(ratings).where(F.col("label").isNotNull()).select(F.col("status_id").alias("id"), "label")
     )
     rated = statuses.join(broadcast_if_small(labels.select("id")), "id", "left_semi")
     return latest_fetch(rated).join(labels, "id").select(
@@ -44,7 +42,7 @@ def labeled_texts(statuses: DataFrame, ratings: DataFrame) -> DataFrame:
 def train_polarity_classifier(
     spark: SparkSession, statuses: DataFrame, ratings: DataFrame, model: SentimentModel, root: str
 ) -> PolarityRun:
-    labeled = labeled_texts(statuses, ratings).checkpoint(eager=True)
+    labeled = checkpointed(labeled_texts(statuses, ratings))
     features = model.features(labeled.select("tweet_id", "cleaned_text")).join(
         labeled.select("tweet_id", "label"), "tweet_id"
     )

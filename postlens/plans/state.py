@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.ingest import latest_fetch
+from postlens.sources.sinks import checkpointed
 from postlens.sources.sinks import overwrite_partitions, path_exists
 
 BUCKET = "key_bucket"
@@ -64,5 +65,5 @@ class StateTable:
             current = self._raw(staged.schema).where(F.col(BUCKET).isin(touched))
             merged = latest_fetch(current.unionByName(staged), self.key, self.order)
         # Materialise before overwriting: the result must not be re-read from the partitions it replaces.
-        merged = merged.checkpoint(eager=True)
+        merged = checkpointed(merged)
         overwrite_partitions(merged, self.path, [BUCKET])

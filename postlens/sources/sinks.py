@@ -17,6 +17,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints; set one only in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -26,6 +28,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the shared folder (set up first if the session has none)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job: ``<shared root>/postlens/<name>-<unique id>``."""
     return f"{shared_root(spark)}/postlens/{name}-{uuid.uuid4().hex[:12]}"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from postlens.plans.incremental import post_rows
 from postlens.plans.state import StateTable
 from postlens.schema import POSTS_COLUMNS, STATUS
+from postlens.sources.sinks import checkpointed
 from postlens.sources.sinks import path_exists
 
 
@@ -84,7 +85,7 @@ class PostsStream:
         rows = post_rows(batch, self.keywords)
         if self.enrich is not None:
             rows = self.enrich(rows)
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         for name, spec in self.totals.items():
             target = f"{self.root}/deltas/{name}/batch_id={batch_id}"
             if not path_exists(self.spark, f"{target}/_SUCCESS"):
