@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.operators.ingest import latest_fetch
-from postlens.sources.sinks import checkpointed
-from postlens.sources.sinks import overwrite_partitions, path_exists
+from postlens.sources.sinks import checkpointed, overwrite_partitions, path_exists
 
 BUCKET = "key_bucket"
 
 
 class StateTable:
-    """A keyed current-state table at ``path`` with ``buckets`` hash buckets."""
+    """A keyed current-state table at ``path`` with ``buckets`` hash buckets.
+
+    Choose ``buckets`` so one bucket holds on the order of a gigabyte: a merge
+    rewrites every bucket its updates hash to, so smaller buckets mean less
+    rewriting when a batch touches few keys.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "id", order: str = "fetched_at", buckets: int = 64):
         self.spark = spark
