@@ -344,32 +344,14 @@ def _campaign_originals(spark: SparkSession, data_dir: str) -> DataFrame:
 def _campaign_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """(tweet_id, campaign_id, keyword, ...) for original statuses matching any campaign.
 
-    With a watch list small enough for expressions, the tags are computed per
-    landed row before the shuffle on the id, which then carries no text.
+    Tagging runs after the shuffle on the id, over original statuses only:
+    measured faster than tagging every landed row first, because codegen then
+    lower-cases each text once for all terms.
     """
-    from postlens.operators.campaigns import MAX_EXPRESSION_TERMS, campaign_matches, campaign_tags
+    from postlens.operators.campaigns import campaign_matches
     from postlens.sources.tables import campaigns
 
-    lists = campaigns(read_watch_terms(spark, data_dir))
-    if sum(len(t) for _, t in lists) > MAX_EXPRESSION_TERMS:
-        return campaign_matches(_campaign_originals(spark, data_dir), lists)
-    text = ing.status_text()
-    narrow = _statuses(spark, data_dir).select(
-        F.col("id").alias("tweet_id"),
-        "fetched_at",
-        (F.col("retweeted_status").isNull() & text.isNotNull()).alias("__original"),
-        campaign_tags(lists, text).alias("__tags"),
-        text.alias("text"),
-        "created_at",
-        "retweet_count",
-        "favorite_count",
-        "entities",
-    )
-    latest = ing.latest_fetch(narrow, key="tweet_id").where(F.col("__original"))
-    return latest.withColumn("__tag", F.explode("__tags")).select(
-        "tweet_id", "text", "created_at", "retweet_count", "favorite_count", "entities",
-        F.col("__tag.campaign_id").alias("campaign_id"), F.col("__tag.keyword").alias("keyword"),
-    )
+    return campaign_matches(_campaign_originals(spark, data_dir), campaigns(read_watch_terms(spark, data_dir)))
 
 
 def tag_campaign_posts(spark: SparkSession, data_dir: str) -> DataFrame:

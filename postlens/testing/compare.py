@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from collections import Counter
 from decimal import Decimal
 
 TABLES = ["statuses", "status_ratings", "lexicon", "stop_words", "watch_terms"]
@@ -54,8 +55,9 @@ def compare(spark_df, data_dir: str, sql: str, places: int = 6) -> list[str]:
     want = sorted((tuple(_norm(x, places) for x in r) for r in ref), key=_key)
     if len(got) != len(want):
         problems.append(f"row counts differ: spark {len(got)} vs sql {len(want)}")
-    missing = [r for r in want if r not in set(got)]
-    extra = [r for r in got if r not in set(want)]
+    got_counts, want_counts = Counter(got), Counter(want)
+    missing = list((want_counts - got_counts).elements())
+    extra = list((got_counts - want_counts).elements())
     if missing:
         problems.append(f"{len(missing)} rows only in sql, e.g. {missing[:2]}")
     if extra:
