@@ -406,7 +406,7 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses and posts of each hashtag per keyword."""
-    uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
+    uses = ing.keyword_hashtag_uses(_statuses(spark, data_dir), _keywords(spark, data_dir))
     per_post = uses.groupBy("keyword", "tag", "tweet_id").agg(F.count(F.lit(1)).alias("n"))
     return per_post.groupBy("keyword", "tag").agg(F.sum("n").alias("n_uses"), F.count(F.lit(1)).alias("n_posts"))
 
@@ -549,7 +549,7 @@ def approx_top_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter hashtags per keyword from mergeable Misra-Gries summaries."""
     from postlens.operators.approximate import approx_top_hashtags as op
 
-    uses = ing.hashtag_uses(ing.tagged_originals(_statuses(spark, data_dir), _keywords(spark, data_dir)))
+    uses = ing.keyword_hashtag_uses(_statuses(spark, data_dir), _keywords(spark, data_dir))
     return op(checkpointed(uses))
 
 

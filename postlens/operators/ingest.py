@@ -118,6 +118,23 @@ def hashtag_uses(tagged: DataFrame) -> DataFrame:
     )
 
 
+def keyword_hashtag_uses(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """Hashtag uses of tagged original statuses, from each id's latest fetch.
+
+    The keyword is found per landed row before the shuffle on the id, so the
+    shuffle carries the hashtag list instead of the text.
+    """
+    narrow = statuses.select(
+        "id",
+        "fetched_at",
+        F.col("retweeted_status").isNull().alias("__original"),
+        first_keyword(status_text(), keywords).alias("keyword"),
+        "entities",
+    )
+    latest = latest_fetch(narrow).where(F.col("__original") & F.col("keyword").isNotNull())
+    return hashtag_uses(latest)
+
+
 def ingest_posts(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Raw statuses to the eleven-column posts table, one row per original status.
 
