@@ -22,5 +22,15 @@ def parse_created_at(raw: Column) -> Column:
 
 
 def created_day(ts: Column) -> Column:
-    """Calendar day of an event time, in the session time zone (pin it to UTC)."""
-    return F.to_date(ts)
+    """UTC calendar day of an event time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour that holds an event time."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3_600) * 3_600)
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """UTC hour of day, 0 to 23."""
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3_600), F.lit(24)).cast("int")

@@ -207,9 +207,9 @@ def hourly_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model(spark: SparkSession, data_dir: str):
     from postlens.operators.sentiment import SentimentModel
-    from postlens.sources.tables import bounded_values, read_lexicon, read_stop_words
+    from postlens.sources.tables import configured_values, read_lexicon, read_stop_words
 
-    return SentimentModel(bounded_values(read_stop_words(spark, data_dir), "word"), read_lexicon(spark, data_dir))
+    return SentimentModel(configured_values(read_stop_words(spark, data_dir), "word"), read_lexicon(spark, data_dir))
 
 
 def _stable_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -567,13 +567,13 @@ def analyze_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full two-keyword analysis; writes every report and returns the scored posts table."""
     from postlens.plans.analyze import analyze_keywords as run
     from postlens.sources.sinks import work_dir
-    from postlens.sources.tables import bounded_values, read_lexicon, read_stop_words
+    from postlens.sources.tables import configured_values, read_lexicon, read_stop_words
 
     result = run(
         spark,
         _statuses(spark, data_dir),
         _keywords(spark, data_dir),
-        bounded_values(read_stop_words(spark, data_dir), "word"),
+        configured_values(read_stop_words(spark, data_dir), "word"),
         read_lexicon(spark, data_dir),
         work_dir(spark, "analysis"),
     )
@@ -586,12 +586,13 @@ def incremental_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     A row's batch is the UTC day of its ``fetched_at``. The first run sees only
     the first half of the days; the second starts again from the batch log.
     """
+    from postlens.functions.time import created_day as created_day_of
     from postlens.plans.incremental import IncrementalPostsLoad
     from postlens.sources.sinks import work_dir
 
     root = work_dir(spark, "incremental_posts")
     keywords = _keywords(spark, data_dir)
-    landed = _statuses(spark, data_dir).withColumn("batch_id", F.date_format("fetched_at", "yyyy-MM-dd"))
+    landed = _statuses(spark, data_dir).withColumn("batch_id", created_day_of(F.col("fetched_at")).cast("string"))
     days = sorted(r[0] for r in landed.select("batch_id").distinct().collect())
     midpoint = days[len(days) // 2] if days else ""
     IncrementalPostsLoad(spark, root, keywords).load(landed.where(F.col("batch_id") < midpoint))
@@ -658,10 +659,11 @@ def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per keyword and event hour kept current over a stream, late rows included."""
+    from postlens.functions.time import utc_hour
     from postlens.streaming import DeltaTotals
 
     spec = DeltaTotals(
-        groups={"keyword": lambda: F.col("keyword"), "window_start": lambda: F.date_trunc("hour", F.col("created_at"))},
+        groups={"keyword": lambda: F.col("keyword"), "window_start": lambda: utc_hour(F.col("created_at"))},
         value=lambda: F.lit(1),
     )
     stream = _run_stream(spark, data_dir, "stream_hourly_counts", totals={"hourly": spec})

@@ -1,8 +1,7 @@
 """Approximate aggregates: distinct accounts, length quantiles, heavy-hitter hashtags, sampling."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postlens.functions.text import text_length
 
@@ -12,9 +11,6 @@ DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
-# Counters kept per keyword by the heavy-hitter summary: undercount at most N / (k + 1).
-HEAVY_HITTER_COUNTERS = 399
-
 
 def approx_distinct_accounts_daily(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     return posts.groupBy("keyword", "created_day").agg(
@@ -34,53 +30,17 @@ def approx_length_quantiles(posts: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     )
 
 
-def approx_top_hashtags(uses: DataFrame, k: int = HEAVY_HITTER_COUNTERS, support: float = 0.0075) -> DataFrame:
-    """Heavy-hitter tags per keyword from (keyword, tag) use rows, using mergeable Misra-Gries summaries.
+def approx_top_hashtags(uses: DataFrame, support: float = 0.0075) -> DataFrame:
+    """Heavy-hitter tags per keyword from (keyword, tag) use rows, from one mergeable sketch per keyword.
 
-    Each task summarises its rows with at most ``k`` counters per keyword;
-    summaries are merged by adding counters and reducing again. Estimates
-    undercount by at most N/(k+1) of a keyword's N uses, so with k = 399 every
-    tag above 1% of N is reported and none below 0.5%.
+    Reports the tags whose estimated uses reach ``support`` of the keyword's. At most ``1 / support``
+    tags can, and the sketch tracks many more, so no tag clearly above it is missed.
     """
-    schema = T.StructType(
-        [T.StructField("keyword", T.StringType()), T.StructField("tag", T.StringType()), T.StructField("n", T.LongType())]
-    )
-
-    def summarise(batches):
-        # Runs in the Python workers, so it uses nothing from this package.
-        # Exact counts within one task, then the Misra-Gries reduction per keyword:
-        # subtract the (k+1)-th largest count and keep what stays positive.
-        import pandas
-
-        frames = list(batches)
-        if not frames:
-            return
-        pdf = pandas.concat(frames, ignore_index=True)
-        counts = pdf.groupby(["keyword", "tag"], sort=False, dropna=False).size().reset_index(name="n")
-        out = []
-        for _, g in counts.groupby("keyword", sort=False, dropna=False):
-            g = g.sort_values("n", ascending=False)
-            if len(g) > k:
-                g = g.assign(n=g["n"] - g["n"].iloc[k])
-                g = g[g["n"] > 0]
-            out.append(g)
-        if out:
-            yield pandas.concat(out, ignore_index=True).astype({"n": "int64"})
-
-    partial = uses.select("keyword", "tag").mapInPandas(summarise, schema)
-    merged = partial.groupBy("keyword", "tag").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy("keyword").orderBy(F.col("n").desc())
-    ranked = merged.withColumn("__r", F.row_number().over(w))
-    cut = ranked.where(F.col("__r") == k + 1).select("keyword", F.col("n").alias("__cut"))
-    totals = uses.groupBy("keyword").agg(F.count(F.lit(1)).alias("__total"))
-    est = (
-        ranked.where(F.col("__r") <= k)
-        .join(cut, "keyword", "left")
-        .withColumn("n_uses_est", F.col("n") - F.coalesce(F.col("__cut"), F.lit(0)))
-        .join(totals, "keyword")
-    )
-    return est.where(F.col("n_uses_est") >= F.col("__total") * F.lit(support)).select(
-        "keyword", "tag", F.col("n_uses_est").cast("long").alias("n_uses_est")
+    top = F.expr("approx_top_k(tag, 200, 10000)")
+    tops = uses.groupBy("keyword").agg(top.alias("top"), F.count(F.lit(1)).alias("total"))
+    found = tops.select("keyword", "total", F.explode("top").alias("use"))
+    return found.where(F.col("use.count") >= F.col("total") * support).select(
+        "keyword", F.col("use.item").alias("tag"), F.col("use.count").alias("n_uses_est")
     )
 
 

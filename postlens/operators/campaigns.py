@@ -1,11 +1,8 @@
 """Tagging statuses against every tracked keyword list at once.
 
-Keyword lists are configuration: usually a few dozen terms. Up to
-``MAX_EXPRESSION_TERMS`` they become literal ``contains`` tests in one
-projection, so every status is matched against every campaign in a single pass
-with no join. Longer lists are matched with an Aho-Corasick automaton inside
-``mapInPandas`` (one pass over each text whatever the number of terms), and the
-per-campaign choice of the first term is then a Spark join and aggregation.
+Keyword lists are configuration, a few dozen terms as a rule. They become literal
+``contains`` tests in one projection, so every status is matched against every
+campaign in a single pass with no join.
 Terms match as substrings of the lower-cased text, spaces and symbols included.
 """
 
@@ -16,47 +13,6 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import first_keyword
 from postlens.operators.ingest import CREATED_AT_SQL, POSTS_CTE
-from postlens.operators.lookup import broadcast_if_small
-
-# Largest number of terms matched as literal expressions in one projection.
-MAX_EXPRESSION_TERMS = 5_000
-
-
-def term_occurrences(df: DataFrame, key: str, text: str, terms: Sequence[str]) -> DataFrame:
-    """(key, term): each distinct term occurring in each row's lower-cased text.
-
-    The automaton is built once per task from the term list shipped with the
-    function; the function uses nothing from this package, so workers need
-    only pandas and pyahocorasick.
-    """
-    distinct_terms = sorted(set(t for t in terms if t))
-    key_type = df.schema[key].dataType.simpleString()
-
-    def find(batches):
-        import ahocorasick
-        import pandas
-
-        automaton = ahocorasick.Automaton()
-        for term in distinct_terms:
-            automaton.add_word(term, term)
-        automaton.make_automaton()
-        for pdf in batches:
-            keys, found = [], []
-            for k, body in zip(pdf[key], pdf[text]):
-                if body is None:
-                    continue
-                for term in {t for _, t in automaton.iter(body.lower())}:
-                    keys.append(k)
-                    found.append(term)
-            if keys:
-                yield pandas.DataFrame({key: pandas.Series(keys, dtype="int64"), "term": found})
-
-    return df.select(key, text).mapInPandas(find, f"{key} {key_type}, term string")
-
-
-def _terms_table(spark, campaigns: Sequence[tuple[int, list[str]]]) -> DataFrame:
-    rows = [(cid, rank, term) for cid, terms in campaigns for rank, term in enumerate(terms)]
-    return spark.createDataFrame(rows, "campaign_id long, term_rank int, term string")
 
 
 def campaign_matches(
@@ -64,16 +20,8 @@ def campaign_matches(
     campaigns: Sequence[tuple[int, list[str]]],
     text: str = "text",
     key: str = "tweet_id",
-    max_expression_terms: int = MAX_EXPRESSION_TERMS,
 ) -> DataFrame:
     """Add one row per (status, campaign) with a match: ``campaign_id`` and its first ``keyword``."""
-    if sum(len(t) for _, t in campaigns) > max_expression_terms:
-        found = term_occurrences(originals, key, text, [t for _, ts in campaigns for t in ts])
-        owners = broadcast_if_small(_terms_table(originals.sparkSession, campaigns))
-        firsts = found.join(owners, "term").groupBy(key, "campaign_id").agg(
-            F.min_by("term", "term_rank").alias("keyword")
-        )
-        return originals.join(firsts, key)
     hits = campaign_tags(campaigns, F.col(text))
     return originals.withColumn("__tag", F.explode(hits)).select(
         "*", F.col("__tag.campaign_id").alias("campaign_id"), F.col("__tag.keyword").alias("keyword")
@@ -100,7 +48,6 @@ def term_pairs(
     terms: Sequence[str],
     text: str = "text",
     key: str = "tweet_id",
-    max_expression_terms: int = MAX_EXPRESSION_TERMS,
 ) -> DataFrame:
     """(term_a, term_b, n_statuses): statuses containing both terms, for each pair with term_a < term_b.
 
@@ -108,14 +55,10 @@ def term_pairs(
     status is bounded by the watch list, never by other statuses.
     """
     distinct_terms = sorted(set(t for t in terms if t))
-    if len(distinct_terms) > max_expression_terms:
-        found = term_occurrences(originals, key, text, distinct_terms)
-        per_status = found.groupBy(key).agg(F.array_sort(F.collect_set("term")).alias("m"))
-        matched = per_status.select("m").where(F.size("m") >= 2)
-    else:
-        lowered = F.lower(F.col(text))
-        present = F.filter(F.array(*[F.lit(t) for t in distinct_terms]), lambda t: lowered.contains(t))
-        matched = originals.select(F.array_sort(present).alias("m")).where(F.size("m") >= 2)
+    # Lower-cased once per text, not once per term.
+    present = lambda lowered: F.filter(F.array(*map(F.lit, distinct_terms)), lambda t: lowered.contains(t))
+    found = F.transform(F.array(F.lower(F.col(text))), present)[0]
+    matched = originals.select(F.array_sort(found).alias("m")).where(F.size("m") >= 2)
     pairs = F.flatten(
         F.transform(
             "m",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.engagement import engagement_count, engagement_rate
+from postlens.functions.time import utc_hour_of_day
 from postlens.operators.ingest import POSTS_CTE
 from postlens.operators.ordering import with_position
 
@@ -116,7 +117,7 @@ def hourly_engagement_profile(posts: DataFrame) -> DataFrame:
     return (
         with_engagement(posts)
         .where(F.col("created_at").isNotNull())
-        .groupBy("keyword", F.hour("created_at").alias("hour"))
+        .groupBy("keyword", utc_hour_of_day(F.col("created_at")).alias("hour"))
         .agg(F.count(F.lit(1)).alias("n_posts"), F.sum("engagement_count").alias("engagement_sum"))
     )
 

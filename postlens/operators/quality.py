@@ -35,11 +35,6 @@ def dedupe_statuses(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("id", "fetched_at").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def current_state(statuses: DataFrame) -> DataFrame:
-    """One row per status id, the most recent fetch winning, all columns as stored."""
-    return latest_fetch(statuses)
-
-
 def first_landing(statuses: DataFrame) -> DataFrame:
     return latest_fetch(statuses.select("id", "created_at", (-F.unix_micros("fetched_at")).alias("__neg"), "fetched_at"), order="__neg").drop("__neg")
 
@@ -63,15 +58,14 @@ def late_arrival_report(statuses: DataFrame) -> DataFrame:
 def duplicate_text_groups(posts: DataFrame) -> DataFrame:
     """Copy-paste posts: each non-empty cleaned text shared by two or more statuses.
 
-    The distinct counts are planned as a two-level aggregation keyed by
-    (text, id), so one text posted by a bot a million times is spread over
-    many tasks before the final count.
+    ``posts`` has one row per status. Accounts are counted in two steps, by text and
+    account first, so a text that a bot posted a million times is spread over many tasks.
     """
     return (
         posts.where(F.col("cleaned_text").isNotNull() & (F.col("cleaned_text") != ""))
         .groupBy("cleaned_text")
         .agg(
-            F.count_distinct("tweet_id").alias("n_posts"),
+            F.count(F.lit(1)).alias("n_posts"),
             F.count_distinct("screen_name").alias("n_accounts"),
             F.min("tweet_id").alias("first_tweet_id"),
         )

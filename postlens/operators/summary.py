@@ -1,6 +1,6 @@
 """Run summaries over a posts table: size, top post, top account, length statistics, preview."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import text_length
@@ -15,9 +15,12 @@ def table_shape(posts: DataFrame) -> DataFrame:
 
 
 def _at_maximum(posts: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` equals its maximum, all ties kept; none for empty or all-NULL input."""
-    top = posts.agg(F.max(column)).scalar()
-    return posts.where(F.col(column) == top)
+    """Rows whose ``column`` equals its maximum, all ties kept; none for empty or all-NULL input.
+
+    Each task keeps only its own top rows before they meet.
+    """
+    rank = F.rank().over(Window.orderBy(F.col(column).desc()))
+    return posts.where(F.col(column).isNotNull()).withColumn("__rank", rank).where("__rank = 1").drop("__rank")
 
 
 def most_favorited(posts: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ VALENCE_RANGE = 4.0
 
 
 def fit_token_valences(
-    tokenized: DataFrame, vocabulary: DataFrame, stem_weights: DataFrame, min_posts: int = 3, prior: float = 2.0
+    tokenized: DataFrame, vocabulary: DataFrame, stem_weights: DataFrame, prior: float = 2.0
 ) -> DataFrame:
     """(stem, n_posts, n_positive, n_negative, n_neutral, valence, weight) for unweighted stems."""
     vote = F.when(F.col("label") == "positive", 1).when(F.col("label") == "negative", -1).otherwise(0)
@@ -32,8 +32,7 @@ def fit_token_valences(
     )
     valence = F.round(F.lit(VALENCE_RANGE) * F.col("__sum") / (F.col("n_posts") + F.lit(prior)), 4)
     return (
-        agg.where(F.col("n_posts") >= min_posts)
-        .withColumn("valence", valence)
+        agg.withColumn("valence", valence)
         .withColumn("weight", valence_weight(F.col("valence")))
         .drop("__sum")
     )

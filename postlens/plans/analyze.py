@@ -63,4 +63,6 @@ def analyze_keywords(
         except Exception as err:  # one failed report must not lose the others or the scored table
             log.error("report %s failed: %s", name, err)
             run.failed[name] = str(err)
+    if run.failed:
+        raise RuntimeError(f"reports failed: {run.failed}")
     return run

@@ -39,11 +39,11 @@ def post_rows(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
 class IncrementalPostsLoad:
     """Posts table maintained from batches of landed statuses under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, keywords: Sequence[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keywords: Sequence[str]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keywords = list(keywords)
-        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at", buckets=buckets)
+        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at")
         self.log_path = f"{self.root}/batch_log"
 
     def done_batches(self) -> set[str]:
@@ -64,14 +64,17 @@ class IncrementalPostsLoad:
         found = [r[0] for r in landed.select(batch).distinct().collect()]
         pending = sorted(b for b in found if b is not None and b not in done)
         if not pending:
+            if not self.state.exists():
+                self.state.merge(post_rows(landed.drop(batch).limit(0), self.keywords))
             return []
+        rows_of = dict(landed.where(F.col(batch).isin(pending)).groupBy(batch).count().collect())
         rows = landed.where(F.col(batch).isin(pending)).drop(batch)
         self.state.merge(post_rows(rows, self.keywords))
-        self._log(pending)
+        self._log(rows_of)
         return pending
 
-    def _log(self, batch_ids: list[str]) -> None:
-        entry = self.spark.createDataFrame([(b, 0) for b in batch_ids], _LOG_SCHEMA)
+    def _log(self, rows_of: dict[str, int]) -> None:
+        entry = self.spark.createDataFrame(sorted(rows_of.items()), _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def posts(self) -> DataFrame:

@@ -1,73 +1,105 @@
 """Current-state tables: one row per key, the row with the greatest ordering column winning.
 
-Spark's built-in Parquet sink has no MERGE, so the table is stored in hash
-buckets of the key (a partition column) and a merge rewrites only the buckets
-its updates touch: read those buckets, union the updates, keep the latest row
-per key, checkpoint, and overwrite just those partitions. Merging is
-idempotent (merging the same rows twice, or in another order, gives the same
-table), so a merge interrupted half-way is repaired by running it again.
+The table is stored in buckets of neighbouring keys. A merge reads only the buckets that its
+updates touch, writes their new contents into a folder of its own, and then a manifest that says
+where each bucket's current files are. The manifest counts once Spark has marked it
+complete, so a merge that stops at any point leaves the table as it was, and merging
+again repairs nothing but the delay. Merging is idempotent and order-free.
+
+Status ids rise with time, so a batch of fresh statuses touches the last few buckets,
+however long the history. Files of earlier versions stay in the table's folder, for
+readers that still use them.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlens.operators.ingest import latest_fetch
-from postlens.sources.sinks import checkpointed, overwrite_partitions, path_exists
+from postlens.sources.sinks import path_exists
 
 BUCKET = "key_bucket"
 
+#: Ids of one day: they hold the milliseconds of their time above 22 lower bits.
+DAY_OF_IDS = 86_400_000 << 22
 
-class StateTable:
-    """A keyed current-state table at ``path`` with ``buckets`` hash buckets.
+_MANIFEST = "bucket long, version string, schema string"
 
-    Choose ``buckets`` so one bucket holds on the order of a gigabyte: a merge
-    rewrites every bucket its updates hash to, so smaller buckets mean less
-    rewriting when a batch touches few keys.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "id", order: str = "fetched_at", buckets: int = 64):
+class StateTable:
+    """A keyed current-state table at ``path``, each bucket holding ``span`` neighbouring keys."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "id", order: str = "fetched_at", span: int = DAY_OF_IDS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
-        self.buckets = buckets
+        self.span = span
 
     def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return F.floor(F.col(self.key) / F.lit(self.span)).cast("long")
+
+    def _manifests(self) -> list[str]:
+        """Complete manifests, oldest first."""
+        folder = f"{self.path}/manifests"
+        if not path_exists(self.spark, folder):
+            return []
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = sorted(f.getPath().getName() for f in files)
+        return [n for n in names if path_exists(self.spark, f"{folder}/{n}/_SUCCESS")]
+
+    def _current(self) -> tuple[dict[int, str], StructType | None]:
+        """The version that holds each bucket's rows, and the table's schema."""
+        manifests = self._manifests()
+        if not manifests:
+            return {}, None
+        rows = self.spark.read.schema(_MANIFEST).parquet(f"{self.path}/manifests/{manifests[-1]}").collect()
+        schema = next(r.schema for r in rows if r.bucket is None)
+        return {r.bucket: r.version for r in rows if r.bucket is not None}, StructType.fromJson(json.loads(schema))
 
     def exists(self) -> bool:
-        # Partition overwrites leave no _SUCCESS marker at the root. A first merge
-        # that stopped half-way is still valid state: merging it again repairs it.
-        return path_exists(self.spark, self.path)
+        return bool(self._manifests())
 
-    def _raw(self, schema=None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path)
+    def _rows(self, versions: dict[int, str], schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/data/{version}/{BUCKET}={bucket}" for bucket, version in sorted(versions.items())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
-        """The current rows, without the bucket column."""
-        return self._raw().drop(BUCKET)
+        """The current rows."""
+        versions, schema = self._current()
+        if schema is None:
+            raise ValueError(f"nothing was ever merged into {self.path}")
+        return self._rows(versions, schema)
+
+    def _touched(self, keys: DataFrame) -> list[int]:
+        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows whose key appears in ``keys``, reading only the buckets those keys hash to."""
-        staged = keys.select(self.key).withColumn(BUCKET, self._bucket())
-        touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-        current = self._raw().where(F.col(BUCKET).isin(touched))
-        return current.join(staged.select(self.key), self.key, "left_semi").drop(BUCKET)
+        """Current rows whose key appears in ``keys``, reading only the buckets of those keys."""
+        versions, schema = self._current()
+        touched = {b: versions[b] for b in self._touched(keys) if b in versions}
+        return self._rows(touched, schema).join(keys.select(self.key), self.key, "left_semi")
+
+    def stage(self, updates: DataFrame) -> tuple[str, dict[int, str], StructType]:
+        """Write the touched buckets as they will be; the table doesn't change until ``publish``."""
+        versions, schema = self._current()
+        schema = schema or updates.schema
+        touched = self._touched(updates)
+        current = self._rows({b: versions[b] for b in touched if b in versions}, schema)
+        merged = latest_fetch(current.unionByName(updates), self.key, self.order).withColumn(BUCKET, self._bucket())
+        version = f"{len(self._manifests()):09d}-{uuid.uuid4().hex[:12]}"
+        merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{self.path}/data/{version}")
+        return version, versions | dict.fromkeys(touched, version), schema
+
+    def publish(self, version: str, versions: dict[int, str], schema: StructType) -> None:
+        """Make a staged version the current one."""
+        rows = [(None, version, schema.json()), *((b, v, None) for b, v in versions.items())]
+        self.spark.createDataFrame(rows, _MANIFEST).coalesce(1).write.parquet(f"{self.path}/manifests/{version}")
 
     def merge(self, updates: DataFrame) -> None:
         """Upsert ``updates``: per key, keep whichever row has the greatest ``order``."""
-        staged = updates.withColumn(BUCKET, self._bucket())
-        if not self.exists():
-            merged = latest_fetch(staged, self.key, self.order)
-        else:
-            touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = self._raw(staged.schema).where(F.col(BUCKET).isin(touched))
-            merged = latest_fetch(current.unionByName(staged), self.key, self.order)
-        # Materialise before overwriting: the result must not be re-read from the partitions it replaces.
-        merged = checkpointed(merged)
-        overwrite_partitions(merged, self.path, [BUCKET])
+        self.publish(*self.stage(updates))

@@ -14,10 +14,6 @@ _SCHEMAS = {
     "status_ratings": STATUS_RATINGS,
 }
 
-# Word lists and keyword lists are read to the driver to become literals in
-# expressions; they are configuration, and anything larger than this is refused.
-MAX_LIST_ENTRIES = 100_000
-
 DEFAULT_CAMPAIGN = "morning drinks"
 
 
@@ -44,12 +40,9 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "status_ratings")
 
 
-def bounded_values(df: DataFrame, column: str, limit: int = MAX_LIST_ENTRIES) -> list:
-    """Distinct non-NULL values of a small configuration column, refusing more than ``limit``."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column}: more than {limit} entries; this list must stay small")
-    return [r[0] for r in rows]
+def configured_values(df: DataFrame, column: str) -> list:
+    """Distinct non-NULL values of a configuration column, for use as literals."""
+    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().collect()]
 
 
 def campaign_keywords(watch_terms: DataFrame, campaign_name: str = DEFAULT_CAMPAIGN) -> list[str]:
@@ -58,11 +51,8 @@ def campaign_keywords(watch_terms: DataFrame, campaign_name: str = DEFAULT_CAMPA
         watch_terms.where(F.col("campaign_name") == campaign_name)
         .select(F.lower("term").alias("term"), "term_rank")
         .orderBy("term_rank")
-        .limit(MAX_LIST_ENTRIES + 1)
         .collect()
     )
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError("keyword list too long")
     keywords = []
     for r in rows:
         if r.term and r.term not in keywords:
@@ -76,11 +66,8 @@ def campaigns(watch_terms: DataFrame) -> list[tuple[int, list[str]]]:
     """Every campaign's ordered, lower-cased keyword list."""
     rows = (
         watch_terms.select("campaign_id", "term_rank", F.lower("term").alias("term"))
-        .limit(MAX_LIST_ENTRIES + 1)
         .collect()
     )
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError("watch list too long")
     by_campaign: dict[int, list[tuple[int, str]]] = {}
     for r in rows:
         if r.term:

@@ -70,14 +70,13 @@ class PostsStream:
         keywords: Sequence[str],
         totals: dict[str, DeltaTotals] | None = None,
         enrich: Callable[[DataFrame], DataFrame] | None = None,
-        buckets: int = 64,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keywords = list(keywords)
         self.totals = totals or {}
         self.enrich = enrich
-        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at", buckets=buckets)
+        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at")
 
     # -- the micro-batch step ----------------------------------------------------------------
 
@@ -123,6 +122,8 @@ class PostsStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        if not self.state.exists():  # nothing has landed yet: start with empty tables
+            self.process_batch(self.spark.createDataFrame([], source.schema), -1)
 
     # -- results -----------------------------------------------------------------------------
 

@@ -1,37 +1,22 @@
-"""Campaign tagging: the expression path and the automaton path agree."""
+"""Campaign tagging on terms with symbols."""
 
 from pyspark.sql import functions as F
 
-from postlens import jobs
 from postlens.operators.campaigns import campaign_matches, term_pairs
-from postlens.sources.tables import campaigns, read_watch_terms
 
 
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_automaton_matches_expressions(spark, small_dir):
-    originals = jobs._campaign_originals(spark, small_dir).cache()
-    lists = campaigns(read_watch_terms(spark, small_dir))
-    cols = ["campaign_id", "tweet_id", "keyword"]
-    by_expr = campaign_matches(originals, lists).select(*cols)
-    by_automaton = campaign_matches(originals, lists, max_expression_terms=0).select(*cols)
-    assert by_expr.count() > 0
-    assert _rows(by_expr) == _rows(by_automaton)
-    terms = [t for _, ts in lists for t in ts]
-    assert _rows(term_pairs(originals, terms)) == _rows(term_pairs(originals, terms, max_expression_terms=0))
-
-
 def test_terms_with_symbols_match_literally(spark):
     # Made-up statuses.
     df = spark.createDataFrame(
         [(1, "I write C++ daily"), (2, "an e-bike ride"), (3, "cafe or café"), (4, None)], "tweet_id long, text string"
     )
     lists = [(1, ["c++", "rust"]), (2, ["e-bike", "bike"]), (3, ["café", "cafe"])]
-    for limit in (100, 0):
-        got = {(r.tweet_id, r.campaign_id): r.keyword for r in campaign_matches(df, lists, max_expression_terms=limit).collect()}
-        assert got == {(1, 1): "c++", (2, 2): "e-bike", (3, 3): "café"}
+    got = {(r.tweet_id, r.campaign_id): r.keyword for r in campaign_matches(df, lists).collect()}
+    assert got == {(1, 1): "c++", (2, 2): "e-bike", (3, 3): "café"}
     assert _rows(term_pairs(df, ["cafe", "café", "bike", "e-bike"]).where(F.col("n_statuses") > 0)) == [
         ("bike", "e-bike", 1), ("cafe", "café", 1)
     ]

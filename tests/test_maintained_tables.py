@@ -27,24 +27,51 @@ def test_state_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
     st = jobs._statuses(spark, small_dir)
     first = st.where(F.col("fetched_at") < "2025-04-01")
     second = st.where(F.col("fetched_at") >= "2025-04-01")
-    a = StateTable(spark, f"{scratch}/a", buckets=8)
+    a = StateTable(spark, f"{scratch}/a")
     a.merge(first)
     a.merge(second)
     a.merge(first)
-    b = StateTable(spark, f"{scratch}/b", buckets=8)
+    b = StateTable(spark, f"{scratch}/b")
     b.merge(second)
     b.merge(first)
     expected = ing.latest_fetch(st)
     assert _rows(a.read()) == _rows(b.read()) == _rows(expected)
 
 
+def test_stopped_merge_loses_nothing(spark, small_dir, scratch):
+    st = jobs._statuses(spark, small_dir)
+    first, second = st.where(F.col("fetched_at") < "2025-04-01"), st.where(F.col("fetched_at") >= "2025-04-01")
+    table = StateTable(spark, f"{scratch}/a")
+    table.merge(first)
+    table.stage(second)  # stops before the new version is published
+    restarted = StateTable(spark, f"{scratch}/a")
+    assert _rows(restarted.read()) == _rows(ing.latest_fetch(first))
+    restarted.merge(second)
+    assert _rows(restarted.read()) == _rows(ing.latest_fetch(st))
+
+
+def test_one_day_rewrites_few_buckets(spark, small_dir, scratch):
+    st = jobs._statuses(spark, small_dir)
+    table = StateTable(spark, f"{scratch}/a")
+    table.merge(st.where(F.col("fetched_at") < "2025-04-20"))
+    day = st.where((F.col("fetched_at") >= "2025-04-20") & (F.col("fetched_at") < "2025-04-21"))
+    version, versions, _ = table.stage(day)
+    assert 0 < sum(v == version for v in versions.values()) < len(versions) / 2
+
+
+def test_empty_updates_make_an_empty_table(spark, small_dir, scratch):
+    table = StateTable(spark, f"{scratch}/a")
+    table.merge(jobs._statuses(spark, small_dir).limit(0))
+    assert table.read().count() == 0
+
+
 def test_incremental_load_restarts_and_replays(spark, small_dir, scratch):
     keywords = jobs._keywords(spark, small_dir)
     landed = jobs._statuses(spark, small_dir).withColumn("batch_id", F.date_format("fetched_at", "yyyy-MM-dd"))
     days = sorted(r[0] for r in landed.select("batch_id").distinct().collect())
-    loader = IncrementalPostsLoad(spark, scratch, keywords, buckets=8)
+    loader = IncrementalPostsLoad(spark, scratch, keywords)
     assert loader.load(landed.where(F.col("batch_id") < days[10])) == days[:10]
-    restarted = IncrementalPostsLoad(spark, scratch, keywords, buckets=8)
+    restarted = IncrementalPostsLoad(spark, scratch, keywords)
     assert restarted.load(landed) == days[10:]
     assert restarted.load(landed) == []
     # Replaying an early batch straight into the state changes nothing.
@@ -98,7 +125,7 @@ def test_stream_restarts_from_saved_progress(spark, small_dir, scratch):
         groups={"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")},
         value=lambda: F.col("retweet_count").cast("long") + F.col("favorite_count") + F.col("hashtag_count"),
     )
-    stream = PostsStream(spark, f"{scratch}/out", keywords, totals={"daily": spec}, buckets=8)
+    stream = PostsStream(spark, f"{scratch}/out", keywords, totals={"daily": spec})
     checkpoint = f"{scratch}/out/checkpoint"
     pattern = os.path.join(landing, "statuses*.parquet")
     for i, f in enumerate(files):
