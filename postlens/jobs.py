@@ -167,6 +167,11 @@ def length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summ.length_stats(_posts(spark, data_dir))
 
 
+def word_count_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average, greatest and least number of words per post."""
+    return summ.word_count_stats(_posts(spark, data_dir))
+
+
 def daily_engagement_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total engagement per keyword and day."""
     return eng.daily_engagement_by_keyword(_posts(spark, data_dir))

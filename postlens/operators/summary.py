@@ -33,6 +33,15 @@ def most_followed(posts: DataFrame) -> DataFrame:
     return _at_maximum(posts, "followers_count").select("tweet_id", "screen_name", "followers_count")
 
 
+def word_count_stats(posts: DataFrame) -> DataFrame:
+    """One row: average, greatest and least number of words per post, stop words and repeats included."""
+    words = F.size(F.filter(F.split("cleaned_text", "[ \\t]"), lambda w: w != ""))
+    counts = posts.where(F.col("cleaned_text").isNotNull()).select(words.alias("n"))
+    return counts.agg(
+        F.round(F.avg("n"), 4).alias("avg_word_count"), F.max("n").alias("max_word_count"), F.min("n").alias("min_word_count")
+    )
+
+
 def with_text_length(posts: DataFrame) -> DataFrame:
     return posts.withColumn("tweet_length", text_length(F.col("text")))
 
@@ -72,3 +81,7 @@ SELECT CASE WHEN count(*) > 0 THEN
 FROM posts"""
 
 TEXT_LENGTH_SQL = f"WITH {POSTS_CTE} SELECT tweet_id, CAST(length(text) AS INTEGER) AS tweet_length FROM posts"
+
+WORD_COUNT_STATS_SQL = f"""{POSTS_CTE},
+counts AS (SELECT len(list_filter(string_split_regex(cleaned_text, '[ \\t]'), w -> w <> '')) AS n FROM posts)
+SELECT round(avg(n), 4) AS avg_word_count, max(n)::INT AS max_word_count, min(n)::INT AS min_word_count FROM counts"""

@@ -23,6 +23,7 @@ CASES = {
     "most_favorited": (jobs.most_favorited, summary.MOST_FAVORITED_SQL),
     "most_followed": (jobs.most_followed, summary.MOST_FOLLOWED_SQL),
     "length_stats": (jobs.length_stats, summary.LENGTH_STATS_SQL),
+    "word_count_stats": (jobs.word_count_stats, summary.WORD_COUNT_STATS_SQL),
     "engagement_count": (jobs.engagement_count, engagement.ENGAGEMENT_COUNT_SQL),
     "engagement_rate": (jobs.engagement_rate, engagement.ENGAGEMENT_RATE_SQL),
     "filter_keyword": (jobs.filter_keyword, engagement.FILTER_KEYWORD_SQL),
