@@ -82,6 +82,6 @@ FROM posts"""
 
 TEXT_LENGTH_SQL = f"WITH {POSTS_CTE} SELECT tweet_id, CAST(length(text) AS INTEGER) AS tweet_length FROM posts"
 
-WORD_COUNT_STATS_SQL = f"""{POSTS_CTE},
-counts AS (SELECT len(list_filter(string_split_regex(cleaned_text, '[ \\t]'), w -> w <> '')) AS n FROM posts)
+WORD_COUNT_STATS_SQL = f"""WITH {POSTS_CTE},
+counts AS (SELECT len(list_filter(string_split_regex(cleaned_text, '[ \\t]'), lambda w: w <> '')) AS n FROM posts)
 SELECT round(avg(n), 4) AS avg_word_count, max(n)::INT AS max_word_count, min(n)::INT AS min_word_count FROM counts"""
