@@ -14,6 +14,20 @@ def reaches(shared: Column, one: Column, other: Column, percent: int) -> Column:
     return shared * 100 >= (one + other - shared) * percent
 
 
+#: Longs in a set's parity sketch.
+SKETCH_LONGS = 8
+
+
+def _parities(members: DataFrame) -> DataFrame:
+    """A sketch of each set: for each of ``64 * SKETCH_LONGS`` slots, whether an odd number of members fall there.
+
+    Common members cancel out, so where the sketches of two sets differ in some number of slots, the sets
+    differ in at least as many members.
+    """
+    slot, bit = f"pmod(shiftright(member, 6), {SKETCH_LONGS})", "shiftleft(1L, cast(member & 63 as int))"
+    return members.groupBy("id").agg(*[F.expr(f"bit_xor(if({slot} = {k}, {bit}, 0L))").alias(f"odd{k}") for k in range(SKETCH_LONGS)])
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     named = lambda side: sets.select(F.col("id").alias(side), F.col("members").alias(f"{side}_members"))
@@ -33,7 +47,8 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
       much-edited copies of a popular text at once.
     * Each bucket's sets are first compared with its most ordinary one, which in a group of
       copies is the original.
-    * Only sets that this left outside are compared with those of other components.
+    * Only sets that this left outside are compared with those of other components, unless
+      their parity sketches show that they differ too much.
 
     Returns ``node`` and ``component`` (the smallest id in it) for ids with a link.
     """
@@ -56,9 +71,12 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
     placed = places.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
     placed = placed.select("bucket", "id", "size", "common", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("leader"))
     led = groups.select(F.col("node").alias("leader"), F.col("component").alias("led"))
-    placed = staged(placed.join(led, "leader", "left").withColumn("outside", F.col("component") != F.coalesce("led", "leader")), "similar-rest")
+    placed = placed.join(led, "leader", "left").withColumn("outside", F.col("component") != F.coalesce("led", "leader"))
+    placed = staged(placed.join(_parities(members), "id"), "similar-rest")
     left, right = placed.where("outside").alias("l"), placed.alias("r")
-    rest = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & possible("l.", "r."))
+    apart = sum(F.bit_count(F.col(f"l.odd{k}").bitwiseXOR(F.col(f"r.odd{k}"))) for k in range(SKETCH_LONGS))
+    near = reaches((F.col("l.size") + F.col("r.size") - apart) / 2, F.col("l.size"), F.col("r.size"), percent)
+    rest = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & possible("l.", "r.") & near)
     rest = rest.select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")).distinct()
     more = staged(_verified(rest, sets, percent), "similar-links")
     return connected_components(links.union(more))
