@@ -226,6 +226,11 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model(spark, data_dir).score_posts(_stable_posts(spark, data_dir))
 
 
+def _moods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyword, day and score of each post, for reports that show no text."""
+    return _model(spark, data_dir).score_columns(_posts(spark, data_dir), ["tweet_id", "keyword", "created_day"])
+
+
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's content words: cleaned words without stop words, order and repeats kept."""
     return _model(spark, data_dir).tokenize(_posts(spark, data_dir)).select("tweet_id", "tokens")
@@ -258,42 +263,43 @@ def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten scored posts with the smallest ids, for display."""
-    return summ.preview(_scored(spark, data_dir), 10)
+    first = checkpointed(summ.preview(_posts(spark, data_dir), 10))
+    return _model(spark, data_dir).score_posts(first).orderBy("tweet_id")
 
 
 def drop_neutral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored posts whose score is neither NULL nor zero."""
     from postlens.operators.sentiment import drop_neutral as op
 
-    return op(_scored(spark, data_dir)).select("tweet_id", "created_day", "keyword", "sentiment_score")
+    return op(_moods(spark, data_dir)).select("tweet_id", "created_day", "keyword", "sentiment_score")
 
 
 def label_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored post classed positive or negative by the sign of its score."""
     from postlens.operators.sentiment import label_polarity as op
 
-    return op(_scored(spark, data_dir))
+    return op(_moods(spark, data_dir))
 
 
 def sentiment_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-neutral scores numbered by day then id (the sentiment chart's data)."""
     from postlens.operators.sentiment import sentiment_series as op
 
-    return op(_scored(spark, data_dir))
+    return op(_moods(spark, data_dir))
 
 
 def daily_sentiment_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's most positive and most negative score."""
     from postlens.operators.sentiment import daily_sentiment_range as op
 
-    return op(_scored(spark, data_dir))
+    return op(_moods(spark, data_dir))
 
 
 def daily_sentiment_by_keyword(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per keyword and day, counts of positive, negative, neutral and unscored posts."""
     from postlens.operators.sentiment import daily_sentiment_by_keyword as op
 
-    return op(_scored(spark, data_dir))
+    return op(_moods(spark, data_dir))
 
 
 def sentiment_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +328,8 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per keyword and day: volume, reach, engagement and mood."""
-    scored = eng.with_engagement(_scored(spark, data_dir))
+    columns = ["tweet_id", "keyword", "created_day", "screen_name", "engagement_count", "engagement_rate"]
+    scored = _model(spark, data_dir).score_columns(eng.with_engagement(_posts(spark, data_dir)), columns)
     return scored.groupBy("keyword", "created_day").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_distinct("screen_name").alias("n_accounts"),

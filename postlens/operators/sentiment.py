@@ -83,11 +83,16 @@ def token_weights(vocabulary: DataFrame, stem_weights: DataFrame) -> DataFrame:
     return vocabulary.select("token", "stem").join(F.broadcast(stem_weights), "stem").select("token", "weight")
 
 
-def sentiment_scores(tokenized: DataFrame, weights: DataFrame, key: str = "tweet_id", tokens: str = "tokens") -> DataFrame:
-    """(key, sentiment_score): exact sum of token weights to 4 places; NULL without tokens."""
-    exploded = tokenized.select(key, F.explode_outer(tokens).alias("token"))
+def sentiment_scores(
+    tokenized: DataFrame, weights: DataFrame, columns: Sequence[str] = ("tweet_id",), tokens: str = "tokens"
+) -> DataFrame:
+    """``columns`` and sentiment_score: exact sum of token weights to 4 places; NULL without tokens.
+
+    The columns together must tell the rows apart.
+    """
+    exploded = tokenized.select(*columns, F.explode_outer(tokens).alias("token"))
     joined = exploded.join(broadcast_if_small(weights), "token", "left")
-    return joined.groupBy(key).agg(
+    return joined.groupBy(*columns).agg(
         F.when(
             F.count("token") > 0, F.coalesce(F.sum("weight"), F.lit(0).cast(WEIGHT))
         ).cast("double").alias("sentiment_score")
@@ -130,23 +135,30 @@ class SentimentModel:
 
     def scores(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:
         """(key, sentiment_score) for every row of ``posts`` (keys must be unique)."""
-        tokenized, weights = self.prepare(posts, key)
-        return sentiment_scores(tokenized, weights, key)
+        return self.score_columns(posts, [key])
+
+    def score_columns(self, posts: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``columns`` of every post, its unique key among them, with its sentiment_score.
+
+        The columns travel with the tokens, so no text is staged and nothing is joined back.
+        """
+        tokenized, weights = self.prepare(posts, columns)
+        return sentiment_scores(tokenized, weights, columns)
 
-    def prepare(self, posts: DataFrame, key: str = "tweet_id") -> tuple[DataFrame, DataFrame]:
+    def prepare(self, posts: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """Tokenized posts and the token weights they need, both materialised once.
 
         The vocabulary is checkpointed before it is used twice (for the stem
         weights and for the token lookup), so the stemmer runs once per word.
         """
-        tokenized = checkpointed(self.tokenize(posts.select(key, "cleaned_text")))
+        tokenized = checkpointed(self.tokenize(posts).select(*columns, "tokens"))
         vocab = checkpointed(self.vocabulary(tokenized))
         weights = checkpointed(token_weights(vocab, self.stem_weights(vocab)))
         return tokenized, weights
 
     def features(self, posts: DataFrame, key: str = "tweet_id") -> DataFrame:
         """Per key, the parts of its lexicon score (see :func:`score_features`)."""
-        tokenized, weights = self.prepare(posts, key)
+        tokenized, weights = self.prepare(posts, [key])
         return score_features(tokenized, weights, key)
 
     def score_posts(self, posts: DataFrame) -> DataFrame:
