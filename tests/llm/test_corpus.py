@@ -9,6 +9,7 @@ import pytest
 
 from postlens.llm import decontamination, language, licenses, lines, near_duplicates, packing, passages, quality, selection, toxicity
 from postlens.llm.components import connected_components
+from postlens.llm.similarity import similar_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 
@@ -179,3 +180,20 @@ def test_licenses_pass_down_folders(spark):
         "a/y.py": ("Apache-2.0", None), "z.py": (None, None), None: (None, None), "ab/q.py": (None, None),
     }
     assert licenses.resolve_licenses(files.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_groups_equal_a_comparison_of_all_pairs(spark, percent):
+    """One bucket of sets that drift away from a common original, so that many are close to others but not to it."""
+    rng = random.Random(percent)
+    original = [rng.getrandbits(62) for _ in range(60)]
+    extra = [rng.getrandbits(62) for _ in range(12)]
+    sets = {i: set(rng.sample(original, rng.randint(48, 60)) + rng.sample(extra, rng.randint(0, 8))) for i in range(60)}
+    linked = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            near = [b for b in sets if len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * percent]
+            linked[a] = min(linked[b] for b in near)
+    rows = spark.createDataFrame([(i, list(s)) for i, s in sets.items()], "id long, members array<long>")
+    found = similar_groups(rows.selectExpr("0L AS bucket", "id"), rows, percent)
+    assert linked == {i: i for i in sets} | dict(tuple(r) for r in found.collect())
