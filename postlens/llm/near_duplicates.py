@@ -82,7 +82,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     wanted = staged(buckets.select("id").distinct(), "candidates")
     sets = with_text_columns(docs.join(broadcast_if_small(wanted), "id", "left_semi"), "members array<long>", members)
-    groups = staged(similar_groups(buckets, staged(sets, "shingles"), SIMILARITY), "duplicate-groups")
+    groups = staged(similar_groups(buckets, sets, SIMILARITY), "duplicate-groups")
 
     found = placed.select("id", "first").where("id <> first")
     found = found.union(groups.select("node", "node").where("node <> component"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postlens.llm.components import connected_components
 from postlens.llm.texts import staged
+from postlens.operators.lookup import broadcast_if_small
 
 
 def reaches(shared: Column, one: Column, other: Column, percent: int) -> Column:
@@ -30,9 +31,12 @@ def _parities(members: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
+    pairs = staged(pairs.select("a", "b"), "similar-pairs")
+    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = sets.join(broadcast_if_small(staged(met, "similar-met")), "id", "left_semi")
     named = lambda side: sets.select(F.col("id").alias(side), F.col("members").alias(f"{side}_members"))
     shared = F.size(F.array_intersect("a_members", "b_members"))
-    both = pairs.select("a", "b").join(named("a"), "a").join(named("b"), "b")
+    both = pairs.join(named("a"), "a").join(named("b"), "b")
     return both.where(reaches(shared, F.size("a_members"), F.size("b_members"), percent)).select("a", "b")
 
 
@@ -52,10 +56,12 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     Returns ``node`` and ``component`` (the smallest id in it) for ids with a link.
     """
-    members = sets.select("id", F.explode("members").alias("member"))
-    alone = members.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id")).where("n = 1")
-    alone = alone.groupBy("id").agg(F.count(F.lit(1)).alias("own"))
-    sizes = sets.select("id", F.size("members").alias("size")).join(alone, "id", "left")
+    # Numbers stand in for ids here, as Spark would have to sort all members to aggregate ids that are structs.
+    sets = staged(sets.select("id", "members").withColumn("number", F.monotonically_increasing_id()), "similar-sets")
+    numbered = sets.select("number", F.explode("members").alias("member"))
+    alone = numbered.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("number")).where("n = 1")
+    alone = alone.groupBy("number").agg(F.count(F.lit(1)).alias("own"))
+    sizes = sets.select("id", "number", F.size("members").alias("size")).join(alone, "number", "left")
     sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
     places = staged(buckets.join(sizes.where(F.col("common") * 100 >= F.col("size") * percent), "id"), "similar-places")
 
@@ -72,7 +78,7 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
     placed = placed.select("bucket", "id", "size", "common", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("leader"))
     led = groups.select(F.col("node").alias("leader"), F.col("component").alias("led"))
     placed = placed.join(led, "leader", "left").withColumn("outside", F.col("component") != F.coalesce("led", "leader"))
-    placed = staged(placed.join(_parities(members), "id"), "similar-rest")
+    placed = staged(placed.join(_parities(sets.select("id", F.explode("members").alias("member"))), "id"), "similar-rest")
     left, right = placed.where("outside").alias("l"), placed.alias("r")
     apart = sum(F.bit_count(F.col(f"l.odd{k}").bitwiseXOR(F.col(f"r.odd{k}"))) for k in range(SKETCH_LONGS))
     near = reaches((F.col("l.size") + F.col("r.size") - apart) / 2, F.col("l.size"), F.col("r.size"), percent)
