@@ -61,14 +61,20 @@ class IncrementalPostsLoad:
         everything landed since the last one. Returns the batch ids merged.
         """
         done = self.done_batches()
-        found = [r[0] for r in landed.select(batch).distinct().collect()]
-        pending = sorted(b for b in found if b is not None and b not in done)
-        if not pending:
+        at = F.unix_micros("fetched_at")
+        found = landed.groupBy(batch).agg(F.count(F.lit(1)), F.min(at), F.max(at)).collect()
+        found = sorted(tuple(r) for r in found if r[0] is not None and r[0] not in done)
+        if not found:
             if not self.state.exists():
                 self.state.merge(post_rows(landed.drop(batch).limit(0), self.keywords))
             return []
-        rows_of = dict(landed.where(F.col(batch).isin(pending)).groupBy(batch).count().collect())
-        rows = landed.where(F.col(batch).isin(pending)).drop(batch)
+        pending = [r[0] for r in found]
+        rows_of = {r[0]: r[1] for r in found}
+        rows = landed.where(F.col(batch).isin(pending))
+        # Batches are often derived from the fetch time; a filter on the time itself reaches the scan.
+        first, last = (pick((r[k] for r in found if r[k] is not None), default=0) for pick, k in ((min, 2), (max, 3)))
+        within = F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        rows = rows.where(within | F.col("fetched_at").isNull()).drop(batch)
         self.state.merge(post_rows(rows, self.keywords))
         self._log(rows_of)
         return pending
