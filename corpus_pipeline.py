@@ -19,6 +19,8 @@ from postlens.operators.lookup import broadcast_if_small
 
 #: Least share of a text that its main language must have.
 MIN_LANGUAGE_SHARE = 0.5
+#: Least Jaccard similarity of near-duplicates, in percent.
+NEAR_DUPLICATE_SIMILARITY = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = staged(near_duplicates(docs).where("not kept").select("doc_id"), "near-duplicates")
+    copies = staged(near_duplicates(docs, NEAR_DUPLICATE_SIMILARITY).where("not kept").select("doc_id"), "near-duplicates")
     return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 

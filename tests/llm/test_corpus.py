@@ -7,6 +7,7 @@ import re
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from postlens.llm import decontamination, language, licenses, lines, near_duplicates, packing, passages, quality, selection, toxicity
 from postlens.llm.components import connected_components
 from postlens.llm.similarity import similar_groups
@@ -44,14 +45,23 @@ def test_components_of_chains_and_hubs(spark):
 
 
 def test_near_duplicates(docs, nothing):
-    rows = near_duplicates.near_duplicates(docs).collect()
+    rows = near_duplicates.near_duplicates(docs, 85).collect()
     sets = {}
     for r in docs.collect():
         words = re.findall(r"[^ \t-\r]+", (r.text or "").lower())
         sets[r.doc_id] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     assert {r.doc_id: r.n_shingles for r in rows} == {k: len(s) for k, s in sets.items()}
     assert {r.doc_id: r.component_id for r in rows if r.component_id != r.doc_id} == {31: 30, 32: 30}
-    assert near_duplicates.near_duplicates(nothing).count() == 0
+    assert near_duplicates.near_duplicates(nothing, 85).count() == 0
+
+
+def test_corpus_keeps_no_near_copies_from_80_percent_on(spark):
+    """Three changed words of 148 leave 129 of 159 shingles in common, 81 percent."""
+    words = _text(20, 148).split()
+    copy = [f"changed{i}" if i in (30, 70, 110) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, _text(21))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+    assert all(r.kept for r in near_duplicates.near_duplicates(docs, 85).collect())
 
 
 def test_repeated_passages(docs, nothing):
