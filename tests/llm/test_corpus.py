@@ -78,6 +78,15 @@ def test_repeated_lines(docs, nothing):
     assert lines.dedupe_lines(nothing).count() == 0
 
 
+def test_lines_are_compared_by_their_words(spark):
+    """One inner word changed in a line of 12 leaves 11 of 13 words in common, in one of 8 only 7 of 9."""
+    line, less, prose = _text(40, 12), _text(41, 8), _text(42, 20)
+    changed = lambda text, at: " ".join("changed" if i == at else w for i, w in enumerate(text.split()))
+    texts = [f"{line}\n{less}", f"{changed(line, 6)}\n\n{changed(less, 4)}", "Read more", f"read  more\n{prose}", f"{_text(43, 20)}\nread more\n\nmore read\nRead more"]
+    rows = lines.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: list(r.removed_lines) for r in rows} == {0: [], 1: [0], 2: [], 3: [0], 4: [4]}
+
+
 def test_contamination_equals_word_by_word_search(spark, docs, nothing):
     texts = {r.doc_id: r.text for r in docs.collect()}
     long, short = " ".join(texts[3].split()[10:35]), " ".join(texts[4].split()[5:9])
