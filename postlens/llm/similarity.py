@@ -44,7 +44,9 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
     """Components of sets linked by a Jaccard similarity of at least ``percent``.
 
     ``buckets`` has a row (``bucket``, ``id``) for each place where a set may meet similar
-    ones; ``sets`` has the distinct ``members`` of each ``id``. All pairs that share a bucket and are
+    ones; ``sets`` has the distinct ``members`` of each ``id``. Where buckets are members and all sets
+    have the same order, a column ``left`` may tell how many members a set has from the shared one on:
+    pairs are then compared only where that is enough, as it is at their first common member. All pairs that share a bucket and are
     similar enough are respected, though few pairs are compared:
 
     * Members that no other set has bound a set's similarity to any other. This isolates the
@@ -56,6 +58,8 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
     Returns ``node`` and ``component`` (the smallest id in it) for ids with a link.
     """
+    if "left" not in buckets.columns:
+        buckets = buckets.withColumn("left", F.lit(None).cast("int"))
     # Numbers stand in for ids here, as Spark would have to sort all members to aggregate ids that are structs.
     sets = staged(sets.select("id", "members").withColumn("number", F.monotonically_increasing_id()), "similar-sets")
     numbered = sets.select("number", F.explode("members").alias("member"))
@@ -65,17 +69,19 @@ def similar_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFra
     sizes = sizes.select("id", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
     places = staged(buckets.join(sizes.where(F.col("common") * 100 >= F.col("size") * percent), "id"), "similar-places")
 
-    first = F.min(F.struct((F.col("size") - F.col("common")).alias("own"), "id", "size", "common")).alias("first")
+    first = F.min(F.struct((F.col("size") - F.col("common")).alias("own"), "id", "size", "common", "left")).alias("first")
     leaders = staged(places.groupBy("bucket").agg(first, F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", "first"), "similar-leaders")
     places = places.join(leaders, "bucket")
-    possible = lambda one, other: reaches(F.least(f"{one}common", f"{other}common"), F.col(f"{one}size"), F.col(f"{other}size"), percent)
+    # A null is no bound: least skips it.
+    most = lambda one, other: F.least(*[side + bound for side in (one, other) for bound in ("common", "left")])
+    possible = lambda one, other: reaches(most(one, other), F.col(f"{one}size"), F.col(f"{other}size"), percent)
     tried = places.where((F.col("id") != F.col("first.id")) & possible("", "first."))
     tried = tried.select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b")).distinct()
     links = staged(_verified(tried, sets, percent), "similar-links")
 
     groups = staged(connected_components(links), "similar-groups")
     placed = places.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-    placed = placed.select("bucket", "id", "size", "common", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("leader"))
+    placed = placed.select("bucket", "id", "size", "common", "left", F.coalesce("component", "id").alias("component"), F.col("first.id").alias("leader"))
     led = groups.select(F.col("node").alias("leader"), F.col("component").alias("led"))
     placed = placed.join(led, "leader", "left").withColumn("outside", F.col("component") != F.coalesce("led", "leader"))
     placed = staged(placed.join(_parities(sets.select("id", F.explode("members").alias("member"))), "id"), "similar-rest")

@@ -87,6 +87,23 @@ def test_lines_are_compared_by_their_words(spark):
     assert {r.doc_id: list(r.removed_lines) for r in rows} == {0: [], 1: [0], 2: [], 3: [0], 4: [4]}
 
 
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    rng, words = random.Random(5), _text(50, 40).split()
+    texts = [" ".join(rng.sample(words[:14], rng.randint(8, 13)) + rng.sample(words[14:], rng.randint(0, 2))) for _ in range(60)]
+    sets, first = [set(t.split()) for t in texts], list(range(60))
+    for _ in sets:
+        for a, one in enumerate(sets):
+            first[a] = min(first[b] for b, other in enumerate(sets) if len(one & other) * 100 >= len(one | other) * lines.SIMILARITY)
+    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.id.key: r.first.key for r in found} == {a: b for a, b in enumerate(first) if a != b}
+
+
+def test_sets_are_not_compared_where_too_little_is_left(spark):
+    sets = spark.createDataFrame([(1, list(range(10))), (2, list(range(10)))], "id long, members array<long>")
+    linked = lambda left: similar_groups(sets.selectExpr("9L AS bucket", "id", f"{left} AS left"), sets, 80).count()
+    assert linked(10) == 2 and linked(1) == 0
+
+
 def test_contamination_equals_word_by_word_search(spark, docs, nothing):
     texts = {r.doc_id: r.text for r in docs.collect()}
     long, short = " ".join(texts[3].split()[10:35]), " ".join(texts[4].split()[5:9])
