@@ -38,8 +38,10 @@ def with_text_columns(
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
-    source = docs.select(*map(column, kept), column(text).cast("string").alias(_TEXT))
-    schema = StructType([StructField(f.name, f.dataType, True) for f in source.schema.fields[:-1]] + new.fields)
+    carried = docs.select(*map(column, kept)).schema.fields
+    # Python stages take no column names with dots, so columns go in by number.
+    source = docs.select(*(column(c).alias(f"c{i}") for i, c in enumerate(kept)), column(text).cast("string").alias(_TEXT))
+    schema = StructType([StructField(f.name, f.dataType, True) for f in carried] + new.fields)
     arrow = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +52,7 @@ def with_text_columns(
                 results = compute(rows.column(batch.num_columns - 1))
                 yield pa.RecordBatch.from_arrays(
                     rows.columns[:-1] + [pa.array(r, type=f.type) for r, f in zip(results, arrow, strict=True)],
-                    names=batch.schema.names[:-1] + arrow.names,
+                    names=schema.names,
                 )
 
     return source.mapInArrow(run, schema)

@@ -89,6 +89,20 @@ def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray =
     return Words(data, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets))
 
 
+#: Bytes that, after a space, begin a word for sure: all but white space and the first bytes of
+#: characters that may be white space.
+WORD_START = ~byte_table(bytes([*range(9, 14), 32, 0xC2, 0xE1, 0xE2, 0xE3]))
+
+
+def spaced_pieces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Cut each text before every space that a word follows, where no token of byte-level BPE crosses."""
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    cut[: max(0, len(data) - 1)] = (data[:-1] == 32) & WORD_START[data[1:]]
+    cut[offsets] = True
+    borders = np.flatnonzero(cut)
+    return Words(data, borders[:-1], borders[1:], np.searchsorted(borders, offsets))
+
+
 @lru_cache(maxsize=2)
 def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
