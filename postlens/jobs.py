@@ -383,6 +383,27 @@ def campaign_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign and day, the posts with the most engagement, ties kept.
+
+    The winners are found without their text, which is fetched for them alone.
+    """
+    from postlens.functions.engagement import engagement_count as eng_expr
+    from postlens.operators.campaigns import campaign_top_posts as op
+    from postlens.operators.lookup import broadcast_if_small
+
+    e = eng_expr(F.col("retweet_count"), F.col("favorite_count"), hashtag_count_expr(F.col("entities.hashtags")))
+    day = created_day_expr(parse_created_at(F.col("created_at")))
+    tags = _campaign_tags(spark, data_dir)
+    top = checkpointed(
+        op(tags.select("campaign_id", day.alias("created_day"), "tweet_id", "keyword", e.alias("engagement_count")))
+    )
+    statuses = _statuses(spark, data_dir).select(F.col("id").alias("tweet_id"), "fetched_at", ing.status_text().alias("text"))
+    wanted = statuses.join(broadcast_if_small(top.select("tweet_id").distinct()), "tweet_id", "left_semi")
+    texts = ing.latest_fetch(wanted, key="tweet_id").select("tweet_id", "text")
+    return top.join(texts, "tweet_id").select(*top.columns, "text")
+
+
 def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentiment per campaign, keyword and day."""
     tags = checkpointed(
@@ -466,6 +487,30 @@ def lexicon_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- trends, spread and influence -----------------------------------------------------------
+
+
+def trending_words_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword and day, the ten words whose use rose most against the week before."""
+    from postlens.operators.trends import trending_words
+
+    return trending_words(_model(spark, data_dir).tokenize(_posts(spark, data_dir)))
+
+
+def rank_account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by who is reposted by accounts that are themselves reposted."""
+    from postlens.operators.influence import account_influence, repost_votes
+
+    return account_influence(repost_votes(_statuses(spark, data_dir)))
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every repost with the status where it began, how far back that is and how many reposts share it."""
+    from postlens.operators.cascades import repost_cascades as op
+
+    return op(_statuses(spark, data_dir))
+
+
 # ---- accounts and landing hygiene -----------------------------------------------------------
 
 
@@ -511,6 +556,13 @@ def dedupe_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return op(_statuses(spark, data_dir))
 
 
+def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every landed row, per landing day; fails if rows are unaccounted for."""
+    from postlens.operators.reconcile import reconcile_ingest as op
+
+    return op(_statuses(spark, data_dir), _posts(spark, data_dir), _keywords(spark, data_dir))
+
+
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day, how many statuses landed late and how late."""
     from postlens.operators.quality import late_arrival_report as op

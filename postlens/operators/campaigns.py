@@ -8,7 +8,7 @@ Terms match as substrings of the lower-cased text, spaces and symbols included.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import first_keyword
@@ -43,6 +43,16 @@ def campaign_tags(campaigns: Sequence[tuple[int, list[str]]], text: Column) -> C
     return F.filter(tags, lambda t: t.getField("keyword").isNotNull())
 
 
+def campaign_top_posts(tagged: DataFrame) -> DataFrame:
+    """Per campaign and day, every post tied at the day's greatest engagement count.
+
+    Posts without a day are left out, as are days on which no post has a count.
+    """
+    w = Window.partitionBy("campaign_id", "created_day").orderBy(F.col("engagement_count").desc())
+    counted = tagged.where(F.col("created_day").isNotNull() & F.col("engagement_count").isNotNull())
+    return counted.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r")
+
+
 def term_pairs(
     originals: DataFrame,
     terms: Sequence[str],
@@ -119,3 +129,11 @@ HASHTAG_FREQUENCY_SQL = f"""WITH {POSTS_CTE}, uses AS (
   SELECT keyword, tag, tweet_id, count(*) AS n FROM uses GROUP BY ALL
 )
 SELECT keyword, tag, CAST(sum(n) AS BIGINT) AS n_uses, count(*) AS n_posts FROM per_post GROUP BY keyword, tag"""
+
+CAMPAIGN_TOP_POSTS_SQL = f"""WITH {CAMPAIGN_CTE}, counted AS (
+  SELECT campaign_id, CAST(({CREATED_AT_SQL}) AS DATE) AS created_day, tweet_id, keyword,
+         CAST(retweet_count AS BIGINT) + favorite_count + coalesce(len(entities.hashtags), 0) AS engagement_count, body AS text
+  FROM tags WHERE keyword IS NOT NULL
+)
+SELECT * FROM counted WHERE created_day IS NOT NULL AND engagement_count IS NOT NULL
+QUALIFY engagement_count = max(engagement_count) OVER (PARTITION BY campaign_id, created_day)"""

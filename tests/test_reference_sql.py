@@ -3,7 +3,8 @@
 import pytest
 
 from postlens import jobs
-from postlens.operators import accounts, campaigns, engagement, ingest, quality, ratings, sentiment, summary
+from postlens.operators import accounts, campaigns, cascades, engagement, influence, ingest, quality, ratings
+from postlens.operators import reconcile, sentiment, summary, trends
 from postlens.testing.compare import compare
 
 CASES = {
@@ -52,6 +53,11 @@ CASES = {
     "duplicate_text_groups": (jobs.duplicate_text_groups, quality.DUPLICATE_TEXT_GROUPS_SQL),
     "backfill_posts_by_day": (jobs.backfill_posts_by_day, engagement.BACKFILL_POSTS_SQL),
     "stream_hourly_keyword_counts": (jobs.stream_hourly_keyword_counts, engagement.HOURLY_KEYWORD_COUNTS_SQL),
+    "rank_account_influence": (jobs.rank_account_influence, influence.RANK_ACCOUNT_INFLUENCE_SQL),
+    "trending_words_daily": (jobs.trending_words_daily, trends.TRENDING_WORDS_DAILY_SQL),
+    "reconcile_ingest": (jobs.reconcile_ingest, reconcile.RECONCILE_INGEST_SQL),
+    "repost_cascades": (jobs.repost_cascades, cascades.REPOST_CASCADES_SQL),
+    "campaign_top_posts": (jobs.campaign_top_posts, campaigns.CAMPAIGN_TOP_POSTS_SQL),
     "keyword_share_of_voice": (jobs.keyword_share_of_voice, engagement.KEYWORD_SHARE_OF_VOICE_SQL),
 }
 
