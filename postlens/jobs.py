@@ -497,6 +497,14 @@ def trending_words_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_words(_model(spark, data_dir).tokenize(_posts(spark, data_dir)))
 
 
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main theme of every post, found apart for each keyword, with the words that tell it."""
+    from postlens.operators.topics import discover_topics as op
+
+    tokenized = _model(spark, data_dir).tokenize(_posts(spark, data_dir))
+    return op(tokenized, _keywords(spark, data_dir))
+
+
 def rank_account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ranked by who is reposted by accounts that are themselves reposted."""
     from postlens.operators.influence import account_influence, repost_votes
@@ -757,6 +765,18 @@ def stream_running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFr
     return running_mean_by_instant(posts, instants)
 
 
+def stream_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each keyword's ten accounts with the most engagement, kept current over a stream; re-fetches correct totals."""
+    from postlens.sources.sinks import work_dir
+    from postlens.streaming import status_stream
+    from postlens.streaming.accounts import TopAccountsStream
+
+    root = work_dir(spark, "stream_top_accounts")
+    stream = TopAccountsStream(spark, root, _keywords(spark, data_dir))
+    stream.run_available(status_stream(spark, f"{data_dir.rstrip('/')}/statuses*.parquet"), f"{root}/checkpoint")
+    return stream.top_accounts()
+
+
 def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment scores of posts as they stream in."""
     model = _model(spark, data_dir)
@@ -797,6 +817,20 @@ def fit_token_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     return op(tokenized, vocab, model.stem_weights(vocab))
 
 
+ENGAGEMENT_CUTOFF = "2025-04-16"
+
+
+def predict_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What engagement the posts from 2025-04-16 on could expect, learned from the earlier ones."""
+    import datetime as dt
+
+    from postlens.plans.expectation import predict_engagement as run
+    from postlens.sources.sinks import work_dir
+
+    cutoff = dt.date.fromisoformat(ENGAGEMENT_CUTOFF)
+    return run(spark, _posts(spark, data_dir), cutoff, work_dir(spark, "engagement_model")).expected
+
+
 def duplicate_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy-paste posts: cleaned texts shared by two or more statuses."""
     from postlens.operators.quality import duplicate_text_groups as op

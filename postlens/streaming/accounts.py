@@ -1,0 +1,94 @@
+"""Keeping the accounts with the most engagement current over a stream of statuses.
+
+Spark keeps, as keyed state, what each fetch of a status adds to its account's total and in which batch it came.
+The latest fetch counts, so a later one takes the share back that an earlier batch has added,
+and the stream only passes on changes. Each micro-batch adds them to the accounts' totals, a table
+with one row per keyword and account. The totals stand in two folders written in turn: a batch
+that is stopped and repeated starts from the other one, which it never touches, and gives the
+same totals again.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from postlens.functions.engagement import engagement_count, hashtag_count
+from postlens.functions.text import first_keyword
+from postlens.operators.ingest import status_text
+
+TOTALS = "batch long, keyword string, screen_name string, n_values long, value long"
+
+
+def status_shares(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """(id, fetched_at, ...) with what each landed row would add to its account's total.
+
+    The keyword is NULL for rows that add nothing: reposts and those without text, keyword or name.
+    """
+    value = engagement_count(F.col("retweet_count"), F.col("favorite_count"), hashtag_count(F.col("entities.hashtags")))
+    counts = F.col("retweeted_status").isNull() & F.col("user.screen_name").isNotNull()
+    return statuses.select(
+        "id",
+        "fetched_at",
+        F.when(counts, first_keyword(status_text(), keywords)).alias("keyword"),
+        F.col("user.screen_name").alias("screen_name"),
+        value.isNotNull().cast("long").alias("n_values"),
+        F.coalesce(value, F.lit(0)).alias("value"),
+    )
+
+
+def total_changes(shares: DataFrame) -> DataFrame:
+    """What each batch of a stream of shares changes in the accounts' totals.
+
+    Inside a stream the current time is the batch's own, also when the batch is repeated, so it tells
+    the fetches of this batch from those of earlier ones.
+    """
+    batch_time = F.current_timestamp()
+    fetch = F.struct("fetched_at", "keyword", "screen_name", "n_values", "value", "batch_time")
+    fetches = shares.withColumn("batch_time", batch_time).groupBy("id").agg(F.collect_set(fetch).alias("fetches"))
+    latest = fetches.select(
+        F.array_max("fetches").alias("new"), F.array_max(F.filter("fetches", lambda f: f["batch_time"] < batch_time)).alias("old")
+    ).where(F.col("old").isNull() | (F.col("new.fetched_at") > F.col("old.fetched_at")))
+    signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("f")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("f"))))
+    return latest.select(signed.alias("c")).where(F.col("c.f.keyword").isNotNull()).select(
+        "c.f.keyword", "c.f.screen_name", (F.col("c.sign") * F.col("c.f.n_values")).alias("n_values"), (F.col("c.sign") * F.col("c.f.value")).alias("value")
+    )
+
+
+class TopAccountsStream:
+    """Totals per keyword and account under ``root``, fed by a stream of landed statuses."""
+
+    def __init__(self, spark: SparkSession, root: str, keywords: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keywords = list(keywords)
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.root}/totals-{batch % 2}"
+
+    def _add(self, changes: DataFrame, batch: int) -> None:
+        if batch:
+            before = self.spark.read.schema(TOTALS).parquet(self._folder(batch - 1))
+            changes = changes.union(before.where(F.col("keyword").isNotNull()).drop("batch"))
+        totals = changes.groupBy("keyword", "screen_name").agg(F.sum("n_values").alias("n_values"), F.sum("value").alias("value"))
+        # A row without a keyword names the batch even where no account is left.
+        named = totals.where("n_values > 0").union(self.spark.sql("select string(null), string(null), 0L, 0L"))
+        named.select(F.lit(batch).cast("long").alias("batch"), "*").write.mode("overwrite").parquet(self._folder(batch))
+
+    def run_available(self, source: DataFrame, checkpoint: str) -> None:
+        """Take in everything landed so far, then stop. Progress is kept in ``checkpoint``, from where a restart goes on."""
+        query = (
+            total_changes(status_shares(source, self.keywords))
+            .writeStream.outputMode("update").foreachBatch(self._add)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+
+    def top_accounts(self, k: int = 10) -> DataFrame:
+        """(keyword, screen_name, total, rank) up to rank ``k``, ties kept, as of the last batch."""
+        totals = self.spark.read.schema(TOTALS).parquet(f"{self.root}/totals-*")
+        last = totals.agg(F.max("batch")).first()[0]
+        current = totals.where((F.col("batch") == last) & F.col("keyword").isNotNull())
+        by_total = Window.partitionBy("keyword").orderBy(F.col("value").desc())
+        ranked = current.withColumn("rank", F.rank().over(by_total).cast("int")).where(F.col("rank") <= k)
+        return ranked.select("keyword", "screen_name", F.col("value").alias("total"), "rank")
