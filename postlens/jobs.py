@@ -437,6 +437,42 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_pairs(_campaign_originals(spark, data_dir), terms)
 
 
+def _terms(spark: SparkSession, data_dir: str) -> list[str]:
+    from postlens.sources.tables import campaigns
+
+    return [t for _, terms in campaigns(read_watch_terms(spark, data_dir)) for t in terms]
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many accounts each two tracked terms have in common, from stored daily summaries."""
+    from postlens.operators.audiences import audience_overlap as op
+    from postlens.operators.audiences import term_audiences
+    from postlens.sources.sinks import staged
+
+    originals = ing.original_statuses(_statuses(spark, data_dir)).select(
+        F.col("user.id").alias("user_id"),
+        ing.status_text().alias("text"),
+        created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
+    )
+    return op(staged(term_audiences(originals, _terms(spark, data_dir)), "term-audiences"))
+
+
+def engagement_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a tracked keyword's daily engagement moved to a new level."""
+    from postlens.operators.shifts import engagement_shifts as op
+
+    return op(campaign_daily_engagement(spark, data_dir))
+
+
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign, the words that mark its posts but that it doesn't track yet."""
+    from postlens.operators.campaigns import suggest_keywords as op
+    from postlens.sources.tables import campaigns, configured_values, read_stop_words
+
+    stop_words = configured_values(read_stop_words(spark, data_dir), "word")
+    return op(_campaign_originals(spark, data_dir), campaigns(read_watch_terms(spark, data_dir)), stop_words)
+
+
 def hashtag_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uses and posts of each hashtag per keyword."""
     uses = ing.keyword_hashtag_uses(_statuses(spark, data_dir), _keywords(spark, data_dir))
@@ -497,6 +533,42 @@ def trending_words_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return trending_words(_model(spark, data_dir).tokenize(_posts(spark, data_dir)))
 
 
+def sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word moved a keyword's mean sentiment of a day against the week before."""
+    from postlens.operators.trends import sentiment_drivers as op
+
+    model = _model(spark, data_dir)
+    tokenized = checkpointed(model.tokenize(_posts(spark, data_dir)).select("keyword", "created_day", "tokens"))
+    vocabulary = checkpointed(model.vocabulary(tokenized))
+    return op(tokenized, vocabulary.join(model.stem_weights(vocabulary), "stem").select("token", "stem", "weight"))
+
+
+def compare_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the posts of the first keyword do better than those of the second, by engagement and mood."""
+    from postlens.operators.comparison import compare_keywords as op
+
+    measures = ["engagement_count", "engagement_rate"]
+    posts = eng.with_engagement(_posts(spark, data_dir))
+    scored = _model(spark, data_dir).score_columns(posts, ["tweet_id", "keyword", *measures])
+    first, second = _keywords(spark, data_dir)[:2]
+    return op(checkpointed(scored), first, second, [*measures, "sentiment_score"])
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts that post nearly the same text at nearly the same time."""
+    from postlens.operators.coordination import coordinated_accounts as op
+    from postlens.operators.coordination import worded_posts
+
+    return op(worded_posts(_statuses(spark, data_dir)))
+
+
+def daily_engagement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every later change of a day's reported engagement, as late statuses and re-fetches landed."""
+    from postlens.operators.revisions import daily_engagement_revisions as op
+
+    return op(_statuses(spark, data_dir), _keywords(spark, data_dir))
+
+
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main theme of every post, found apart for each keyword, with the words that tell it."""
     from postlens.operators.topics import discover_topics as op

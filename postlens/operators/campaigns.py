@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlens.functions.text import first_keyword
-from postlens.operators.ingest import CREATED_AT_SQL, POSTS_CTE
+from postlens.functions.text import clean_text, first_keyword, word_tokens
+from postlens.operators.ingest import CLEAN_SQL, CREATED_AT_SQL, POSTS_CTE
+from postlens.sources.sinks import checkpointed
 
 
 def campaign_matches(
@@ -53,6 +54,39 @@ def campaign_top_posts(tagged: DataFrame) -> DataFrame:
     return counted.withColumn("__r", F.rank().over(w)).where(F.col("__r") == 1).drop("__r")
 
 
+def suggest_keywords(originals: DataFrame, campaigns: Sequence[tuple[int, list[str]]], stop_words: Sequence[str], k: int = 20) -> DataFrame:
+    """(campaign_id, token, n_posts, score, rank): the words that mark a campaign's posts but that it doesn't track.
+
+    ``originals`` has ``tweet_id`` and ``text``. The score is the log-likelihood ratio between how often the campaign's posts
+    and all others hold a word, to 4 places. Words that hold a term of the campaign, or are part of one, are left
+    out, as are words that its posts don't use more than others. Words up to rank ``k`` are returned, with ties.
+    """
+    found = F.array_distinct(word_tokens(clean_text(F.col("text"))))
+    tags = F.transform(campaign_tags(campaigns, F.col("text")), lambda t: t["campaign_id"])
+    posts = checkpointed(originals.select(tags.alias("campaigns"), F.filter(found, lambda w: ~w.isin(list(stop_words))).alias("words")))
+    total = posts.count()
+    tagged = posts.select(F.explode("campaigns").alias("campaign_id"), "words")
+    sizes = tagged.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("n"))
+    everywhere = posts.select(F.explode("words").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("uses"))
+    inside = tagged.select("campaign_id", F.explode("words").alias("token")).groupBy("campaign_id", "token").agg(F.count(F.lit(1)).alias("a"))
+    terms = posts.sparkSession.createDataFrame(list(campaigns), "campaign_id long, terms array<string>")
+    parts = F.flatten(F.transform("terms", lambda t: word_tokens(clean_text(t))))
+    # A row per campaign.
+    known = sizes.join(terms, "campaign_id").select("campaign_id", "n", "terms", parts.alias("parts"))
+    rows = inside.join(everywhere, "token").join(F.broadcast(known), "campaign_id")
+    tracked = F.exists("terms", lambda t: F.contains(F.col("token"), t)) | F.array_contains("parts", F.col("token"))
+    a, b, n, rest = F.col("a"), F.col("uses") - F.col("a"), F.col("n"), F.lit(total) - F.col("n")
+
+    def part(observed: Column, row: Column, column: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * F.lit(float(total)) / (row * column))).otherwise(0.0)
+
+    without = F.lit(total) - F.col("uses")
+    score = 2 * (part(a, n, F.col("uses")) + part(b, rest, F.col("uses")) + part(n - a, n, without) + part(rest - b, rest, without))
+    marked = rows.where(~tracked & (a * rest > b * n)).select("campaign_id", "token", a.alias("n_posts"), F.round(score, 4).alias("score"))
+    by_score = Window.partitionBy("campaign_id").orderBy(F.col("score").desc())
+    return marked.withColumn("rank", F.rank().over(by_score).cast("int")).where(F.col("rank") <= k)
+
+
 def term_pairs(
     originals: DataFrame,
     terms: Sequence[str],
@@ -137,3 +171,24 @@ CAMPAIGN_TOP_POSTS_SQL = f"""WITH {CAMPAIGN_CTE}, counted AS (
 )
 SELECT * FROM counted WHERE created_day IS NOT NULL AND engagement_count IS NOT NULL
 QUALIFY engagement_count = max(engagement_count) OVER (PARTITION BY campaign_id, created_day)"""
+
+SUGGEST_KEYWORDS_SQL = rf"""WITH {CAMPAIGN_CTE}, words AS MATERIALIZED (
+  SELECT id AS tweet_id, unnest(list_distinct(regexp_extract_all({CLEAN_SQL.format(x="body")}, '[a-z0-9]+'))) AS token FROM orig
+), kept AS MATERIALIZED (SELECT * FROM words WHERE token NOT IN (SELECT word FROM stop_words)),
+total AS (SELECT CAST(count(*) AS DOUBLE) AS t FROM orig),
+tagged AS MATERIALIZED (SELECT campaign_id, tweet_id FROM tags WHERE keyword IS NOT NULL),
+cells AS (
+  SELECT campaign_id, token, a, CAST(u - a AS DOUBLE) AS b, CAST(n AS DOUBLE) AS n, t FROM
+    (SELECT campaign_id, token, count(*) AS a FROM tagged JOIN kept USING (tweet_id) GROUP BY ALL)
+    JOIN (SELECT token, count(*) AS u FROM kept GROUP BY ALL) USING (token)
+    JOIN (SELECT campaign_id, count(*) AS n FROM tagged GROUP BY ALL) USING (campaign_id), total
+), scored AS (
+  SELECT campaign_id, token, a AS n_posts, round(2 * (
+      a * ln(a * t / (n * (a + b))) + CASE WHEN b > 0 THEN b * ln(b * t / ((t - n) * (a + b))) ELSE 0 END
+      + CASE WHEN n > a THEN (n - a) * ln((n - a) * t / (n * (t - a - b))) ELSE 0 END
+      + CASE WHEN t - n > b THEN (t - n - b) * ln((t - n - b) * t / ((t - n) * (t - a - b))) ELSE 0 END), 4) AS score
+  FROM cells c WHERE a * (t - n) > b * n AND NOT EXISTS (
+    SELECT 1 FROM watch_terms w WHERE w.campaign_id = c.campaign_id AND (contains(c.token, lower(w.term))
+      OR list_contains(regexp_extract_all({CLEAN_SQL.format(x="w.term")}, '[a-z0-9]+'), c.token)))
+)
+SELECT *, CAST(rank() OVER (PARTITION BY campaign_id ORDER BY score DESC) AS INTEGER) AS rank FROM scored QUALIFY rank <= 20"""

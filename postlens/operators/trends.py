@@ -1,9 +1,10 @@
-"""What the talk about a keyword is newly about."""
+"""What the talk about a keyword is newly about, and which words moved its mood."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.operators.ingest import POSTS_CTE
+from postlens.operators.lookup import broadcast_if_small
 
 #: Calendar days that a day is compared with.
 DAYS_BEFORE = 7
@@ -39,6 +40,31 @@ def trending_words(tokenized: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("keyword", "created_day", "token", "n_posts", "rise", "rank")
 
 
+def sentiment_drivers(tokenized: DataFrame, stem_weights: DataFrame) -> DataFrame:
+    """(keyword, created_day, stem, n_occurrences, contribution): what each stem did to the day's mean sentiment.
+
+    A stem contributes its weight times how much more often the day's posts use it than those of the seven calendar days
+    before. Contributions add up to the change of the mean. Only posts with words and a day count; days without any
+    such post in the week before have no rows. ``stem_weights`` is (token, stem, weight).
+    """
+    posts = tokenized.where(F.col("created_day").isNotNull() & (F.size("tokens") > 0)).withColumn("__day", F.unix_date("created_day"))
+    week = Window.partitionBy("keyword").orderBy("__day").rangeBetween(-DAYS_BEFORE, -1)
+    volumes = posts.groupBy("keyword", "created_day", "__day").agg(F.count(F.lit(1)).alias("__posts"))
+    volumes = volumes.withColumn("__posts_before", F.sum("__posts").over(week)).where(F.col("__posts_before").isNotNull())
+    words = posts.select("keyword", "__day", F.explode("tokens").alias("token")).groupBy("keyword", "__day", "token").count()
+    uses = words.join(broadcast_if_small(stem_weights), "token").groupBy("keyword", "__day", "stem", "weight").agg(F.sum("count").alias("n"))
+    # Each day's uses count for that day and as "before" for the seven after it.
+    spread = uses.select("keyword", "stem", "weight", "n", "__day", F.explode(F.sequence(F.lit(0), F.lit(DAYS_BEFORE))).alias("__after"))
+    moved = spread.groupBy("keyword", "stem", "weight", (F.col("__day") + F.col("__after")).alias("__day")).agg(
+        F.sum(F.when(F.col("__after") == 0, F.col("n")).otherwise(0)).alias("n_occurrences"),
+        F.sum(F.when(F.col("__after") > 0, F.col("n")).otherwise(0)).alias("__before"),
+    )
+    change = F.col("n_occurrences") / F.col("__posts") - F.col("__before") / F.col("__posts_before")
+    return moved.join(F.broadcast(volumes), ["keyword", "__day"]).select(
+        "keyword", "created_day", "stem", "n_occurrences", (F.col("weight").cast("double") * change).alias("contribution")
+    )
+
+
 TRENDING_WORDS_DAILY_SQL = rf"""WITH {POSTS_CTE}, p AS (SELECT * FROM posts WHERE created_day IS NOT NULL),
 uses AS (
   SELECT keyword, created_day, token, count(*) AS n FROM (

@@ -4,7 +4,7 @@ import pytest
 
 from postlens import jobs
 from postlens.operators import accounts, campaigns, cascades, engagement, influence, ingest, quality, ratings
-from postlens.operators import reconcile, sentiment, summary, trends
+from postlens.operators import reconcile, revisions, sentiment, summary, trends
 from postlens.testing.compare import compare
 
 CASES = {
@@ -55,6 +55,8 @@ CASES = {
     "stream_hourly_keyword_counts": (jobs.stream_hourly_keyword_counts, engagement.HOURLY_KEYWORD_COUNTS_SQL),
     "rank_account_influence": (jobs.rank_account_influence, influence.RANK_ACCOUNT_INFLUENCE_SQL),
     "trending_words_daily": (jobs.trending_words_daily, trends.TRENDING_WORDS_DAILY_SQL),
+    "suggest_keywords": (jobs.suggest_keywords, campaigns.SUGGEST_KEYWORDS_SQL),
+    "daily_engagement_revisions": (jobs.daily_engagement_revisions, revisions.DAILY_ENGAGEMENT_REVISIONS_SQL),
     "reconcile_ingest": (jobs.reconcile_ingest, reconcile.RECONCILE_INGEST_SQL),
     "repost_cascades": (jobs.repost_cascades, cascades.REPOST_CASCADES_SQL),
     "campaign_top_posts": (jobs.campaign_top_posts, campaigns.CAMPAIGN_TOP_POSTS_SQL),
