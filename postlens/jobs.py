@@ -866,14 +866,15 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a polarity classifier on rated statuses (ids divisible by 5 held out), save it,
+    """Fit a polarity classifier on rated texts and statuses (ids divisible by 5 held out), save it,
     record held-out accuracy beside it, and label every original status."""
     from postlens.plans.polarity import train_polarity_classifier as run
     from postlens.sources.sinks import work_dir
+    from postlens.sources.tables import read_table
 
     result = run(
-        spark, _statuses(spark, data_dir), _ratings(spark, data_dir), _model(spark, data_dir),
-        work_dir(spark, "polarity_classifier"),
+        spark, _statuses(spark, data_dir), _ratings(spark, data_dir), read_table(spark, data_dir, "rated_texts"),
+        _model(spark, data_dir), work_dir(spark, "polarity_classifier"),
     )
     return result.predictions
 

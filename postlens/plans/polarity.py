@@ -1,6 +1,6 @@
 """Training the polarity classifier and labelling every original status.
 
-Labels come from resolved human ratings. Statuses whose id is divisible by 5
+Labels come from resolved human ratings of statuses and from texts rated in earlier studies. Statuses whose id is divisible by 5
 are held out: never trained on, and used to report accuracy next to the
 lexicon rule's accuracy on the same statuses. The fitted model is saved with
 Spark ML's writer so it can label new landings without retraining.
@@ -35,18 +35,35 @@ def labeled_texts(statuses: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     rated = statuses.join(broadcast_if_small(labels.select("id")), "id", "left_semi")
     return latest_fetch(rated).join(labels, "id").select(
-        F.col("id").alias("tweet_id"), "label", clean_text(status_text()).alias("cleaned_text")
+        F.col("id").alias("tweet_id"), "label", clean_text(status_text()).alias("cleaned_text"), status_text().alias("text")
     )
 
 
+def rated_labels(rated_texts: DataFrame) -> DataFrame:
+    """(tweet_id, label, cleaned_text, text) of texts rated in earlier studies, in the same form as rated statuses.
+
+    Labels are trimmed and lower-cased; texts with another label than the three are left out.
+    """
+    label = F.lower(F.trim("polarity"))
+    return rated_texts.where(label.isin(clf.LABELS)).select(
+        F.col("text_id").alias("tweet_id"), label.alias("label"), clean_text(F.col("text")).alias("cleaned_text"), "text"
+    )
+
+
+def with_features(model: SentimentModel, texts: DataFrame) -> DataFrame:
+    """Texts with what the classifier looks at: the parts of their lexicon score, and their words and signs."""
+    signs = texts.withColumn("signs", clf.text_signs(F.col("text"))).drop("cleaned_text", "text")
+    return model.features(texts.select("tweet_id", "cleaned_text")).join(signs, "tweet_id")
+
+
 def train_polarity_classifier(
-    spark: SparkSession, statuses: DataFrame, ratings: DataFrame, model: SentimentModel, root: str
+    spark: SparkSession, statuses: DataFrame, ratings: DataFrame, rated_texts: DataFrame, model: SentimentModel, root: str
 ) -> PolarityRun:
-    labeled = checkpointed(labeled_texts(statuses, ratings))
-    features = model.features(labeled.select("tweet_id", "cleaned_text")).join(
-        labeled.select("tweet_id", "label"), "tweet_id"
-    )
-    fitted = clf.fit_polarity(features.where(~clf.held_out()))
+    features = with_features(model, checkpointed(labeled_texts(statuses, ratings)))
+    others = with_features(model, rated_labels(rated_texts))
+    # The fit passes over its rows many times.
+    training = checkpointed(features.where(~clf.held_out()).unionByName(others))
+    fitted = clf.fit_polarity(training)
     model_path = f"{root}/model"
     fitted.write().overwrite().save(model_path)
     held = clf.predict_polarity(fitted, features.where(clf.held_out())).withColumn(
@@ -59,7 +76,7 @@ def train_polarity_classifier(
     )
     write_table(report, f"{root}/held_out_accuracy")
     originals = original_statuses(statuses).select(
-        F.col("id").alias("tweet_id"), clean_text(status_text()).alias("cleaned_text")
+        F.col("id").alias("tweet_id"), clean_text(status_text()).alias("cleaned_text"), status_text().alias("text")
     )
-    predictions = clf.predict_polarity(fitted, model.features(originals)).select("tweet_id", "predicted")
+    predictions = clf.predict_polarity(fitted, with_features(model, originals)).select("tweet_id", "predicted")
     return PolarityRun(predictions, model_path, spark.read.parquet(f"{root}/held_out_accuracy"))

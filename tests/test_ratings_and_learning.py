@@ -26,13 +26,15 @@ def test_label_resolution_rules(spark):
 
 def test_classifier_meets_lexicon_on_held_out(spark, medium_dir, scratch):
     from postlens.plans.polarity import train_polarity_classifier
+    from postlens.sources.tables import read_table
 
     run = train_polarity_classifier(
-        spark, jobs._statuses(spark, medium_dir), jobs._ratings(spark, medium_dir), jobs._model(spark, medium_dir), scratch
+        spark, jobs._statuses(spark, medium_dir), jobs._ratings(spark, medium_dir), read_table(spark, medium_dir, "rated_texts"),
+        jobs._model(spark, medium_dir), scratch,
     )
     report = run.report.collect()[0]
     assert report.n_held_out > 0
-    assert report.accuracy >= report.lexicon_accuracy
+    assert report.accuracy >= report.lexicon_accuracy + 0.05
     predictions = run.predictions
     assert predictions.count() == predictions.select("tweet_id").distinct().count()
     assert {r.predicted for r in predictions.select("predicted").distinct().collect()} <= {"positive", "negative", "neutral"}
