@@ -663,12 +663,12 @@ def quarantine_bad_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed statuses into a current-state table (one row per id, latest fetch wins)."""
-    from postlens.plans.state import StateTable
+    """The current state of the landed statuses (one row per id, latest fetch wins), from a table that only grows."""
+    from postlens.plans.fetches import FetchTable
     from postlens.sources.sinks import work_dir
 
-    table = StateTable(spark, work_dir(spark, "status_state"), key="id", order="fetched_at")
-    table.merge(_statuses(spark, data_dir))
+    table = FetchTable(spark, work_dir(spark, "statuses_fetched"))
+    table.add(_statuses(spark, data_dir), "archive")
     return table.read()
 
 
@@ -725,23 +725,23 @@ def analyze_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive in daily landing batches into the posts table, stopping half-way and restarting.
+    """Load the archive day by day into the posts table, stopping half-way and restarting.
 
-    A row's batch is the UTC day of its ``fetched_at``. The first run sees only
-    the first half of the days; the second starts again from the batch log.
+    A row's batch is the UTC day of its ``fetched_at``. The first run sees only the first half of the days; the second
+    goes on with the days that aren't there yet. Each day reads only its own stretch of fetch times.
     """
-    from postlens.functions.time import created_day as created_day_of
     from postlens.plans.incremental import IncrementalPostsLoad
     from postlens.sources.sinks import work_dir
 
-    root = work_dir(spark, "incremental_posts")
-    keywords = _keywords(spark, data_dir)
-    landed = _statuses(spark, data_dir).withColumn("batch_id", created_day_of(F.col("fetched_at")).cast("string"))
-    days = sorted(r[0] for r in landed.select("batch_id").distinct().collect())
-    midpoint = days[len(days) // 2] if days else ""
-    IncrementalPostsLoad(spark, root, keywords).load(landed.where(F.col("batch_id") < midpoint))
+    root, keywords, landed = work_dir(spark, "incremental_posts"), _keywords(spark, data_dir), _statuses(spark, data_dir)
+    number = F.floor(F.unix_seconds("fetched_at") / 86_400)
+    days = sorted(r[0] for r in landed.select(number).distinct().collect())
+    midnight = lambda day: F.timestamp_seconds(F.lit(day * 86_400))
+    batches = {f"day-{d}": landed.where((F.col("fetched_at") >= midnight(d)) & (F.col("fetched_at") < midnight(d + 1))) for d in days}
+    batches = batches or {"none": landed}
+    IncrementalPostsLoad(spark, root, keywords).load(dict(list(batches.items())[: len(days) // 2]))
     loader = IncrementalPostsLoad(spark, root, keywords)
-    loader.load(landed)
+    loader.load(batches)
     return loader.posts()
 
 
@@ -769,84 +769,77 @@ def backfill_posts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- streaming ------------------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, data_dir: str, name: str, totals=None, enrich=None):
+def _run_stream(spark: SparkSession, data_dir: str, stream, root: str):
+    """Feed every landed status file of the folder (the archive is one) to a stream, then restart it from its progress."""
+    from postlens.streaming import status_stream
+
+    for _ in range(2):  # at the restart nothing new has landed, so nothing changes
+        stream.run_available(status_stream(spark, f"{data_dir.rstrip('/')}/statuses*.parquet"), f"{root}/checkpoint")
+    return stream
+
+
+def _stream_posts(spark: SparkSession, data_dir: str, name: str, enrich=None):
     from postlens.sources.sinks import work_dir
-    from postlens.streaming import PostsStream, status_stream
+    from postlens.streaming import PostsStream
 
     root = work_dir(spark, name)
-    stream = PostsStream(spark, root, _keywords(spark, data_dir), totals=totals, enrich=enrich)
-    # Every landed status file in the folder; the archive itself is one of them.
-    source = f"{data_dir.rstrip('/')}/statuses*.parquet"
-    stream.run_available(status_stream(spark, source), f"{root}/checkpoint")
-    # A restart from the saved progress: nothing new has landed, so nothing changes.
-    stream.run_available(status_stream(spark, source), f"{root}/checkpoint")
-    return stream
+    return _run_stream(spark, data_dir, PostsStream(spark, root, _keywords(spark, data_dir), enrich), root)
+
+
+def _stream_totals(spark: SparkSession, data_dir: str, name: str, groups: dict, value) -> DataFrame:
+    from postlens.sources.sinks import work_dir
+    from postlens.streaming import StreamedTotals
+
+    root = work_dir(spark, name)
+    return _run_stream(spark, data_dir, StreamedTotals(spark, root, _keywords(spark, data_dir), groups, value), root).read()
+
+
+def _post_engagement():
+    from postlens.functions.engagement import engagement_count as eng_expr
+
+    return eng_expr(F.col("retweet_count"), F.col("favorite_count"), F.col("hashtag_count"))
 
 
 def stream_ingest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts table kept current from a stream of landed status files."""
-    return _run_stream(spark, data_dir, "stream_posts").posts()
+    return _stream_posts(spark, data_dir, "stream_posts").posts()
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily engagement per keyword kept current over a stream; re-fetches correct totals."""
-    from postlens.functions.engagement import engagement_count as eng_expr
-    from postlens.streaming import DeltaTotals
-
-    spec = DeltaTotals(
-        groups={"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")},
-        value=lambda: eng_expr(F.col("retweet_count"), F.col("favorite_count"), F.col("hashtag_count")),
-    )
-    stream = _run_stream(spark, data_dir, "stream_daily_engagement", totals={"daily": spec})
-    return stream.total("daily").select("keyword", "created_day", F.col("total").cast("long").alias("engagement_count_per_day"))
+    groups = {"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")}
+    totals = _stream_totals(spark, data_dir, "stream_daily_engagement", groups, _post_engagement)
+    return totals.select("keyword", "created_day", F.col("total").alias("engagement_count_per_day"))
 
 
 def stream_hourly_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per keyword and event hour kept current over a stream, late rows included."""
     from postlens.functions.time import utc_hour
-    from postlens.streaming import DeltaTotals
 
-    spec = DeltaTotals(
-        groups={"keyword": lambda: F.col("keyword"), "window_start": lambda: utc_hour(F.col("created_at"))},
-        value=lambda: F.lit(1),
-    )
-    stream = _run_stream(spark, data_dir, "stream_hourly_counts", totals={"hourly": spec})
-    return stream.total("hourly").where(F.col("window_start").isNotNull()).select(
-        "keyword", "window_start", F.col("n_rows").alias("n_posts")
-    )
+    groups = {"keyword": lambda: F.col("keyword"), "window_start": lambda: utc_hour(F.col("created_at"))}
+    totals = _stream_totals(spark, data_dir, "stream_hourly_counts", groups, lambda: F.lit(1).cast("long"))
+    return totals.where(F.col("window_start").isNotNull()).select("keyword", "window_start", F.col("n_rows").alias("n_posts"))
 
 
 def stream_running_engagement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily engagement rate kept current over a stream of out-of-order posts."""
-    from postlens.functions.engagement import engagement_count as eng_expr
     from postlens.functions.engagement import engagement_rate as rate_expr
     from postlens.operators.engagement import running_mean_by_instant
-    from postlens.streaming import DeltaTotals
 
-    def rate():
-        return rate_expr(eng_expr(F.col("retweet_count"), F.col("favorite_count"), F.col("hashtag_count")), F.col("followers_count"))
-
-    spec = DeltaTotals(
-        groups={"created_day": lambda: F.col("created_day"), "created_at": lambda: F.col("created_at")}, value=rate
-    )
-    stream = _run_stream(spark, data_dir, "stream_running_rate", totals={"instants": spec})
-    instants = stream.total("instants").select(
-        "created_day", "created_at", F.col("total").alias("__sum"), F.col("n_values").alias("__n")
-    )
-    posts = stream.posts().select("tweet_id", "created_day", "created_at", rate().alias("engagement_rate"))
-    return running_mean_by_instant(posts, instants)
+    rate = lambda: rate_expr(_post_engagement(), F.col("followers_count"))
+    groups = {"created_day": lambda: F.col("created_day"), "created_at": lambda: F.col("created_at")}
+    totals = _stream_totals(spark, data_dir, "stream_running_rate", groups, rate)
+    instants = totals.select("created_day", "created_at", F.col("total").alias("__sum"), F.col("n_values").alias("__n"))
+    posts = _stream_posts(spark, data_dir, "stream_rated_posts").posts()
+    return running_mean_by_instant(posts.select("tweet_id", "created_day", "created_at", rate().alias("engagement_rate")), instants)
 
 
 def stream_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword's ten accounts with the most engagement, kept current over a stream; re-fetches correct totals."""
-    from postlens.sources.sinks import work_dir
-    from postlens.streaming import status_stream
-    from postlens.streaming.accounts import TopAccountsStream
-
-    root = work_dir(spark, "stream_top_accounts")
-    stream = TopAccountsStream(spark, root, _keywords(spark, data_dir))
-    stream.run_available(status_stream(spark, f"{data_dir.rstrip('/')}/statuses*.parquet"), f"{root}/checkpoint")
-    return stream.top_accounts()
+    groups = {"keyword": lambda: F.col("keyword"), "screen_name": lambda: F.col("screen_name")}
+    totals = _stream_totals(spark, data_dir, "stream_top_accounts", groups, _post_engagement)
+    named = totals.where(F.col("screen_name").isNotNull() & F.col("total").isNotNull())
+    return eng.rank_accounts(named.select("keyword", "screen_name", "total"))
 
 
 def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -858,8 +851,8 @@ def stream_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         scores = model.scores(rows.select("tweet_id", "cleaned_text"))
         return rows.join(scores, "tweet_id", "left")
 
-    stream = _run_stream(spark, data_dir, "stream_sentiment", enrich=enrich)
-    return stream.state_rows().select("tweet_id", "keyword", "created_day", "sentiment_score")
+    stream = _stream_posts(spark, data_dir, "stream_sentiment", enrich)
+    return stream.current_rows().select("tweet_id", "keyword", "created_day", "sentiment_score")
 
 
 # ---- learning from ratings ------------------------------------------------------------------

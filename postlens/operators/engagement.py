@@ -97,6 +97,11 @@ def top_accounts_by_engagement(posts: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.sum("engagement_count").alias("total"))
         .where(F.col("total").isNotNull())
     )
+    return rank_accounts(totals, k)
+
+
+def rank_accounts(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Accounts up to rank ``k`` by ``total`` within their keyword, ties kept."""
     w = Window.partitionBy("keyword").orderBy(F.col("total").desc())
     return totals.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 

@@ -1,88 +1,50 @@
 """Incremental loading of landed status batches into the posts table, restartable at any point.
 
-Each batch of landed statuses is reduced to one row per status id (its latest
-fetch in the batch), turned into a post row carrying ``fetched_at`` and an
-``is_post`` flag, and merged into a state table keyed by ``tweet_id`` where
-the newest fetch wins. Rows that are not posts (reposts, no body, no keyword)
-stay in the state as tombstones, so an older fetch replayed later can never
-bring back a post that a newer fetch removed. The posts table is the state's
-``is_post`` rows.
-
-A batch log records which batches are done. It is written after the merge,
-so a stop between the two only means the batch is merged again on restart,
-which changes nothing.
+Each batch of landed statuses is turned into post rows carrying ``fetched_at`` and an ``is_post``
+flag and appended to a table from which readers take each id's latest fetch. Rows that are not
+posts (reposts, no body, no keyword) are kept too, so an older fetch that arrives late can never
+bring back a post that a newer fetch removed. A batch whose folder is complete is done; one that
+was stopped is written again on restart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from postlens.operators.ingest import add_clean_columns, latest_fetch, posts_base_columns, status_text
-from postlens.plans.state import StateTable
+from postlens.operators.ingest import add_clean_columns, latest_fetch, posts_base_columns
+from postlens.plans.fetches import FetchTable
 from postlens.schema import POSTS_COLUMNS
-from postlens.sources.sinks import path_exists
 
-_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("rows", T.LongType())])
+
+def as_post_rows(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    """(id, posts columns, fetched_at, is_post) of every landed row."""
+    is_post = F.col("retweeted_status").isNull()
+    rows = statuses.select(*posts_base_columns(keywords), "fetched_at", is_post.alias("is_post"))
+    # A keyword is found only in a non-NULL text.
+    flagged = rows.withColumn("is_post", F.col("is_post") & F.col("keyword").isNotNull())
+    return add_clean_columns(flagged).select(*POSTS_COLUMNS, "fetched_at", "is_post")
 
 
 def post_rows(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Each id's latest fetch as a post row with ``fetched_at`` and ``is_post``."""
-    is_post = F.col("retweeted_status").isNull() & status_text().isNotNull()
-    rows = statuses.select(*posts_base_columns(keywords), "fetched_at", is_post.alias("is_post"))
-    latest = latest_fetch(rows, key="tweet_id")
-    latest = latest.withColumn("is_post", F.col("is_post") & F.col("keyword").isNotNull())
-    return add_clean_columns(latest).select(*POSTS_COLUMNS, "fetched_at", "is_post")
+    return latest_fetch(as_post_rows(statuses, keywords), key="tweet_id")
 
 
 class IncrementalPostsLoad:
     """Posts table maintained from batches of landed statuses under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, keywords: Sequence[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
         self.keywords = list(keywords)
-        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at")
-        self.log_path = f"{self.root}/batch_log"
+        self.table = FetchTable(spark, f"{root.rstrip('/')}/posts_fetched", key="tweet_id")
 
-    def done_batches(self) -> set[str]:
-        if not path_exists(self.spark, self.log_path):
-            return set()
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).select("batch_id").distinct().collect()
-        return {r[0] for r in rows}
-
-    def load(self, landed: DataFrame, batch: str = "batch_id") -> list[str]:
-        """Merge the rows of every batch not yet logged, in one merge, then log them.
-
-        ``landed`` holds the landed statuses with a ``batch`` column naming the
-        landing batch of each row. Batches are merged together because the
-        newest fetch wins whatever the order, so one run catches up on
-        everything landed since the last one. Returns the batch ids merged.
-        """
-        done = self.done_batches()
-        at = F.unix_micros("fetched_at")
-        found = landed.groupBy(batch).agg(F.count(F.lit(1)), F.min(at), F.max(at)).collect()
-        found = sorted(tuple(r) for r in found if r[0] is not None and r[0] not in done)
-        if not found:
-            if not self.state.exists():
-                self.state.merge(post_rows(landed.drop(batch).limit(0), self.keywords))
-            return []
-        pending = [r[0] for r in found]
-        rows_of = {r[0]: r[1] for r in found}
-        rows = landed.where(F.col(batch).isin(pending))
-        # Batches are often derived from the fetch time; a filter on the time itself reaches the scan.
-        first, last = (pick((r[k] for r in found if r[k] is not None), default=0) for pick, k in ((min, 2), (max, 3)))
-        within = F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        rows = rows.where(within | F.col("fetched_at").isNull()).drop(batch)
-        self.state.merge(post_rows(rows, self.keywords))
-        self._log(rows_of)
+    def load(self, batches: Mapping[str, DataFrame]) -> list[str]:
+        """Append the landed statuses of every batch that isn't done yet, in the given order; returns those appended."""
+        pending = [b for b in batches if not self.table.has(b)]
+        for b in pending:
+            self.table.add(post_rows(batches[b], self.keywords), b)
         return pending
 
-    def _log(self, rows_of: dict[str, int]) -> None:
-        entry = self.spark.createDataFrame(sorted(rows_of.items()), _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-
     def posts(self) -> DataFrame:
         """The posts table: one row per tweet_id whose newest fetch is a tagged original."""
-        return self.state.read().where(F.col("is_post")).select(*POSTS_COLUMNS)
+        return self.table.read().where(F.col("is_post")).select(*POSTS_COLUMNS)

@@ -1,5 +1,6 @@
-"""Structured Streaming: keeping the posts table and its totals current from landed status files."""
+"""Structured Streaming: keeping the posts table and totals over it current from landed status files."""
 
-from postlens.streaming.posts import DeltaTotals, PostsStream, status_stream
+from postlens.streaming.posts import PostsStream, status_stream
+from postlens.streaming.totals import StreamedTotals
 
-__all__ = ["DeltaTotals", "PostsStream", "status_stream"]
+__all__ = ["PostsStream", "StreamedTotals", "status_stream"]

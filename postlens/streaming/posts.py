@@ -1,30 +1,18 @@
-"""Streaming ingest of statuses into a posts state table, with totals kept current by deltas.
+"""Streaming ingest of statuses into a posts table.
 
-Each micro-batch is reduced to one post row per status id (its latest fetch
-in the batch, flagged ``is_post``) and merged into a bucketed state table in
-which the newest fetch of an id wins. The merge is idempotent, so when Spark
-replays a batch after a failure the table ends up the same: with the query's
-checkpoint this gives exactly-once results across restarts.
-
-Totals (daily engagement, hourly counts, per-instant rate sums) are kept as
-per-batch deltas: a re-fetch retracts the old row's contribution and adds the
-new one. A batch's delta is computed against the state as it was before the
-batch and written, under the batch id, before the state is merged; a replay
-finds it and does not compute it again. The current totals are the sum of all
-deltas per group, a table with one row per group and batch.
+Each micro-batch is reduced to one post row per status id and appended under the batch's number, so a batch that
+Spark repeats after a failure replaces itself. Readers take each id's latest fetch. With the
+query's checkpoint this gives exactly-once results across restarts.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.plans.fetches import FetchTable
 from postlens.plans.incremental import post_rows
-from postlens.plans.state import StateTable
 from postlens.schema import POSTS_COLUMNS, STATUS
-from postlens.sources.sinks import checkpointed
-from postlens.sources.sinks import path_exists
 
 
 def status_stream(
@@ -43,73 +31,17 @@ def status_stream(
     return reader.parquet(path)
 
 
-@dataclass(frozen=True)
-class DeltaTotals:
-    """A running total over posts: group columns and a summed value, both expressions of a post row."""
-
-    groups: dict[str, Callable[[], Column]]
-    value: Callable[[], Column]
-
-    def contributions(self, rows: DataFrame, sign: int) -> DataFrame:
-        v = self.value()
-        return rows.select(
-            *[fn().alias(name) for name, fn in self.groups.items()],
-            F.lit(sign).cast("long").alias("d_rows"),
-            F.when(v.isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("d_values"),
-            (v * F.lit(sign)).alias("d_sum"),
-        )
-
-
 class PostsStream:
-    """Posts state (and named totals) under ``root``, fed by ``foreachBatch``."""
+    """A posts table under ``root``, fed by ``foreachBatch``; ``enrich`` may add columns to a batch's post rows."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keywords: Sequence[str],
-        totals: dict[str, DeltaTotals] | None = None,
-        enrich: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, root: str, keywords: Sequence[str], enrich: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.keywords = list(keywords)
-        self.totals = totals or {}
-        self.enrich = enrich
-        self.state = StateTable(spark, f"{self.root}/posts_state", key="tweet_id", order="fetched_at")
-
-    # -- the micro-batch step ----------------------------------------------------------------
+        self.enrich = enrich or (lambda rows: rows)
+        self.table = FetchTable(spark, f"{root.rstrip('/')}/posts_fetched", key="tweet_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = post_rows(batch, self.keywords)
-        if self.enrich is not None:
-            rows = self.enrich(rows)
-        rows = checkpointed(rows)
-        for name, spec in self.totals.items():
-            target = f"{self.root}/deltas/{name}/batch_id={batch_id}"
-            if not path_exists(self.spark, f"{target}/_SUCCESS"):
-                self._delta(rows, spec).write.mode("overwrite").parquet(target)
-        self.state.merge(rows)
-
-    def _delta(self, rows: DataFrame, spec: DeltaTotals) -> DataFrame:
-        new = rows
-        if self.state.exists():
-            old = self.state.rows_for(new.select("tweet_id"))
-        else:
-            old = new.limit(0)
-        o = old.select(*[F.col(c).alias(f"__old_{c}") for c in old.columns])
-        paired = new.join(o, new["tweet_id"] == o["__old_tweet_id"], "left")
-        changed = paired.where(F.col("__old_tweet_id").isNull() | (F.col("fetched_at") > F.col("__old_fetched_at")))
-        added = changed.where(F.col("is_post")).select(*new.columns)
-        removed = changed.where(F.col("__old_is_post")).select(
-            *[F.col(f"__old_{c}").alias(c) for c in old.columns]
-        )
-        both = spec.contributions(added, 1).unionByName(spec.contributions(removed, -1))
-        return both.groupBy(*spec.groups.keys()).agg(
-            F.sum("d_rows").alias("d_rows"), F.sum("d_values").alias("d_values"), F.sum("d_sum").alias("d_sum")
-        )
-
-    # -- running the stream ------------------------------------------------------------------
+        self.table.add(self.enrich(post_rows(batch, self.keywords)), batch_id)
 
     def run_available(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything landed so far, then stop; progress is kept in ``checkpoint``."""
@@ -120,27 +52,12 @@ class PostsStream:
             .start()
         )
         query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
-        if not self.state.exists():  # nothing has landed yet: start with empty tables
-            self.process_batch(self.spark.createDataFrame([], source.schema), -1)
-
-    # -- results -----------------------------------------------------------------------------
+        if not self.table.exists():  # nothing has landed yet: start with an empty table
+            self.process_batch(self.spark.createDataFrame([], source.schema), 0)
 
-    def state_rows(self) -> DataFrame:
-        return self.state.read().where(F.col("is_post"))
+    def current_rows(self) -> DataFrame:
+        """The latest row of each post, with what ``enrich`` added."""
+        return self.table.read().where(F.col("is_post"))
 
     def posts(self) -> DataFrame:
-        return self.state_rows().select(*POSTS_COLUMNS)
-
-    def total(self, name: str) -> DataFrame:
-        """Current totals: per group, rows, non-NULL values and their sum (NULL when no value)."""
-        spec = self.totals[name]
-        groups = list(spec.groups.keys())
-        deltas = self.spark.read.parquet(f"{self.root}/deltas/{name}")
-        agg = deltas.groupBy(*groups).agg(
-            F.sum("d_rows").alias("n_rows"), F.sum("d_values").alias("n_values"), F.sum("d_sum").alias("total")
-        )
-        return agg.where(F.col("n_rows") > 0).withColumn(
-            "total", F.when(F.col("n_values") > 0, F.col("total"))
-        )
+        return self.current_rows().select(*POSTS_COLUMNS)

@@ -12,70 +12,52 @@ from pyspark.sql import functions as F
 from postlens import jobs
 from postlens.operators import ingest as ing
 from postlens.plans.backfill import backfill_days
-from postlens.plans.incremental import IncrementalPostsLoad, post_rows
-from postlens.plans.state import StateTable
+from postlens.plans.fetches import FetchTable
+from postlens.plans.incremental import IncrementalPostsLoad
 from postlens.plans.tables import read_posts, write_posts
 from postlens.schema import POSTS_COLUMNS
-from postlens.streaming import DeltaTotals, PostsStream, status_stream
+from postlens.streaming import PostsStream, StreamedTotals, status_stream
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.select(*sorted(df.columns)).collect()), key=str)
 
 
-def test_state_merge_is_idempotent_and_order_free(spark, small_dir, scratch):
+def test_fetches_in_any_order_and_repeated(spark, small_dir, scratch):
     st = jobs._statuses(spark, small_dir)
     first = st.where(F.col("fetched_at") < "2025-04-01")
     second = st.where(F.col("fetched_at") >= "2025-04-01")
-    a = StateTable(spark, f"{scratch}/a")
-    a.merge(first)
-    a.merge(second)
-    a.merge(first)
-    b = StateTable(spark, f"{scratch}/b")
-    b.merge(second)
-    b.merge(first)
-    expected = ing.latest_fetch(st)
-    assert _rows(a.read()) == _rows(b.read()) == _rows(expected)
-
-
-def test_stopped_merge_loses_nothing(spark, small_dir, scratch):
-    st = jobs._statuses(spark, small_dir)
-    first, second = st.where(F.col("fetched_at") < "2025-04-01"), st.where(F.col("fetched_at") >= "2025-04-01")
-    table = StateTable(spark, f"{scratch}/a")
-    table.merge(first)
-    table.stage(second)  # stops before the new version is published
-    restarted = StateTable(spark, f"{scratch}/a")
-    assert _rows(restarted.read()) == _rows(ing.latest_fetch(first))
-    restarted.merge(second)
-    assert _rows(restarted.read()) == _rows(ing.latest_fetch(st))
-
-
-def test_one_day_rewrites_few_buckets(spark, small_dir, scratch):
-    st = jobs._statuses(spark, small_dir)
-    table = StateTable(spark, f"{scratch}/a")
-    table.merge(st.where(F.col("fetched_at") < "2025-04-20"))
-    day = st.where((F.col("fetched_at") >= "2025-04-20") & (F.col("fetched_at") < "2025-04-21"))
-    version, versions, _ = table.stage(day)
-    assert 0 < sum(v == version for v in versions.values()) < len(versions) / 2
-
-
-def test_empty_updates_make_an_empty_table(spark, small_dir, scratch):
-    table = StateTable(spark, f"{scratch}/a")
-    table.merge(jobs._statuses(spark, small_dir).limit(0))
+    a = FetchTable(spark, f"{scratch}/a")
+    for name, rows in (("1", first), ("2", second), ("1", first), ("again", first)):
+        a.add(rows, name)
+    b = FetchTable(spark, f"{scratch}/b")
+    b.add(second, "2")
+    b.add(first, "1")
+    assert _rows(a.read()) == _rows(b.read()) == _rows(ing.latest_fetch(st))
+    assert a.has("1") and not a.has("3")
+
+
+def test_no_fetches_make_an_empty_table(spark, small_dir, scratch):
+    table = FetchTable(spark, f"{scratch}/a")
+    table.add(jobs._statuses(spark, small_dir).limit(0), "none")
     assert table.read().count() == 0
 
 
 def test_incremental_load_restarts_and_replays(spark, small_dir, scratch):
     keywords = jobs._keywords(spark, small_dir)
-    landed = jobs._statuses(spark, small_dir).withColumn("batch_id", F.date_format("fetched_at", "yyyy-MM-dd"))
-    days = sorted(r[0] for r in landed.select("batch_id").distinct().collect())
+    landed = jobs._statuses(spark, small_dir)
+    weeks = [None, "2025-03-10", "2025-03-20", "2025-04-10", None]
+    batches = {}
+    for k, (first, last) in enumerate(zip(weeks[:-1], weeks[1:], strict=True)):
+        rows = landed if first is None else landed.where(F.col("fetched_at") >= first)
+        batches[f"w{k}"] = rows if last is None else rows.where(F.col("fetched_at") < last)
     loader = IncrementalPostsLoad(spark, scratch, keywords)
-    assert loader.load(landed.where(F.col("batch_id") < days[10])) == days[:10]
+    assert loader.load({k: batches[k] for k in ("w0", "w1")}) == ["w0", "w1"]
     restarted = IncrementalPostsLoad(spark, scratch, keywords)
-    assert restarted.load(landed) == days[10:]
-    assert restarted.load(landed) == []
-    # Replaying an early batch straight into the state changes nothing.
-    restarted.state.merge(post_rows(landed.where(F.col("batch_id") == days[3]).drop("batch_id"), keywords))
+    assert restarted.load(batches) == ["w2", "w3"]
+    assert restarted.load(batches) == []
+    # An early batch that lands again under another name changes nothing.
+    assert restarted.load({"w1-again": batches["w1"]}) == ["w1-again"]
     assert _rows(restarted.posts()) == _rows(jobs._posts(spark, small_dir))
 
 
@@ -121,21 +103,22 @@ def test_stream_restarts_from_saved_progress(spark, small_dir, scratch):
     os.makedirs(landing)
     os.makedirs(staging)
     files = _land(f"{small_dir}/statuses.parquet", staging, ["2025-03-20", "2025-04-10"])
-    spec = DeltaTotals(
-        groups={"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")},
-        value=lambda: F.col("retweet_count").cast("long") + F.col("favorite_count") + F.col("hashtag_count"),
-    )
-    stream = PostsStream(spark, f"{scratch}/out", keywords, totals={"daily": spec})
+    groups = {"keyword": lambda: F.col("keyword"), "created_day": lambda: F.col("created_day")}
+    stream = PostsStream(spark, f"{scratch}/out", keywords)
+    daily = StreamedTotals(spark, f"{scratch}/daily", keywords, groups, jobs._post_engagement)
     checkpoint = f"{scratch}/out/checkpoint"
+    daily.run_available(status_stream(spark, landing), f"{scratch}/before-landing")
+    assert daily.read().count() == 0
     pattern = os.path.join(landing, "statuses*.parquet")
     for i, f in enumerate(files):
         os.link(f, os.path.join(landing, os.path.basename(f)))
         # A new query object each time: the stream stops and restarts between landings.
         stream.run_available(status_stream(spark, pattern, max_files_per_trigger=1), checkpoint)
+        daily.run_available(status_stream(spark, pattern), f"{scratch}/daily/checkpoint")
     stream.run_available(status_stream(spark, pattern), checkpoint)
     expected = jobs._posts(spark, small_dir)
     assert _rows(stream.posts()) == _rows(expected.select(*POSTS_COLUMNS))
-    totals = stream.total("daily").select("keyword", "created_day", F.col("total").cast("long").alias("t"))
+    totals = daily.read().select("keyword", "created_day", F.col("total").alias("t"))
     exact = jobs.daily_engagement_by_keyword(spark, small_dir).select(
         "keyword", "created_day", F.col("engagement_count_per_day").alias("t")
     )
