@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from postlens.llm.texts import column
-from postlens.llm.wordhash import Words, chunks, hash_words, text_bytes
+from postlens.llm.wordhash import WORD_START, chunks, hash_words, spaced_pieces, text_bytes
 
 SEQUENCE_TOKENS = 1024
 #: The token after each document.
@@ -37,11 +39,6 @@ RUN_BYTES = 8 << 20
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes after a space before which a text may be cut without changing its tokens: all but
-#: white space and the first bytes of characters that may be white space.
-_WORD_START = np.ones(256, dtype=bool)
-_WORD_START[[*range(9, 14), 32, 0xC2, 0xE1, 0xE2, 0xE3]] = False
-
 _SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -64,7 +61,9 @@ class WordTokenizer:
 
         with open(path, encoding="utf-8") as file:
             known = json.load(file)
-        special = {x["content"] for x in known.get("added_tokens", [])}
+        special = {x["content"]: x["id"] for x in known.get("added_tokens", [])}
+        self.special = special
+        self.special_pattern = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
         to_byte = _byte_characters()
         ranks = {bytes(to_byte[c] for c in token): i for token, i in known["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -75,18 +74,29 @@ class WordTokenizer:
         return np.array(self.encoding.encode_ordinary(data.decode()), dtype=np.int64)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts with the end token after each, each text's offset, and where sentences end."""
+        """Ids of all texts with the end token after each, each text's offset, and where sentences end.
+
+        The string of a special token is that token. It takes the place of the end token after the part before it.
+        """
+        texts = pc.fill_null(texts, "")
+        if not self.special:
+            return self._between(texts)
+        parts = pc.split_pattern_regex(texts, self.special_pattern)
+        ids, offsets, closing = self._between(parts.flatten())
+        first = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(zero_copy_only=False))])
+        for i in np.flatnonzero(np.diff(first) > 1).tolist():
+            found = re.findall(self.special_pattern, texts[i].as_py())
+            ids[offsets[first[i] + 1 : first[i + 1]] - 1] = [self.special[x] for x in found]
+        return ids, offsets[first], closing
+
+    def _between(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
-        cut = np.zeros(len(data) + 1, dtype=bool)
-        cut[:-2] = (data[:-1] == 32) & _WORD_START[data[1:]] if len(data) > 1 else False
-        cut[offsets] = True
-        borders = np.flatnonzero(cut) if len(data) else np.zeros(1, dtype=np.int64)
-        pieces = Words(data, borders[:-1], borders[1:], np.searchsorted(borders, offsets))
+        pieces = spaced_pieces(data, offsets)
         _, first, which = np.unique(hash_words(pieces), return_index=True, return_inverse=True)
 
         # Pieces that start with a space can be tokenized end to end; a text's first piece can't.
         starts, ends = pieces.starts[first], pieces.ends[first]
-        joint = (data[starts] == 32) & _WORD_START[data[np.minimum(starts + 1, len(data) - 1)]] if len(data) else starts > 0
+        joint = (data[starts] == 32) & WORD_START[data[np.minimum(starts + 1, len(data) - 1)]] if len(data) else starts > 0
         order = np.argsort(~joint, kind="stable")
         rank = np.empty(len(order), dtype=np.int64)
         rank[order] = np.arange(len(order))
@@ -208,4 +218,4 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document, each piece's ids given as a checksum."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     packed = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

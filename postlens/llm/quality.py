@@ -192,4 +192,5 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict for every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang", "source")
-    return judge_quality(docs).drop("lang", "source", "n_upper")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "distance")

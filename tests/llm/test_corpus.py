@@ -120,6 +120,7 @@ def test_packing_is_an_exact_round_trip(docs, nothing):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
+    docs = docs.union(docs.where("doc_id = 41").selectExpr("43L", "'<|endoftext|>a b<|endoftext|><|endoftext|> c'", "lang", "source", "score"))
     rows = packing.pack_documents(docs, path).collect()
     pieces, places = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
@@ -143,7 +144,7 @@ def test_words_are_tokenized_as_in_their_text():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole, by_word, rng = Tokenizer.from_file(path), packing.WordTokenizer(path), random.Random(0)
-    signs = [" ", " ", "\n", "\t", "a", "B", "é", "あ", "'s", ".", "12", "\r", "\x85", "😀", "　", "\xa0"]
+    signs = [" ", " ", "\n", "\t", "a", "B", "é", "あ", "'s", ".", "12", "\r", "\x85", "😀", "　", "\xa0", "<|endoftext|>"]
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(500)]
     ids, offsets, _ = by_word(pa.array(texts))
     for text, a, b in zip(texts, offsets[:-1], offsets[1:]):
