@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import text_length
 from postlens.operators.ingest import POSTS_CTE
+from postlens.sources.sinks import checkpointed
 
 
 def table_shape(posts: DataFrame) -> DataFrame:
@@ -29,8 +30,12 @@ def most_favorited(posts: DataFrame) -> DataFrame:
 
 
 def most_followed(posts: DataFrame) -> DataFrame:
-    """Account behind every post tied at the highest follower count, one row per post."""
-    return _at_maximum(posts, "followers_count").select("tweet_id", "screen_name", "followers_count")
+    """Account behind every post tied at the highest follower count, one row per post.
+
+    The leading account may have written a large part of all posts, so these are never gathered in one task.
+    """
+    reach = checkpointed(posts.where(F.col("followers_count").isNotNull()).select("tweet_id", "screen_name", "followers_count"))
+    return reach.where(F.col("followers_count") == F.lit(reach.agg(F.max("followers_count")).first()[0]))
 
 
 def word_count_stats(posts: DataFrame) -> DataFrame:
