@@ -84,18 +84,26 @@ def test_lines_are_compared_by_their_words(spark):
     changed = lambda text, at: " ".join("changed" if i == at else w for i, w in enumerate(text.split()))
     texts = [f"{line}\n{less}", f"{changed(line, 6)}\n\n{changed(less, 4)}", "Read more", f"read  more\n{prose}", f"{_text(43, 20)}\nread more\n\nmore read\nRead more"]
     rows = lines.dedupe_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: list(r.removed_lines) for r in rows} == {0: [], 1: [0], 2: [], 3: [0], 4: [4]}
-
-
-def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
-    rng, words = random.Random(5), _text(50, 40).split()
-    texts = [" ".join(rng.sample(words[:14], rng.randint(8, 13)) + rng.sample(words[14:], rng.randint(0, 2))) for _ in range(60)]
-    sets, first = [set(t.split()) for t in texts], list(range(60))
+    assert {r.doc_id: list(r.removed_lines) for r in rows} == {0: [], 1: [0], 2: [], 3: [0], 4: [3, 4]}
+    assert {r.doc_id: list(r.spared_lines) for r in rows if r.spared_lines} == {4: [1]}
+
+
+@pytest.mark.parametrize("hot", [4, 64])
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, hot):
+    """Lines of 1 to 40 words, each with edited ones, and many edits of one line, whose words are hot at the lower limit."""
+    monkeypatch.setattr(lines, "HOT_LINES", hot)
+    rng, words = random.Random(5), _text(50, 300).split()
+    originals = [rng.sample(words, n) for n in range(1, 41)] + [rng.sample(words[:14], rng.randint(8, 13)) for _ in range(40)]
+    edited = lambda line, most: [rng.choice(words) if rng.random() < most else w for w in line]
+    texts = originals + [edited(line, 0.1) for line in originals for _ in range(2)] + [edited(originals[29], 0.12) for _ in range(60)]
+    texts += [line + [rng.choice(words)] for line in originals[:8]] + originals[:3]
+    rng.shuffle(texts)
+    sets, first = [set(t) for t in texts], list(range(len(texts)))
+    near = [[b for b, other in enumerate(sets) if len(one & other) * 100 >= len(one | other) * lines.SIMILARITY] for one in sets]
     for _ in sets:
-        for a, one in enumerate(sets):
-            first[a] = min(first[b] for b, other in enumerate(sets) if len(one & other) * 100 >= len(one | other) * lines.SIMILARITY)
-    found = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.id.key: r.first.key for r in found} == {a: b for a, b in enumerate(first) if a != b}
+        first = [min(first[b] for b in others) for others in near]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.key: r["first"].key for r in lines.repeated_lines(docs).collect()} == {a: b for a, b in enumerate(first) if a != b}
 
 
 def test_sets_are_not_compared_where_too_little_is_left(spark):
