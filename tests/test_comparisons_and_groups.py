@@ -12,6 +12,7 @@ import pytest
 from postlens import jobs
 from postlens.operators.audiences import EXACT_AUDIENCE_OVERLAP_SQL
 from postlens.operators.comparison import COMPARE_KEYWORDS_SQL, compare_keywords
+from postlens.operators import coordination
 from postlens.operators.coordination import coordinated_accounts
 from postlens.operators.shifts import engagement_shifts, level_cuts
 from postlens.testing.compare import compare, duckdb_rows
@@ -127,6 +128,33 @@ def test_coordinated_accounts_equal_comparing_all_pairs(spark, seed):
     assert {tuple(r) for r in coordinated_accounts(table).collect()} == _plain_groups(posts)
 
 
+def test_coordinated_accounts_with_long_posts(spark):
+    """Made-up posts of 18 to 95 words, each with copies that drop, add or change up to a fifth of them."""
+    rng = random.Random(4)
+    posts = []
+    for size in range(18, 96):
+        words = rng.sample(range(400), size)
+        for _ in range(4):
+            cut, more = rng.randint(0, size // 6), rng.randint(0, size // 8)
+            posts.append((rng.randrange(10**6), size * 9000 + rng.randrange(5000), frozenset(f"w{w}" for w in words[cut:] + rng.sample(range(400, 800), more))))
+    table = spark.createDataFrame([(u, t, sorted(w)) for u, t, w in posts], "user_id long, at long, words array<string>")
+    expected = _plain_groups(posts)
+    assert len(expected) > 100 and {tuple(r) for r in coordinated_accounts(table).collect()} == expected
+
+
+def test_few_posts_of_a_busy_hour_are_compared(spark, monkeypatch):
+    """Any two of these made-up posts of an hour have words in common, but only one is a copy of another."""
+    rng, tables = random.Random(3), {}
+    posts = [(u, u, sorted(rng.sample([f"w{i}" for i in range(80)], 12))) for u in range(1500)]
+    posts.append((2000, 5, posts[7][2][1:]))
+    staged = coordination.staged
+    monkeypatch.setattr(coordination, "staged", lambda df, name: tables.setdefault(name, staged(df, name)))
+    found = coordinated_accounts(spark.createDataFrame(posts, "user_id long, at long, words array<string>"))
+    assert {tuple(r) for r in found.collect()} == {(7, 7, 2, 1), (2000, 7, 2, 1)}
+    assert max(t.count() for t in tables.values()) < 30 * len(posts)
+    assert tables["word-pairs"].count() < len(posts)
+
+
 def test_no_coordination(spark):
     table = spark.createDataFrame([(1, 5, list("abcde")), (1, 6, list("abcde")), (2, 9000, list("abcde"))], "user_id long, at long, words array<string>")
     assert coordinated_accounts(table).count() == 0 and coordinated_accounts(table.limit(0)).count() == 0
