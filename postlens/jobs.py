@@ -405,20 +405,19 @@ def campaign_top_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean sentiment per campaign, keyword and day."""
-    tags = checkpointed(
-        _campaign_tags(spark, data_dir).select(
-            "campaign_id",
-            "keyword",
-            "tweet_id",
-            created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
-            clean_text_expr(F.col("text")).alias("cleaned_text"),
-        )
+    """Mean sentiment per campaign, keyword and day. Each post is cleaned and scored once, with its campaigns beside it."""
+    from postlens.operators.campaigns import campaign_tags
+    from postlens.sources.tables import campaigns
+
+    posts = _campaign_originals(spark, data_dir).select(
+        "tweet_id",
+        campaign_tags(campaigns(read_watch_terms(spark, data_dir)), F.col("text")).alias("tags"),
+        created_day_expr(parse_created_at(F.col("created_at"))).alias("created_day"),
+        clean_text_expr(F.col("text")).alias("cleaned_text"),
     )
-    posts = tags.select("tweet_id", "cleaned_text").distinct()
-    scores = _model(spark, data_dir).scores(posts)
+    scored = _model(spark, data_dir).score_columns(posts, ["tweet_id", "tags", "created_day"])
     return (
-        tags.join(scores, "tweet_id", "left")
+        scored.select(F.inline("tags"), "created_day", "sentiment_score")
         .groupBy("campaign_id", "keyword", "created_day")
         .agg(
             F.count(F.lit(1)).alias("n_posts"),

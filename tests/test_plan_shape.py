@@ -1,5 +1,6 @@
 """The physical plans keep work in the JVM, push filters and columns to the scan, and cut top-k early."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from postlens import jobs
@@ -47,3 +48,16 @@ def test_running_rate_windows_over_instants_not_posts(spark, small_dir):
     # The running window's input is an aggregate per (day, instant), not the posts themselves.
     assert re.search(r"Aggregate \[created_day#\d+, created_at#\d+\]", plan)
     assert re.search(r"Window \[.*\], \[__day#\d+\]|Window \[.*\], \[created_day#\d+\]", plan)
+
+
+def test_campaign_moods_score_each_post_once_and_join_no_posts(spark, small_dir):
+    df = jobs.campaign_daily_sentiment(spark, small_dir)
+    found = {(r.campaign_id, r.keyword, r.created_day): (r.n_posts, r.n_scored, r.mean_score) for r in df.collect()}
+    assert "hashpartitioning(tweet_id" in _plan(df) and "SortMergeJoin" not in _plan(df) and _plan(df.select("n_posts")).count("Join") <= 1
+    posts = jobs._campaign_originals(spark, small_dir).select("tweet_id", jobs.clean_text_expr(F.col("text")).alias("cleaned_text"), "created_at")
+    scores = jobs._model(spark, small_dir).scores(posts)
+    day = jobs.created_day_expr(jobs.parse_created_at(F.col("created_at"))).alias("created_day")
+    tagged = jobs.tag_campaign_posts(spark, small_dir).join(posts.select("tweet_id", day), "tweet_id").join(scores, "tweet_id")
+    s = F.col("sentiment_score")
+    rows = tagged.groupBy("campaign_id", "keyword", "created_day").agg(F.count(F.lit(1)), F.count(s), F.avg(s)).collect()
+    assert found.keys() == {tuple(r[:3]) for r in rows} and all(found[tuple(r[:3])] == pytest.approx(tuple(r[3:]), nan_ok=True) for r in rows)
