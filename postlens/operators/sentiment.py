@@ -236,14 +236,12 @@ def token_frequency_by_keyword(tokenized: DataFrame) -> DataFrame:
 
 def lexicon_coverage(tokenized: DataFrame, vocabulary: DataFrame, stem_weights: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Stems the lexicon misses, with how often they occur and whether a raw token hits the lexicon."""
-    per_post = tokenized.select("tweet_id", F.explode("tokens").alias("token")).groupBy("token", "tweet_id").agg(
-        F.count(F.lit(1)).alias("__n")
-    )
     missed = vocabulary.join(F.broadcast(stem_weights.select("stem")), "stem", "left_anti")
     words = lexicon.select(F.col("word").alias("token"), F.lit(True).alias("__hit"))
-    missed = missed.join(broadcast_if_small(words), "token", "left")
-    occ = per_post.join(missed.select("token", "stem"), "token")
-    by_post = occ.groupBy("stem", "tweet_id").agg(F.sum("__n").alias("__n"))
+    missed = checkpointed(missed.join(broadcast_if_small(words), "token", "left"))
+    # Joined where the posts lie: by token, all posts with a frequent word would meet in one task.
+    occ = tokenized.select("tweet_id", F.explode("tokens").alias("token")).join(broadcast_if_small(missed.select("token", "stem")), "token")
+    by_post = occ.groupBy("stem", "tweet_id").agg(F.count(F.lit(1)).alias("__n"))
     counts = by_post.groupBy("stem").agg(F.sum("__n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_posts"))
     hits = missed.groupBy("stem").agg(F.coalesce(F.max("__hit"), F.lit(False)).alias("in_lexicon_unstemmed"))
     return counts.join(hits, "stem").select("stem", "n_occurrences", "n_posts", "in_lexicon_unstemmed")

@@ -50,6 +50,12 @@ def test_running_rate_windows_over_instants_not_posts(spark, small_dir):
     assert re.search(r"Window \[.*\], \[__day#\d+\]|Window \[.*\], \[created_day#\d+\]", plan)
 
 
+def test_missed_stems_are_counted_without_gathering_posts_by_word(spark, small_dir):
+    df = jobs.lexicon_coverage(spark, small_dir)
+    df.collect()
+    assert "hashpartitioning(token" not in _plan(df)
+
+
 def test_campaign_moods_score_each_post_once_and_join_no_posts(spark, small_dir):
     df = jobs.campaign_daily_sentiment(spark, small_dir)
     found = {(r.campaign_id, r.keyword, r.created_day): (r.n_posts, r.n_scored, r.mean_score) for r in df.collect()}
