@@ -42,6 +42,17 @@ def test_planted_themes_are_found(spark):
     assert keyword_themes(table.limit(0)).count() == 0
 
 
+def test_posts_are_read_once_however_many_rounds_learn_from_them(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def words(i):
+        reads.add(1)
+        return random.Random(i).sample(sum(THEMES.values(), []), 5)
+
+    posts = spark.range(200).select(F.lit("tea").alias("keyword"), F.col("id").alias("tweet_id"), F.udf(words, "array<string>")("id").alias("tokens"))
+    assert discover_topics(posts, ["tea"], themes=3).count() == 200 and reads.value <= 400
+
+
 @pytest.fixture(scope="module")
 def cutoff():
     return dt.date.fromisoformat(jobs.ENGAGEMENT_CUTOFF)
