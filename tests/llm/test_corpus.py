@@ -1,8 +1,10 @@
 """Corpus operators against plain versions of themselves, on made-up texts that include odd rows."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -215,6 +217,32 @@ def test_selection_prefers_what_resembles_the_target(spark, nothing):
     assert selection.score_against_target(nothing, models).count() == 0
 
 
+@pytest.mark.parametrize("common", [0, 300, 1 << 20])
+def test_character_losses_equal_plain_counts(spark, monkeypatch, common):
+    """Letters of many scripts, so that there are many n-grams; some texts are new to the models."""
+    monkeypatch.setattr(selection, "COMMON_GRAMS", common)
+    signs = "".join(map(chr, [*range(97, 123), *range(0x3B1, 0x3C9), *range(0x4E00, 0x4F00)]))
+    texts = [_text(i, 30, signs) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, i % 4 == 0) for i, t in enumerate(texts)], "doc_id long, text string, good boolean")
+    models = selection.fit_character_models(docs.where("doc_id < 30"), "good")
+    got = {r.doc_id: r for r in selection.score_against_target(docs, models).collect()}
+    padded = [b"\n" * 4 + t.encode() for t in texts]
+    for column, step in [("target_loss", 4), ("background_loss", 1)]:
+        counts = Counter()
+        for t in padded[:30:step]:
+            counts.update(t[i + 1 - n : i + 1] for i in range(len(t)) for n in range(1, 5) if n <= i + 1)
+        total = sum(n for gram, n in counts.items() if len(gram) == 1)
+        for doc_id, t in enumerate(padded):
+            bits = 0
+            for i in range(4, len(t)):
+                p = 1 / 256
+                for n in range(1, 5):
+                    seen, before = counts[t[i + 1 - n : i + 1]], counts[t[i + 1 - n : i]] if n > 1 else total
+                    p = (seen + 8 * p) / (max(before, seen) + 8)
+                bits -= math.log2(p)
+            assert got[doc_id][column] == pytest.approx(bits / (len(t) - 4), rel=1e-6)
+
+
 def test_licenses_pass_down_folders(spark):
     rows = [("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "import os"), ("a/b/LICENSE.txt", "nothing telling")]
     rows += [("a/y.py", "# Licensed under the Apache License, Version 2.0\nimport os"), ("z.py", None), (None, ""), ("ab/q.py", "x")]
