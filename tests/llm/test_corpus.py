@@ -108,6 +108,18 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, hot)
     assert {r.key: r["first"].key for r in lines.repeated_lines(docs).collect()} == {a: b for a, b in enumerate(first) if a != b}
 
 
+def test_copies_of_a_line_are_compared_with_one_of_them(spark, monkeypatch):
+    """A long line with many common words holds the words of the copies too, but resembles none of them."""
+    line = _text(60, 40).split()
+    texts = [" ".join(f"own{i}" if k == i % 40 else w for k, w in enumerate(line)) for i in range(200)]
+    texts += [" ".join(line + _text(61, 300).split())] + [_text(61, 300)] * 3
+    compared, verified = [], lines._verified
+    monkeypatch.setattr(lines, "_verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.key: r["first"].key for r in lines.repeated_lines(docs).collect() if r.key < 200} == dict.fromkeys(range(1, 200), 0)
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_sets_are_not_compared_where_too_little_is_left(spark):
     sets = spark.createDataFrame([(1, list(range(10))), (2, list(range(10)))], "id long, members array<long>")
     linked = lambda left: similar_groups(sets.selectExpr("9L AS bucket", "id", f"{left} AS left"), sets, 80).count()
