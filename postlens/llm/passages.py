@@ -1,10 +1,10 @@
 """Finding passages that repeat across documents, wherever they stand in a text.
 
-A pasted passage seldom keeps to the paragraphs around it. So paragraphs are cut by
-content: of every few neighbouring word positions, the one whose next words have the
-least hash starts a paragraph of fixed length. Two texts that share a passage thus
-share a whole paragraph of it. Paragraphs are banded by MinHash, colliding ones are verified
-by exact Jaccard similarity, and of each connected group the first stays.
+Paragraphs, as their line ends part them, are compared whole, however short. But a pasted passage
+seldom keeps to the paragraphs around it. So texts are also cut by content: of every few
+neighbouring word positions, the one whose next words have the least hash starts a piece of fixed
+length. Two texts that share a passage thus share a whole piece of it. Both are banded by MinHash,
+colliding ones are verified by exact Jaccard similarity, and of each connected group the first stays.
 """
 
 from __future__ import annotations
@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 
 from postlens.llm.similarity import similar_groups
 from postlens.llm.texts import column, staged, with_text_columns
-from postlens.llm.wordhash import hash_windows, hash_words, lower_ascii, mix, split_words, text_bytes
+from postlens.llm.wordhash import hash_windows, hash_words, lower_ascii, mix, shingles, split_words, text_bytes
 from postlens.operators.lookup import broadcast_if_small
 
-#: Every shared passage of this many words is found.
+#: Every shared passage of this many words is found, wherever it stands.
 PASSAGE_WORDS = 50
-PARAGRAPH_WORDS = 30
+PIECE_WORDS = 30
 SHINGLE_WORDS = 5
 #: Least Jaccard similarity of two linked paragraphs, in percent.
 SIMILARITY = 80
-#: Given equal first words, four bands of two minimum hashes meet for 98 of 100 pairs at the least similarity.
+#: Four bands of two minimum hashes meet for 98 of 100 pairs at the least similarity.
 BANDS, ROWS = 4, 2
 
-_STARTS = PASSAGE_WORDS - PARAGRAPH_WORDS + 1
+_STARTS = PASSAGE_WORDS - PIECE_WORDS + 1
 
 
 def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
@@ -41,8 +41,32 @@ def _sliding(values: np.ndarray, width: int, choose) -> np.ndarray:
     return out
 
 
+def _bands(members: np.ndarray, begins: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The bands of the shingle sets that begin at these places of ``members``; only sets of the same ``first`` value meet."""
+    bands = np.repeat(first[:, None], BANDS, axis=1)
+    for k in range(BANDS * ROWS if len(begins) else 0):
+        factor = mix(np.array([k + 1], dtype=np.uint64)) | np.uint64(1)
+        bands[:, k // ROWS] = mix(bands[:, k // ROWS] + np.minimum.reduceat(members * factor, begins) + np.uint64(k // ROWS))
+    return bands
+
+
 def _paragraphs(texts: pa.Array) -> list:
-    """Word positions where paragraphs start, and the hash of the words there; none in texts shorter than a passage."""
+    """Start and length in words of each text's paragraphs, and their bands, one after the other."""
+    data, offsets = text_bytes(texts)
+    borders = np.unique(np.concatenate([offsets, np.flatnonzero(data == 10) + 1]))
+    words = split_words(lower_ascii(data), borders)
+    members, begins = shingles(words, SHINGLE_WORDS)
+    filled = np.flatnonzero(words.counts())
+    owner = np.searchsorted(offsets, borders[filled], side="right") - 1
+    starts = words.offsets[filled] - np.searchsorted(words.starts, offsets)[owner]
+    bands = _bands(members, begins[filled], np.zeros(len(filled), dtype=np.uint64))
+    ends = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
+    lists = [(ends, starts.astype(np.int32)), (ends, words.counts()[filled].astype(np.int32)), (ends * BANDS, bands.ravel().view(np.int64))]
+    return [pa.ListArray.from_arrays(at, pa.array(v)) for at, v in lists]
+
+
+def _pieces(texts: pa.Array) -> list:
+    """Word positions where pieces start, and the hash of the words there; none in texts shorter than a passage."""
     data, offsets = text_bytes(texts)
     words = split_words(lower_ascii(data), offsets)
     runs = hash_windows(hash_words(words), SHINGLE_WORDS)
@@ -52,61 +76,83 @@ def _paragraphs(texts: pa.Array) -> list:
     least = np.where(whole, _sliding(runs, _STARTS, np.minimum), 0) if len(runs) else runs
     # A position is the least of some window if the greatest least value around it is its own.
     chosen = np.flatnonzero(_sliding(least[::-1], _STARTS, np.maximum)[::-1] == runs) if len(runs) else at
-    chosen = chosen[at[chosen] + PARAGRAPH_WORDS <= counts[owner[chosen]]]
+    chosen = chosen[at[chosen] + PIECE_WORDS <= counts[owner[chosen]]]
     ends = np.searchsorted(owner[chosen], np.arange(len(texts) + 1)).astype(np.int32)
     lists = [at[chosen].astype(np.int32), runs[chosen].view(np.int64)]
     return [pa.ListArray.from_arrays(ends, pa.array(v)) for v in lists]
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """The shingle set and the bands of the paragraphs that begin at each of a text's ``starts``."""
-    schema = "key {}, start int, members array<long>, bands array<long>".format(docs.schema["key"].dataType.simpleString())
+    """The shingle set and the bands of each of a text's ``spans``."""
+    schema = "key {}, start int, words int, piece boolean, members array<long>, bands array<long>"
+    schema = schema.format(docs.schema["key"].dataType.simpleString())
 
     def sketch(batches):
         for batch in batches:
             for i in range(len(batch)):
-                words = split_words(*(lower_ascii(x) if x.dtype == np.uint8 else x for x in text_bytes(batch.column("text")[i : i + 1])))
-                runs = hash_windows(hash_words(words), SHINGLE_WORDS)
-                starts = np.array(batch.column("starts")[i].as_py())
-                table = np.sort(runs[starts[:, None] + np.arange(PARAGRAPH_WORDS - SHINGLE_WORDS + 1)], axis=1)
-                fresh = np.ones(table.shape, dtype=bool)
-                fresh[:, 1:] = table[:, 1:] != table[:, :-1]
-                # Bands hold the first shingle too, so that only paragraphs which start alike meet, and no text meets itself a few words on.
-                bands = np.repeat(runs[starts][:, None], BANDS, axis=1)
-                for k in range(BANDS * ROWS):
-                    factor = mix(np.array([k + 1], dtype=np.uint64)) | np.uint64(1)
-                    bands[:, k // ROWS] = mix(bands[:, k // ROWS] + (table * factor).min(axis=1) + np.uint64(k // ROWS))
-                ends = np.concatenate([[0], np.cumsum(fresh.sum(axis=1))]).astype(np.int32)
+                data, offsets = text_bytes(batch.column("text")[i : i + 1])
+                hashes = hash_words(split_words(lower_ascii(data), offsets))
+                runs = hash_windows(hashes, SHINGLE_WORDS)
+                spans = batch.column("spans")[i : i + 1].flatten()
+                start, length, piece = (x.to_numpy(zero_copy_only=False) for x in spans.flatten())
+                sizes = np.maximum(length - SHINGLE_WORDS + 1, 1)
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                owner = np.repeat(np.arange(len(start)), sizes)
+                places = np.arange(ends[-1]) - ends[owner] + start[owner]
+                members = np.append(runs, np.uint64(0))[np.minimum(places, len(runs))]
+                for k in np.flatnonzero(length < SHINGLE_WORDS):
+                    members[ends[k]] = hash_windows(hashes[start[k] : start[k] + length[k]], length[k])[0] ^ np.uint64(length[k])
+                # Only pieces that start alike meet, so that no text meets itself a few words on.
+                bands = _bands(members, ends[:-1], np.where(piece, members[ends[:-1]], np.uint64(0)))
+                members = members[np.lexsort((members, owner))]
+                fresh = np.ones(len(members), dtype=bool)
+                fresh[1:] = (members[1:] != members[:-1]) | (owner[1:] != owner[:-1])
+                limits = np.concatenate([[0], np.cumsum(fresh)])[ends].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.concat_arrays([batch.column("key")[i : i + 1]] * len(starts)),
-                        pa.array(starts.astype(np.int32)),
-                        pa.ListArray.from_arrays(ends, pa.array(table[fresh].view(np.int64))),
-                        pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel().view(np.int64))),
+                        pa.concat_arrays([batch.column("key")[i : i + 1]] * len(start)),
+                        *spans.flatten(),
+                        pa.ListArray.from_arrays(limits, pa.array(members[fresh].view(np.int64))),
+                        pa.ListArray.from_arrays(np.arange(len(start) + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel().view(np.int64))),
                     ],
-                    names=["key", "start", "members", "bands"],
+                    names=["key", "start", "words", "piece", "members", "bands"],
                 )
 
-    return docs.select("key", "text", "starts").mapInArrow(sketch, schema).select(F.struct("key", "start").alias("id"), "members", "bands")
+    found = docs.select("key", "text", "spans").mapInArrow(sketch, schema)
+    return found.select(F.struct("key", "start", "words", "piece").alias("id"), "members", "bands")
 
 
-def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Paragraphs of PARAGRAPH_WORDS words that repeat, one row each.
+def _repeated(places: DataFrame) -> DataFrame:
+    """Those of the places (``key``, ``span``) whose ``mark`` occurs elsewhere too."""
+    met = places.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    return places.join(met, "mark").select("key", "span")
+
 
-    Returns the key, ``start`` (words of the text before it), ``first_key`` and ``first_start`` (the first paragraph
-    of its group: smallest key, then position) and ``removed``, false for the first itself. A-Z is
-    compared in lower case. Texts of fewer than PASSAGE_WORDS words, null ones included, have no
-    paragraphs; a text without repeated ones has no row. Keys should be unique.
+def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Paragraphs that repeat, and pieces of PIECE_WORDS words of longer passages that do, one row each.
+
+    Returns the key, ``start`` (words of the text before it), ``words`` (its length), ``first_key`` and ``first_start``
+    (the first of its group: smallest key, then position) and ``removed``, false for the first itself and for
+    paragraphs of fewer than SHINGLE_WORDS words, which mostly end prose that others happen to end alike. Spans
+    may overlap, as a repeated paragraph may hold repeated pieces. A-Z is compared in lower case. Paragraphs
+    end at line ends and may have any length from one word on; texts of fewer than PASSAGE_WORDS words have no
+    pieces. A text without repeated ones has no row. Keys should be unique.
     """
     docs = docs.select(column(key).alias("key"), column(text).alias("text"))
-    marked = staged(with_text_columns(docs, "starts array<int>, marks array<long>", _paragraphs).where(F.size("starts") > 0), "paragraphs")
-    places = marked.select("key", F.inline(F.arrays_zip("starts", "marks")))
-    met = places.groupBy("marks").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("marks")
-    again = places.join(met, "marks").groupBy("key").agg(F.sort_array(F.collect_set("starts")).alias("starts"))
-    again = staged(again, "repeated-starts")
+    span = lambda start, words, piece: F.struct(start.alias("start"), words.alias("words"), F.lit(piece).alias("piece")).alias("span")
+    pieces = staged(with_text_columns(docs, "starts array<int>, marks array<long>", _pieces, keep=["key"]).where(F.size("starts") > 0), "pieces")
+    pieces = pieces.select("key", F.inline(F.arrays_zip("starts", "marks")))
+    pieces = pieces.select("key", span(F.col("starts"), F.lit(PIECE_WORDS), True), F.col("marks").alias("mark"))
+    whole = with_text_columns(docs, "starts array<int>, lengths array<int>, bands array<long>", _paragraphs, keep=["key"])
+    whole = staged(whole.where(F.size("starts") > 0), "paragraphs").select("key", "starts", "lengths", F.posexplode("bands").alias("at", "mark"))
+    nth = F.floor(F.col("at") / BANDS).cast("int")
+    whole = whole.select("key", span(F.get("starts", nth), F.get("lengths", nth), False), "mark")
+    again = _repeated(pieces).union(_repeated(whole)).groupBy("key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
+    again = staged(again, "repeated-spans")
     found = staged(_sketches(docs.join(broadcast_if_small(again), "key")), "paragraph-sketches")
 
-    sums = [F.xxhash64("members").alias("sum1"), F.xxhash64("members", F.lit(1)).alias("sum2")]
+    # A paragraph and the piece cut from its own words aren't repeats.
+    sums = [F.xxhash64("members", "id.piece", F.lit(k)).alias(f"sum{k}") for k in (1, 2)]
     named = found.select("id", *sums)
     classes = staged(named.groupBy("sum1", "sum2").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")), "paragraph-classes")
     firsts = found.join(broadcast_if_small(classes.select(F.col("first").alias("id"))), "id", "left_semi")
@@ -122,9 +168,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     return named.join(broadcast_if_small(classes), ["sum1", "sum2"]).select(
         F.col("id.key").alias(key),
         F.col("id.start").alias("start"),
+        F.col("id.words").alias("words"),
         F.col("lead.key").alias("first_key"),
         F.col("lead.start").alias("first_start"),
-        (F.col("id") != F.col("lead")).alias("removed"),
+        ((F.col("id") != F.col("lead")) & (F.col("id.words") >= SHINGLE_WORDS)).alias("removed"),
     )
 
 

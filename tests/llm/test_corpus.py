@@ -68,10 +68,27 @@ def test_corpus_keeps_no_near_copies_from_80_percent_on(spark):
 
 def test_repeated_passages(docs, nothing):
     rows = passages.repeated_passages(docs).collect()
-    assert {(r.doc_id, r.first_key) for r in rows if r.removed} == {(31, 30), (32, 30), (33, 30), (35, 34)}
+    assert {(r.doc_id, r.first_key) for r in rows if r.removed} == {(31, 30), (32, 30), (33, 30), (35, 34), (37, 36)}
     assert passages.repeated_passages(nothing).count() == 0
 
 
+def test_edited_paragraphs_of_any_length_are_linked(spark):
+    """Pairs with one changed word in each 60, the first word among them, and exact copies of 1 to 20 words."""
+    rng, pairs = random.Random(8), []
+    for n in range(60, 200, 2):
+        words = _text(1000 + n, n).split()
+        changed = {0} if n % 4 else set(rng.sample(range(n), n // 60))
+        pairs.append((" ".join(words), " ".join("changed" if i in changed else w for i, w in enumerate(words))))
+    pairs += [(_text(2000 + n, n), _text(2000 + n, n).upper()) for n in range(1, 21)]
+    texts = [(2 * i + k, f"{_text(3000 + 2 * i + k, 9)}\n{pair[k]}") for i, pair in enumerate(pairs) for k in (0, 1)]
+    rows = passages.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    rows = [r for r in rows if r.first_key != r.doc_id and r.start == 9 and r.words == len(texts[r.doc_id][1].split()) - 9]
+    assert all(r.removed == (r.words >= 5) for r in rows)
+    found = {(r.first_key, r.doc_id) for r in rows}
+    assert found <= {(2 * i, 2 * i + 1) for i in range(len(pairs))}
+    assert len(found) >= 0.95 * len(pairs) and found >= {(2 * i, 2 * i + 1) for i in range(70, 90)}
+
+
 def test_repeated_lines(docs, nothing):
     rows = {r.doc_id: r for r in lines.dedupe_lines(docs).collect()}
     assert {k: list(r.removed_lines) for k, r in rows.items() if r.removed_lines} == {31: [0], 32: [0], 37: [0, 2]}
