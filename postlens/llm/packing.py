@@ -33,8 +33,8 @@ SENTENCE_CUT, INNER_CUT = 3, 12
 #: Within a sentence, cuts may fall at every so many tokens.
 INNER_STEP = 32
 
-#: Bytes of text tokenized at a time; the more, the fewer words are tokenized again.
-RUN_BYTES = 8 << 20
+#: Bytes of text tokenized at a time; the more, the fewer words are tokenized again, but each takes some 30 bytes of memory.
+RUN_BYTES = 2 << 20
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -167,7 +167,7 @@ def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, offsets
 
 
-def chunks(column: pa.Array, limit: int = 4 * SEGMENT_BYTES) -> Iterator[slice]:
+def chunks(column: pa.Array, limit: int = 2 * SEGMENT_BYTES) -> Iterator[slice]:
     """Cut a column of texts into runs of whole rows with about ``limit`` bytes, one row at least."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     begin = 0

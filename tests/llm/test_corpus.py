@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ import corpus_pipeline
 from postlens.llm import decontamination, language, licenses, lines, near_duplicates, packing, passages, quality, selection, toxicity
 from postlens.llm.components import connected_components
 from postlens.llm.similarity import similar_groups
+from postlens.llm.wordhash import chunks
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
 
@@ -178,6 +180,17 @@ def test_packing_is_an_exact_round_trip(docs, nothing):
     assert packing.pack_documents(nothing, path).count() == 0
 
 
+def test_tokenizing_a_long_column_takes_little_memory():
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = pa.array([" ".join(random.Random(k).choices(_text(90, 2000).split(), k=20_000)) for k in range(100)])
+    tracemalloc.start()
+    for part in chunks(texts, packing.RUN_BYTES):
+        tokenizer(texts[part])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 10 << 20 and peak < 80 << 20
+
+
 def test_words_are_tokenized_as_in_their_text():
     from tokenizers import Tokenizer
 
