@@ -91,6 +91,20 @@ def test_edited_paragraphs_of_any_length_are_linked(spark):
     assert len(found) >= 0.95 * len(pairs) and found >= {(2 * i, 2 * i + 1) for i in range(70, 90)}
 
 
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_of_equal_passages_one_is_compared(spark, monkeypatch, broadcast):
+    """Many copies of a text of five paragraphs, and one copy with a changed word in each; one key has two texts."""
+    monkeypatch.setattr(passages, "BROADCAST_ROWS", broadcast, raising=False)
+    sketched, sketches = [], passages._sketches
+    monkeypatch.setattr(passages, "_sketches", lambda docs: sketched.append(docs.selectExpr("sum(size(spans))").first()[0]) or sketches(docs))
+    words = [_text(70 + k, 70).split() for k in range(5)]
+    text, edited = ("\n".join(" ".join(w[:60] + end + w[61:]) for w in words) for end in ([w] for w in ("same", "changed")))
+    docs = spark.createDataFrame([(k, text) for k in range(40)] + [(40, edited), (40, "two words"), (None, text)], "doc_id long, text string")
+    rows = [r for r in passages.repeated_passages(docs).collect() if r.words == 70]
+    assert {(r.doc_id, r.start, r.first_key, r.first_start) for r in rows} == {(k, 70 * i, 0, 70 * i) for k in range(41) for i in range(5)}
+    assert sum(sketched) < 60
+
+
 def test_repeated_lines(docs, nothing):
     rows = {r.doc_id: r for r in lines.dedupe_lines(docs).collect()}
     assert {k: list(r.removed_lines) for k, r in rows.items() if r.removed_lines} == {31: [0], 32: [0], 37: [0, 2]}
