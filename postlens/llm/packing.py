@@ -33,8 +33,10 @@ SENTENCE_CUT, INNER_CUT = 3, 12
 #: Within a sentence, cuts may fall at every so many tokens.
 INNER_STEP = 32
 
+#: Bytes of text whose cuts are chosen together.
+RUN_BYTES = 8 << 20
 #: Bytes of text tokenized at a time; the more, the fewer words are tokenized again, but each takes some 30 bytes of memory.
-RUN_BYTES = 2 << 20
+TOKENIZED_BYTES = 2 << 20
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +80,16 @@ class WordTokenizer:
 
         The string of a special token is that token. It takes the place of the end token after the part before it.
         """
-        texts = pc.fill_null(texts, "")
+        ids, offsets, closing = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+        for part in chunks(texts, TOKENIZED_BYTES):
+            fresh, places, ends = self._run(pc.fill_null(texts[part], ""))
+            before = offsets[-1][-1]
+            ids.append(fresh)
+            offsets.append(places[1:] + before)
+            closing.append(ends + before)
+        return np.concatenate(ids), np.concatenate(offsets), np.concatenate(closing)
+
+    def _run(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if not self.special:
             return self._between(texts)
         parts = pc.split_pattern_regex(texts, self.special_pattern)
