@@ -153,6 +153,18 @@ def test_copies_of_a_line_are_compared_with_one_of_them(spark, monkeypatch):
     assert sum(compared) < 20 * len(texts)
 
 
+def test_much_edited_copies_are_not_compared_with_all_others(spark, monkeypatch):
+    """All copies add the same five words; the last 60 also lack 13 words, so that they resemble other copies but not the original."""
+    rng, line = random.Random(9), _text(62, 75).split()
+    edited = lambda i, lost: " ".join(rng.sample(line, len(line) - lost) + [f"own{i}"] + [f"added{k}" for k in range(5)])
+    texts = [" ".join(line)] + [edited(i, 1) for i in range(240)] + [edited(i, 13) for i in range(240, 300)]
+    compared, verified = [], lines._verified
+    monkeypatch.setattr(lines, "_verified", lambda pairs, *rest: compared.append(pairs.distinct().count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.key: r["first"].key for r in lines.repeated_lines(docs).collect()} == dict.fromkeys(range(1, 301), 0)
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_sets_are_not_compared_where_too_little_is_left(spark):
     sets = spark.createDataFrame([(1, list(range(10))), (2, list(range(10)))], "id long, members array<long>")
     linked = lambda left: similar_groups(sets.selectExpr("9L AS bucket", "id", f"{left} AS left"), sets, 80).count()
