@@ -34,14 +34,19 @@ def campaign_tags(campaigns: Sequence[tuple[int, list[str]]], text: Column) -> C
 
     Row-local, so it can be computed before a shuffle and carried instead of the text.
     """
-    tags = F.array(
-        *[
-            F.struct(F.lit(cid).cast("long").alias("campaign_id"), first_keyword(text, terms).alias("keyword"))
-            for cid, terms in campaigns
-            if terms
-        ]
-    )
-    return F.filter(tags, lambda t: t.getField("keyword").isNotNull())
+
+    def tags(lowered: Column) -> Column:
+        every = F.array(
+            *[
+                F.struct(F.lit(cid).cast("long").alias("campaign_id"), first_keyword(lowered, terms, is_lower=True).alias("keyword"))
+                for cid, terms in campaigns
+                if terms
+            ]
+        )
+        return F.filter(every, lambda t: t.getField("keyword").isNotNull())
+
+    # Lower-cased once per text: Spark interprets array filters and shares nothing between the terms.
+    return F.transform(F.array(F.lower(text)), tags)[0]
 
 
 def campaign_top_posts(tagged: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from postlens.operators.campaigns import campaign_matches, term_pairs
+from postlens.operators.campaigns import campaign_matches, campaign_tags, term_pairs
 
 
 def _rows(df):
@@ -20,3 +20,13 @@ def test_terms_with_symbols_match_literally(spark):
     assert _rows(term_pairs(df, ["cafe", "café", "bike", "e-bike"]).where(F.col("n_statuses") > 0)) == [
         ("bike", "e-bike", 1), ("cafe", "café", 1)
     ]
+
+
+def test_texts_are_lower_cased_once_however_many_terms_are_tracked(spark):
+    # Made-up statuses, one of them twice.
+    df = spark.createDataFrame([(1, "Tea AND Toast"), (1, "Tea AND Toast"), (2, ""), (3, None), (None, "toast")], "tweet_id long, text string")
+    tagged = df.select("tweet_id", campaign_tags([(1, ["toast", "tea"]), (2, ["jam", "tea"]), (3, []), (4, ["ham"])], F.col("text")).alias("tags"))
+    assert tagged._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1
+    both = [(1, "toast"), (2, "tea")]
+    found = [(r.tweet_id, [tuple(t) for t in r.tags]) for r in tagged.collect()]
+    assert found == [(1, both), (1, both), (2, []), (3, []), (None, [(1, "toast")])]
