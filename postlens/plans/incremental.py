incremental_ingest_posts: clean, shuffle and store the text of posts alone

Symptom: incremental_ingest_posts shuffled 3.3 times its input, 422 MB for 0.13 GB of statuses.
Evidence: Of 987,509 stored rows only 275,539 end up as posts. The others only record that a fetch was seen, but their text was cleaned, shuffled and stored, and shuffled again when the table was read.
Fix: Rows that are no posts keep their id, fetch time and other columns, but no text. Streams of posts and of totals use the same rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1438 -> 1176 s, shuffle 4.30 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 16.95 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 218 -> 185 MB; at 6 GB of input CPU 5682 -> 4145 s, shuffle 25.79 -> 14.47 GB, spill 0.00 -> 0.00 GB, read 109.02 -> 102.23 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 285 -> 302 MB; with hot keys, at 1 GB of input CPU 1539 -> 1233 s, shuffle 4.30 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 18.07 -> 16.95 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -2,8 +2,8 @@
 
 Each batch of landed statuses is turned into post rows carrying ``fetched_at`` and an ``is_post``
 flag and appended to a table from which readers take each id's latest fetch. Rows that are not
-posts (reposts, no body, no keyword) are kept too, so an older fetch that arrives late can never
-bring back a post that a newer fetch removed. A batch whose folder is complete is done; one that
+posts (reposts, no body, no keyword) are kept too, without their text, so an older fetch that arrives late
+can never bring back a post that a newer fetch removed. A batch whose folder is complete is done; one that
 was stopped is written again on restart.
 """
 
@@ -18,11 +18,13 @@ from postlens.schema import POSTS_COLUMNS
 
 
 def as_post_rows(statuses: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """(id, posts columns, fetched_at, is_post) of every landed row."""
+    """(id, posts columns, fetched_at, is_post) of every landed row; rows that are no posts have no text."""
     is_post = F.col("retweeted_status").isNull()
     rows = statuses.select(*posts_base_columns(keywords), "fetched_at", is_post.alias("is_post"))
     # A keyword is found only in a non-NULL text.
     flagged = rows.withColumn("is_post", F.col("is_post") & F.col("keyword").isNotNull())
+    # No reader shows the other texts, so they are neither cleaned nor shuffled and stored.
+    flagged = flagged.withColumn("text", F.when(F.col("is_post"), F.col("text")))
     return add_clean_columns(flagged).select(*POSTS_COLUMNS, "fetched_at", "is_post")
 
 

@@ -15,7 +15,7 @@ from postlens.plans.backfill import backfill_days
 from postlens.plans.fetches import FetchTable
 from postlens.plans.incremental import IncrementalPostsLoad
 from postlens.plans.tables import read_posts, write_posts
-from postlens.schema import POSTS_COLUMNS
+from postlens.schema import POSTS_COLUMNS, STATUS
 from postlens.streaming import PostsStream, StreamedTotals, status_stream
 
 
@@ -61,6 +61,21 @@ def test_incremental_load_restarts_and_replays(spark, small_dir, scratch):
     assert _rows(restarted.posts()) == _rows(jobs._posts(spark, small_dir))
 
 
+def test_incremental_load_keeps_text_of_posts_alone(spark, scratch):
+    # Made-up statuses: a post, a copy of it, an empty, a missing and an off-topic text, a repost, and a post whose re-fetch is off topic.
+    day = lambda n: dt.datetime(2025, 3, n)
+    first = [(1, "Tea!", None, day(1)), (1, "Tea!", None, day(1)), (2, "", None, day(1)), (3, None, None, day(1))]
+    first += [(4, "Rain", None, day(1)), (5, "tea", (1,), day(1)), (6, "tea?", None, day(1))]
+    second = [(6, "Sun", None, day(2))]
+    landed = lambda rows: spark.createDataFrame([(i, None, text, None, None, 1, 1, None, repost, at) for i, text, repost, at in rows], STATUS)
+    loader = IncrementalPostsLoad(spark, scratch, ["tea"])
+    loader.load({"late": landed(second), "early": landed(first)})
+    assert [(r.tweet_id, r.text, r.cleaned_text) for r in loader.posts().collect()] == [(1, "Tea!", "tea")]
+    stored = spark.read.parquet(loader.table.path)
+    assert {r.tweet_id for r in stored.where("text is not null or cleaned_text is not null").collect()} == {1, 6}
+    assert {r.tweet_id for r in stored.collect()} == {1, 2, 3, 4, 5, 6}
+
+
 def test_backfill_replaces_only_its_days(spark, small_dir, scratch):
     posts = jobs._posts(spark, small_dir).checkpoint()
     path = f"{scratch}/posts"
